@@ -6,7 +6,25 @@ Text keys are strings, load and clinical times are ``timestamp_ntz`` and counts
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+    "boolean": BooleanType(), "binary": BinaryType(), "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
 
 _DDL = {
     "practice_dictionary": (
@@ -102,6 +120,11 @@ SOURCE_TABLES = tuple(_DDL)
 GROWING_TABLES = ("patient", "episode_of_care", "observation", "medication_order")
 
 
+def declared_columns(name: str) -> list[tuple[str, str]]:
+    """``(column, type name)`` pairs of a source table, in declared order."""
+    return [tuple(part.split()) for part in _DDL[name].split(", ")]
+
+
 def declared_schema(name: str) -> StructType:
-    """The declared schema of a source table."""
-    return StructType.fromDDL(_DDL[name])
+    """The declared schema of a source table (every column nullable)."""
+    return StructType([StructField(c, _TYPES[t], True) for c, t in declared_columns(name)])
