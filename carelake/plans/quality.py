@@ -102,12 +102,18 @@ def collision_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.collision_report(ids)
 
 
+def check_summary_of(src: SourceTables, as_of: dt.date = AS_OF) -> DataFrame:
+    """Tally of the referential, mapping and freshness suites over loaded sources."""
+    results = (q.reference_report(src.tables())
+               .unionByName(q.mapping_report(src.tables(), src.concept_map))
+               .unionByName(q.freshness_report(src.tables(("observation", "medication_order")),
+                                               as_of)))
+    return q.check_summary(results)
+
+
 def check_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tally of the referential, mapping and freshness suites; errors propagate."""
-    results = (reference_report(spark, source_dir)
-               .unionByName(mapping_report(spark, source_dir))
-               .unionByName(freshness_report(spark, source_dir)))
-    return q.check_summary(results)
+    return check_summary_of(_src(spark, source_dir))
 
 
 def _snapshots(spark: SparkSession, source_dir: str):
