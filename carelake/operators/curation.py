@@ -79,6 +79,7 @@ class CurationSpec:
     roles: tuple[Role, ...] = ()
     drop: tuple[str, ...] = ()
     columns: tuple[str, ...] | None = None
+    keep_person_uuid: bool = False
 
 
 def main_role(column: str) -> Role:
@@ -108,6 +109,8 @@ def curate(source: DataFrame, spec: CurationSpec, practices: DataFrame | None,
     if spec.latest_per_id:
         df = _latest_version(df)
     if spec.hash_person:
+        if spec.keep_person_uuid:
+            df = df.withColumn("person_uuid", F.col("person_id"))
         df = df.withColumn("person_id", numeric_person_id("person_id"))
     for r in spec.roles:
         cm = codes_in_use(concept_map, source, r.column)
@@ -287,3 +290,119 @@ def numeric_person_keys(events: DataFrame, column: str = "person_id") -> DataFra
 
 def decoded(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in columns]
+
+
+# -- every record type ------------------------------------------------------------------
+# The models above carry their full column contracts. The catalog below declares the
+# steps of every curated record type, including those whose source tables are not part
+# of the sample data; those keep their source columns in stored order, followed by the
+# decoded fields of each role.
+
+def _scoped(name: str, required: tuple[str, ...] = ("lds_start_date_time",),
+            **kw) -> CurationSpec:
+    """A patient-level record: practice and patient scope, person key, required values."""
+    return CurationSpec(name=name, required=required, **kw)
+
+
+def _owned(name: str) -> CurationSpec:
+    """A practice-level record: only the practice scope applies."""
+    return CurationSpec(name=name, patient_scoped=False, hash_person=False, required=())
+
+
+def _projection(name: str, drop: tuple[str, ...] = ()) -> CurationSpec:
+    """A lookup passed through as stored (less any binary ids)."""
+    return CurationSpec(name=name, owner=None, patient_scoped=False, hash_person=False,
+                        required=(), drop=drop)
+
+
+MEDICATION_STATEMENT = _scoped(
+    "medication_statement",
+    required=("medication_statement_source_concept_id", "lds_start_date_time"),
+    latest_per_id=True,
+    roles=(main_role("medication_statement_source_concept_id"),
+           role("authorisation_type_concept_id", "authorisation_type"),
+           role("date_precision_concept_id", "date_precision")))
+
+RECORD_MODELS: dict[str, CurationSpec] = {s.name: s for s in (
+    OBSERVATION,
+    EPISODE_OF_CARE,
+    MEDICATION_ORDER,
+    MEDICATION_STATEMENT,
+    ORGANISATION,
+    LOCAL_CLINICAL_CODE,
+    _scoped("allergy_intolerance", latest_per_id=True,
+            roles=(main_role("allergy_intolerance_source_concept_id"),
+                   role("date_precision_concept_id", "date_precision"))),
+    _scoped("appointment", required=("patient_id", "start_date", "lds_start_date_time"),
+            roles=(role("appointment_status_concept_id", "appointment_status", best=False),
+                   role("booking_method_concept_id", "booking_method", best=False),
+                   role("contact_mode_concept_id", "contact_mode", best=False))),
+    _scoped("encounter"),
+    _scoped("diagnostic_order"),
+    _scoped("procedure_request"),
+    _scoped("referral_request"),
+    _scoped("flag"),
+    _scoped("patient_address", required=("patient_id", "lds_start_date_time")),
+    _scoped("patient_contact", required=()),
+    _scoped("patient_registered_practitioner_in_role",
+            required=("patient_id", "lds_start_date_time")),
+    CurationSpec(name="patient_person", owner=None, keep_person_uuid=True),
+    _owned("appointment_practitioner"),
+    _owned("practitioner"),
+    _owned("practitioner_in_role"),
+    _owned("schedule"),
+    _owned("schedule_practitioner"),
+    _projection("emis_drug_code", drop=("olids_emis_drug_code_concept_binary_id",)),
+    _projection("concept"),
+    _projection("concept_map"),
+    _projection("location"),
+    _projection("location_contact"),
+    _projection("patient_uprn"),
+    _projection("postcode_hash"),
+    _projection("ndoo_hashed"),
+)}
+
+
+def curate_record(source: DataFrame, name: str, practices: DataFrame | None,
+                  patient_ids: DataFrame | None, concept_map: DataFrame | None,
+                  classes: DataFrame | None = None) -> DataFrame:
+    """Curate one record type by its declaration in :data:`RECORD_MODELS`.
+
+    Prescribing records (orders and statements) are also classified by drug class.
+    """
+    df = curate(source, RECORD_MODELS[name], practices, patient_ids, concept_map)
+    if name == "medication_order":
+        return classify_drugs(df, classes).select(*MEDICATION_ORDER_COLUMNS)
+    if name == "medication_statement":
+        return classify_drugs(df, classes)
+    return df
+
+
+def curate_person(people: DataFrame, patient_person: DataFrame, patients: DataFrame,
+                  concepts: DataFrame) -> DataFrame:
+    """People linked through the patient-person bridge to a kept patient.
+
+    ``patient_person`` is the curated bridge (numeric ``person_id`` and the original
+    ``person_uuid``) and ``patients`` the kept patient rows. ``id`` becomes the numeric
+    key and ``person_uuid`` keeps the original. A missing gender falls back to the label
+    of the gender concept on the person's most recently loaded patient row.
+    """
+    pat = patients.select(F.col("id").alias("__patient"), "gender_concept_id",
+                          F.col("lds_start_date_time").alias("__loaded"))
+    labels = bounded_broadcast(concepts.select(F.col("id").alias("__concept"),
+                                               F.col("display").alias("__gender")))
+    linked = (patient_person.select(F.col("person_uuid").alias("__uuid"),
+                                    F.col("patient_id").alias("__patient"))
+              .join(pat, "__patient")
+              .join(labels, F.col("gender_concept_id") == F.col("__concept"), "left"))
+    fallback = latest_per_key(linked, ["__uuid"], [F.col("__loaded").desc_nulls_last(),
+                                                   F.col("__patient").asc()])
+    fallback = fallback.select("__uuid", F.col("__gender").alias("__fallback"))
+    bridged = patient_person.select(F.col("person_uuid").alias("__uuid"))
+    kept = people.join(bridged, people["id"] == F.col("__uuid"), "left_semi")
+    out = kept.join(fallback, kept["id"] == fallback["__uuid"], "left")
+    gender = (F.coalesce(F.col("gender"), F.col("__fallback")) if "gender" in people.columns
+              else F.col("__fallback"))
+    rest = [c for c in people.columns if c not in ("id", "gender")]
+    return out.select(numeric_person_id(F.col("id")).alias("id"),
+                      F.col("id").alias("person_uuid"), gender.alias("gender"), *rest)

@@ -77,6 +77,54 @@ STABLE_TABLES: dict[str, StableSpec] = {s.name: s for s in (
                ("mapped_concept_code", "clinical_effective_date")),
 )}
 
+
+
+def _record(name: str, cluster_by: tuple[str, ...], drop: tuple[str, ...] = ()) -> StableSpec:
+    """A stable table over a record type declared in the curation catalog."""
+    def curate(s: SourceTables, lk: Lookups, feed: DataFrame) -> DataFrame:
+        spec = cur.RECORD_MODELS[name]
+        ids = _kept_ids(s, lk) if spec.patient_scoped else None
+        df = cur.curate_record(feed, name, lk.practices, ids, lk.concept_map)
+        return df.drop(*drop) if drop else df
+    return StableSpec(name, lambda s, lk: s.table(name), curate, cluster_by)
+
+
+def _curate_person(s: SourceTables, lk: Lookups, feed: DataFrame) -> DataFrame:
+    bridge = cur.curate_record(s.table("patient_person"), "patient_person", None,
+                               _kept_ids(s, lk), None)
+    return cur.curate_person(feed, bridge, cur.kept_patients(s.patient, lk.practices), s.concept)
+
+
+# Stable tables of record types whose source tables are read as stored.
+STABLE_TABLES.update({s.name: s for s in (
+    _record("allergy_intolerance", ("mapped_concept_code", "clinical_effective_date")),
+    _record("appointment", ("start_date", "patient_id")),
+    _record("appointment_practitioner", ("appointment_id", "practitioner_id")),
+    _record("diagnostic_order", ("diagnostic_order_source_concept_id", "clinical_effective_date")),
+    _record("encounter", ("encounter_source_concept_id", "clinical_effective_date")),
+    _record("flag", ("patient_id", "effective_date")),
+    _record("location", ("id",)),
+    _record("location_contact", ("location_id",)),
+    _record("medication_statement", ("bnf_chapter", "mapped_concept_code",
+                                     "clinical_effective_date")),
+    _record("ndoo_hashed", ("nhs_number_hash",)),
+    _record("patient_address", ("patient_id", "start_date"), drop=("lds_is_deleted",)),
+    _record("patient_contact", ("patient_id", "start_date")),
+    _record("patient_person", ("patient_id", "person_id")),
+    _record("patient_registered_practitioner_in_role", ("patient_id", "start_date")),
+    _record("patient_uprn", ("masked_uprn",)),
+    StableSpec("person", lambda s, lk: s.table("person"), _curate_person, ("id",)),
+    _record("postcode_hash", ("id", "postcode_hash")),
+    _record("practitioner", ("id",)),
+    _record("practitioner_in_role", ("practitioner_id", "organisation_id")),
+    _record("procedure_request", ("procedure_request_source_concept_id",
+                                  "clinical_effective_date")),
+    _record("referral_request", ("referral_request_source_concept_id",
+                                 "clinical_effective_date")),
+    _record("schedule", ("id",)),
+    _record("schedule_practitioner", ("schedule_id", "practitioner_id")),
+)})
+
 FULL_REFRESH_TABLES = ("concept", "concept_map", "organisation", "patient", "episode_of_care",
                        "observation")
 
@@ -99,6 +147,20 @@ def refresh_stable(spark: SparkSession, spec: StableSpec, curated: DataFrame,
     return write_clustered(merged, location, spec.cluster_by)
 
 
+def refresh_stable_table(spark: SparkSession, source_dir: str, name: str,
+                         target: str | None = None, full: bool = False) -> DataFrame:
+    """One load of the stable table ``name`` from the source folder; returns the new table.
+
+    With no ``target`` (or ``full=True``) every curated row loads; otherwise only rows
+    newer than the target's newest load time are merged into it.
+    """
+    spec = STABLE_TABLES[name]
+    src = SourceTables(spark, source_dir)
+    lk = build_lookups(spark, src)
+    path = refresh_stable(spark, spec, spec.curate(src, lk, spec.feed(src, lk)), target, full)
+    return spark.read.parquet(path)
+
+
 def _two_runs(spark: SparkSession, source_dir: str, name: str,
               split_at: dt.datetime = SPLIT_AT) -> DataFrame:
     spec = STABLE_TABLES[name]

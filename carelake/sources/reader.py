@@ -60,7 +60,14 @@ def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFram
 
 def scan_source(spark: SparkSession, location: str, name: str,
                 schema: StructType | None = None) -> DataFrame:
-    """Read one declared source table stored as Parquet at ``location``."""
+    """Read one source table stored as Parquet at ``location``.
+
+    Tables with a declared schema are checked against it; any other table (a record
+    type this library curates but declares no columns for) is read as stored, with
+    snake-case names.
+    """
+    if schema is None and name not in SOURCE_TABLES:
+        return to_snake_case(spark.read.parquet(location))
     schema = schema or declared_schema(name)
     return conform(spark.read.parquet(location), schema, name)
 
