@@ -1,6 +1,7 @@
 """Terminology: repair the concept map and decode coded columns through it.
 
-The enriched map is the raw source-to-target map with three repairs:
+The enriched map is the raw source-to-target map with three repairs
+(:func:`repair_root_targets`, :func:`replace_retired_targets`, :func:`backfill_mappings`):
 
 1. A target at the SNOMED root code takes its id, code and label from the supplier's
    newest local code for the same source concept (each field separately, where the
@@ -59,44 +60,77 @@ def active_successors(history: DataFrame, concepts: DataFrame) -> DataFrame:
                     F.col("new_concept_fully_specified_name").alias("__new_display")))
 
 
-def enriched_concept_map(concept_map: DataFrame, local_codes: DataFrame,
-                         snomed_concepts: DataFrame, snomed_history: DataFrame) -> DataFrame:
-    """The repaired map, with the raw map's 20 columns."""
-    local = latest_local_codes(local_codes).select(
+def _local_fields(local_codes: DataFrame) -> DataFrame:
+    return latest_local_codes(local_codes).select(
         F.col("emis_code_concept_id").alias("__local_id"),
         F.col("emis_code_id").alias("__local_code_id"),
         F.col("term").alias("__local_term"),
         F.col("snomed_ct_concept_id").alias("__local_snomed"),
         F.col("snomed_concept_ref_id").alias("__local_ref"),
         F.col("lds_start_date_time").alias("__local_time"))
+
+
+def _is_root() -> Column:
+    return F.col("target_code") == F.lit(ROOT_CONCEPT_CODE)
+
+
+def replace_retired_targets(concept_map: DataFrame, snomed_concepts: DataFrame,
+                            snomed_history: DataFrame) -> DataFrame:
+    """Give a target that is an inactive SNOMED concept its active successor's code and label.
+
+    One hop; the target id is kept, and several successors give several rows. Targets at
+    the root code are left to :func:`repair_root_targets`. Both lookups are reference
+    tables, broadcast after a size check.
+    """
     inactive = snomed_concepts.filter(F.col("active") == F.lit(False)).select(
         F.col("id").alias("__inactive_id"))
     successors = active_successors(snomed_history, snomed_concepts)
-
-    is_root = F.col("target_code") == F.lit(ROOT_CONCEPT_CODE)
-    target_number = F.col("target_code").try_cast("decimal(38,0)")
-    m = (concept_map
-         .join(local, (F.col("source_code_id") == F.col("__local_id")) & is_root, "left")
-         .join(bounded_broadcast(inactive), target_number == F.col("__inactive_id"), "left")
+    target_number = F.when(~F.coalesce(_is_root(), F.lit(False)),
+                           F.col("target_code").try_cast("decimal(38,0)"))
+    m = (concept_map.withColumn("__target_number", target_number)
+         .join(bounded_broadcast(inactive), F.col("__target_number") == F.col("__inactive_id"),
+               "left")
          .join(bounded_broadcast(successors),
-               (target_number == F.col("__old_id")) & F.col("__inactive_id").isNotNull(),
-               "left"))
-
-    def root_field(c: Column) -> Column:
-        return F.when(is_root, c)
-
-    repaired = m.select(
-        *[F.col(c) for c in CONCEPT_MAP_COLUMNS[:12]],
-        F.when(is_root & F.col("__local_ref").isNotNull(), F.col("__local_ref"))
-         .otherwise(F.col("target_code_id")).alias("target_code_id"),
-        F.col("target_system"),
-        F.coalesce(root_field(F.col("__local_snomed").cast("string")),
-                   F.col("__new_id").cast("string"), F.col("target_code")).alias("target_code"),
-        F.coalesce(root_field(F.col("__local_term")), F.col("__new_display"),
-                   F.col("target_display")).alias("target_display"),
-        *[F.col(c) for c in CONCEPT_MAP_COLUMNS[16:]])
-
-    mapped_sources = concept_map.select(F.col("source_code_id").alias("__local_id"))
+               (F.col("__target_number") == F.col("__old_id"))
+               & F.col("__inactive_id").isNotNull(), "left"))
+    return m.select(
+        *[F.col(c) for c in concept_map.columns
+          if c not in ("target_code", "target_display")],
+        F.coalesce(F.col("__new_id").cast("string"), F.col("target_code")).alias("target_code"),
+        F.coalesce(F.col("__new_display"), F.col("target_display")).alias("target_display"),
+    ).select(*concept_map.columns)
+
+
+def repair_root_targets(concept_map: DataFrame, local_codes: DataFrame) -> DataFrame:
+    """Where the target is the root code, take id, code and label from the local code list.
+
+    The newest local code with a SNOMED code for the same source concept supplies each
+    field separately; a field it lacks keeps the map's value.
+    """
+    local = _local_fields(local_codes)
+    is_root = _is_root()
+    m = concept_map.join(local, (F.col("source_code_id") == F.col("__local_id")) & is_root,
+                         "left")
+
+    def repaired(local_value: Column, name: str) -> Column:
+        return F.coalesce(F.when(is_root, local_value), F.col(name)).alias(name)
+
+    fields = {"target_code_id": repaired(F.col("__local_ref"), "target_code_id"),
+              "target_code": repaired(F.col("__local_snomed").cast("string"), "target_code"),
+              "target_display": repaired(F.col("__local_term"), "target_display")}
+    return m.select(*[fields.get(c, F.col(c)) for c in concept_map.columns])
+
+
+def backfill_mappings(concept_map: DataFrame, local_codes: DataFrame,
+                      known: DataFrame | None = None) -> DataFrame:
+    """Append a mapping for each local code whose concept the map has no row for.
+
+    ``known`` is a map with the same source codes (such as the raw map before repair);
+    testing against it keeps the repair joins out of the anti join.
+    """
+    local = _local_fields(local_codes)
+    known = concept_map if known is None else known
+    mapped_sources = known.select(F.col("source_code_id").alias("__local_id"))
     backfill = missing_from(local, mapped_sources, "__local_id").select(
         F.concat(F.lit(BACKFILL_ID_PREFIX), F.col("__local_id")).alias("id"),
         *[F.lit(None).cast("string").alias(c) for c in
@@ -116,7 +150,21 @@ def enriched_concept_map(concept_map: DataFrame, local_codes: DataFrame,
         F.lit(True).alias("is_active"),
         F.lit(BACKFILL_EQUIVALENCE).alias("equivalence"),
         F.col("__local_time").alias("lds_start_date_time"))
-    return repaired.unionByName(backfill)
+    return concept_map.unionByName(backfill)
+
+
+def enriched_concept_map(concept_map: DataFrame, local_codes: DataFrame,
+                         snomed_concepts: DataFrame, snomed_history: DataFrame) -> DataFrame:
+    """The repaired map, with the raw map's 20 columns.
+
+    Retired targets are replaced and root targets repaired (a root target is never
+    replaced, so the order of the two does not matter), then missing local codes are
+    appended.
+    """
+    raw = concept_map.select(*CONCEPT_MAP_COLUMNS)
+    repaired = repair_root_targets(replace_retired_targets(raw, snomed_concepts, snomed_history),
+                                   local_codes)
+    return backfill_mappings(repaired, local_codes, known=raw)
 
 
 # -- decoding ----------------------------------------------------------------------------

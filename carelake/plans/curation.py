@@ -132,6 +132,7 @@ SELECT {', '.join('cm.' + c.strip() for c in _MAP_COLUMNS.split(','))},
 FROM concept_map cm
 LEFT JOIN local l ON cm.source_code_id = l.emis_code_concept_id AND cm.target_code = '138875005'
 LEFT JOIN snomed_concept sc ON TRY_CAST(cm.target_code AS DECIMAL(38,0)) = sc.id AND sc.active = FALSE
+  AND cm.target_code IS DISTINCT FROM '138875005'
 LEFT JOIN succ s ON TRY_CAST(cm.target_code AS DECIMAL(38,0)) = s.old_concept_id AND sc.id IS NOT NULL
 UNION ALL
 SELECT 'EMIS_BACKFILL_' || l.emis_code_concept_id, NULL, NULL, NULL, NULL, NULL,
