@@ -35,8 +35,6 @@ from carelake.operators.relational import (
 )
 from carelake.operators.terminology import (
     MAIN_CONCEPT_FIELDS,
-    best_mapping_per_code,
-    codes_in_use,
     decode_role,
     role_fields,
 )
@@ -113,10 +111,7 @@ def curate(source: DataFrame, spec: CurationSpec, practices: DataFrame | None,
             df = df.withColumn("person_uuid", F.col("person_id"))
         df = df.withColumn("person_id", numeric_person_id("person_id"))
     for r in spec.roles:
-        cm = codes_in_use(concept_map, source, r.column)
-        if r.best:
-            cm = best_mapping_per_code(cm)
-        df = decode_role(df, cm, r.column, r.fields)
+        df = decode_role(df, concept_map, r.column, r.fields, best=r.best)
     if spec.drop:
         df = df.drop(*spec.drop)
     if spec.columns:
@@ -155,8 +150,8 @@ def curate_patient(patients: DataFrame, practices: DataFrame, concept_map: DataF
     NULL gender fields.
     """
     df = kept_patients(patients, practices)
-    cm = codes_in_use(concept_map, patients, "gender_concept_id")
-    return decode_role(df, cm, "gender_concept_id", role_fields("gender")).select(*PATIENT_COLUMNS)
+    return decode_role(df, concept_map, "gender_concept_id",
+                       role_fields("gender")).select(*PATIENT_COLUMNS)
 
 
 # -- events --------------------------------------------------------------------------

@@ -183,17 +183,30 @@ def best_mapping_per_code(concept_map: DataFrame) -> DataFrame:
 
 
 def decode_role(df: DataFrame, concept_map: DataFrame, column: str,
-                fields: dict[str, str], small: bool = True) -> DataFrame:
+                fields: dict[str, str], small: bool = True, best: bool = False) -> DataFrame:
     """Left-join the map on ``column = source_code_id`` and add the map ``fields``.
 
     ``fields`` maps output names to map columns. Every matching map row gives a row;
-    pass a map reduced with :func:`best_mapping_per_code` to keep one row per input row.
+    ``best=True`` first reduces the map with :func:`best_mapping_per_code`, keeping one
+    row per input row.
+
+    With ``small=True`` the map (a stored reference table) is broadcast when its size
+    check passes. Only when it does not is it cut to the codes ``df`` uses, which costs
+    a pass over that column of ``df``, and checked again; above the bound the join is
+    left to the shuffle planner, where adaptive execution splits a dominant code.
     """
+    def reduced(cm: DataFrame) -> DataFrame:
+        cm = best_mapping_per_code(cm) if best else cm
+        return cm.select(F.col("source_code_id").alias(tag + "_key"),
+                         *[F.col(src).alias(tag + "_" + out) for out, src in fields.items()])
+
     tag = "__" + column
-    cm = concept_map.select(F.col("source_code_id").alias(tag + "_key"),
-                            *[F.col(src).alias(tag + "_" + out) for out, src in fields.items()])
+    cm = reduced(concept_map)
     if small:
-        cm = bounded_broadcast(cm)
+        checked = bounded_broadcast(cm)
+        if checked is cm:
+            checked = bounded_broadcast(reduced(codes_in_use(concept_map, df, column)))
+        cm = checked
     joined = df.join(cm, F.col(column) == F.col(tag + "_key"), "left")
     return joined.select(*df.columns,
                          *[F.col(tag + "_" + out).alias(out) for out in fields])

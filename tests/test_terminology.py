@@ -73,3 +73,26 @@ def test_repairs_and_backfill(spark):
     backfill = out.filter("id = 'EMIS_BACKFILL_loc9'").first()
     assert backfill["source_code"] == "3" and backfill["equivalence"] == "emis-reference-backfill"
     assert backfill["is_primary"] and backfill["is_active"]
+
+
+def test_decoding_cuts_a_large_map_to_the_codes_in_use(spark, monkeypatch):
+    from carelake.operators import relational, terminology
+
+    checked = []
+
+    def tiny_bound(df):
+        checked.append(df)
+        return relational.bounded_broadcast(df, max_rows=1)
+
+    monkeypatch.setattr(terminology, "bounded_broadcast", tiny_bound)
+    cm = spark.createDataFrame([
+        _map_row("m1", "c1", "t1", "10", "b label"),
+        _map_row("m2", "c1", "t2", "11", "a label"),
+        _map_row("m3", "c2", "t3", "12", "unused"),
+    ], MAP_SCHEMA)
+    events = spark.createDataFrame([("e1", "c1"), ("e2", None), ("e3", "c9")],
+                                   "id string, code string")
+    out = terminology.decode_role(events, cm, "code", {"label": "target_display"}, best=True)
+    assert sorted((r["id"], r["label"]) for r in out.collect()) == [
+        ("e1", "a label"), ("e2", None), ("e3", None)]
+    assert len(checked) == 2
