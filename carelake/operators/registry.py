@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from carelake.functions.expressions import (LIFE_STAGE_LABELS, date_lit, grade, life_stage,
                                             percent, published_age)
 from carelake.operators.reconciliation import LIST_ONLY, REGISTRATIONS_ONLY, SCALE_A, SCALE_A_BELOW
-from carelake.operators.relational import bounded_broadcast
+from carelake.operators.relational import bounded_broadcast, latest_per_key
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -57,22 +57,54 @@ def effective_on(start: Column | str, end: Column | str, as_of: dt.date) -> Colu
     return (s <= d) & (F.coalesce(e, date_lit(OPEN_END)) >= d)
 
 
-def open_practices(organisations: DataFrame, area_codes: Sequence[str] | None = None) -> DataFrame:
+def children_of(organisations: DataFrame, parent_codes: Sequence[str] | None = None) -> DataFrame:
     """Open practices (no close date) with their area: the child rows of area organisations.
 
     ``organisations`` has ``id, organisation_code, name, parent_organisation_id,
-    close_date``. With ``area_codes`` only children of those areas are kept.
+    close_date``. With ``parent_codes`` only children of those areas are kept. A code
+    listed under several rows keeps the first by name and area, so reruns agree.
     """
     orgs = organisations.filter(F.col("organisation_code").isNotNull())
     areas = orgs.select(F.col("id").alias("__area_id"), F.col("organisation_code").alias("area_code"),
                         F.col("name").alias("area_name"))
-    if area_codes is not None:
-        areas = areas.filter(F.col("area_code").isin(list(area_codes)))
+    if parent_codes is not None:
+        areas = areas.filter(F.col("area_code").isin(list(parent_codes)))
     practices = orgs.filter(F.col("close_date").isNull()).select(
         F.col("organisation_code").alias("practice_code"), F.col("name").alias("practice_name"),
         F.col("parent_organisation_id").alias("__area_id"))
-    return (practices.join(bounded_broadcast(areas), "__area_id").drop("__area_id")
-            .dropDuplicates(["practice_code"]))
+    children = practices.join(bounded_broadcast(areas), "__area_id").drop("__area_id")
+    return latest_per_key(children, ["practice_code"],
+                          [F.col("practice_name").asc_nulls_last(),
+                           F.col("area_code").asc_nulls_last(),
+                           F.col("area_name").asc_nulls_last()])
+
+
+def join_effective(df: DataFrame, history: DataFrame, key: str, as_of: dt.date,
+                   start: str = "__rf", end: str = "__rt", how: str = "left") -> DataFrame:
+    """Point-in-time join: same ``key``, the intervals overlap, and the right one holds ``as_of``.
+
+    ``df`` carries its interval in ``start``/``end``; ``history`` in ``effective_from``/
+    ``effective_to``. Open ends run to 9999-12-31 on both sides.
+    """
+    right = history.filter(effective_on("effective_from", "effective_to", as_of))
+    overlap = ((F.col("effective_from") <= F.coalesce(F.col(end), date_lit(OPEN_END)))
+               & (F.coalesce(F.col("effective_to"), date_lit(OPEN_END)) >= F.col(start)))
+    return df.join(right, (df[key] == right[key]) & overlap, how).drop(right[key])
+
+
+def resolve_merged_ids(df: DataFrame, mergers: DataFrame, column: str = "person_id",
+                       out: str = "__resolved") -> DataFrame:
+    """Replace an id by the id it was merged into (one hop); unmerged ids stay.
+
+    ``mergers`` has ``person_id, superseded_person_id``; an id merged several times
+    takes the smallest counterpart.
+    """
+    merged = (mergers.filter(F.col("superseded_person_id").isNotNull())
+              .groupBy(F.col("person_id").alias("__merged_from"))
+              .agg(F.min("superseded_person_id").alias("__merged_into")))
+    return (df.join(merged, F.col(column) == F.col("__merged_from"), "left")
+            .withColumn(out, F.coalesce(F.col("__merged_into"), F.col(column)))
+            .drop("__merged_from", "__merged_into"))
 
 
 def registry_counts(registrations: DataFrame, people: DataFrame, removals: DataFrame,
@@ -90,25 +122,17 @@ def registry_counts(registrations: DataFrame, people: DataFrame, removals: DataF
             .select("person_id", "practice_code",
                     F.col("effective_from").alias("__rf"), F.col("effective_to").alias("__rt")))
 
-    def overlapping(df: DataFrame) -> Column:
-        return ((F.col("effective_from") <= F.coalesce(F.col("__rt"), date_lit(OPEN_END)))
-                & (F.coalesce(F.col("effective_to"), date_lit(OPEN_END)) >= F.col("__rf")))
-
-    dead = (people.filter(effective_on("effective_from", "effective_to", as_of)
-                          & (F.col("date_of_death").isNotNull() | F.col("death_status").isNotNull()))
+    dead = (people.filter(F.col("date_of_death").isNotNull() | F.col("death_status").isNotNull())
             .select("person_id", "effective_from", "effective_to"))
-    gone = (removals.filter(effective_on("effective_from", "effective_to", as_of)
-                            & F.col("reason").isNotNull())
+    gone = (removals.filter(F.col("reason").isNotNull())
             .select("person_id", "effective_from", "effective_to"))
     keep = regs
     for excluded in (dead, gone):
-        hit = (regs.join(excluded, "person_id").filter(overlapping(excluded))
+        hit = (join_effective(regs, excluded, "person_id", as_of, how="inner")
                .select("person_id", "practice_code", "__rf").distinct())
         keep = keep.join(hit, ["person_id", "practice_code", "__rf"], "left_anti")
-    merged = mergers.select("person_id", "superseded_person_id").dropDuplicates(["person_id"])
-    resolved = keep.join(merged, "person_id", "left").withColumn(
-        "__resolved", F.coalesce(F.col("superseded_person_id"), F.col("person_id")))
-    practices = bounded_broadcast(open_practices(organisations, area_codes))
+    resolved = resolve_merged_ids(keep, mergers)
+    practices = bounded_broadcast(children_of(organisations, area_codes))
     return (resolved.join(practices, "practice_code")
             .groupBy("practice_code", "practice_name", "area_code", "area_name")
             .agg(F.count(F.lit(1)).alias("registry_rows"),
