@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from carelake.functions.expressions import numeric_person_id
 from carelake.operators.relational import (
+    attach_parent,
     bounded_broadcast,
     exclude_flagged,
     latest_per_key,
     require_not_null,
-    scope_to,
+    scope_to_patients,
+    scope_to_practices,
 )
 from carelake.operators.terminology import (
     MAIN_CONCEPT_FIELDS,
@@ -94,6 +96,14 @@ def _latest_version(df: DataFrame) -> DataFrame:
                                        F.col("lds_record_id").desc_nulls_last()])
 
 
+def decode_concepts(df: DataFrame, concept_map: DataFrame | None,
+                    roles: Sequence[Role]) -> DataFrame:
+    """Join the map once per coded column and add each role's codes and labels."""
+    for r in roles:
+        df = decode_role(df, concept_map, r.column, r.fields, best=r.best)
+    return df
+
+
 def curate(source: DataFrame, spec: CurationSpec, practices: DataFrame | None,
            kept_patient_ids: DataFrame | None, concept_map: DataFrame | None) -> DataFrame:
     """Apply a model's declared steps to its source table."""
@@ -101,17 +111,16 @@ def curate(source: DataFrame, spec: CurationSpec, practices: DataFrame | None,
     if spec.required:
         df = require_not_null(df, spec.required)
     if spec.owner is not None:
-        df = scope_to(df, practices, spec.owner, "practice_code", small=True)
+        df = scope_to_practices(df, practices, spec.owner)
     if spec.patient_scoped:
-        df = scope_to(df, kept_patient_ids, "patient_id", "id")
+        df = scope_to_patients(df, kept_patient_ids)
     if spec.latest_per_id:
         df = _latest_version(df)
     if spec.hash_person:
         if spec.keep_person_uuid:
             df = df.withColumn("person_uuid", F.col("person_id"))
         df = df.withColumn("person_id", numeric_person_id("person_id"))
-    for r in spec.roles:
-        df = decode_role(df, concept_map, r.column, r.fields, best=r.best)
+    df = decode_concepts(df, concept_map, spec.roles)
     if spec.drop:
         df = df.drop(*spec.drop)
     if spec.columns:
@@ -135,7 +144,7 @@ def kept_patients(patients: DataFrame, practices: DataFrame) -> DataFrame:
     """Patient rows in scope, with a registry key and no sensitive flag (NULL excludes)."""
     df = patients.filter(F.col("sk_patient_id").isNotNull())
     df = exclude_flagged(df, SENSITIVE_FLAGS)
-    return scope_to(df, practices, "record_owner_organisation_code", "practice_code", small=True)
+    return scope_to_practices(df, practices)
 
 
 def kept_patient_ids(patients: DataFrame, practices: DataFrame) -> DataFrame:
@@ -204,7 +213,8 @@ MEDICATION_ORDER_COLUMNS = (
     "date_precision_code", "date_precision_display", "dose", "quantity_value", "quantity_unit",
     "duration_days", "estimated_cost", "medication_name", "medication_order_source_concept_id",
     "mapped_concept_id", "mapped_concept_code", "mapped_concept_display", "source_code",
-    "source_display", "source_system", "target_system", "bnf_reference", "bnf_code",
+    "source_display", "source_system", "target_system", "medication_statement_source_concept_id",
+    "statement_medication_name", "bnf_reference", "bnf_code",
     "bnf_chapter", "bnf_section", "bnf_name", "age_at_event", "issue_method", "date_recorded",
     "is_confidential", "lds_is_deleted", "record_owner_organisation_code",
     "lds_start_date_time",
@@ -260,10 +270,20 @@ def classify_drugs(orders: DataFrame, classes: DataFrame | None = None) -> DataF
         F.lit(None).cast("string").alias("bnf_name"))
 
 
+STATEMENT_FIELDS = {"medication_statement_source_concept_id": "medication_statement_source_concept_id",
+                    "statement_medication_name": "medication_name"}
+
+
 def curate_medication_order(orders: DataFrame, practices: DataFrame, patient_ids: DataFrame,
-                            concept_map: DataFrame, classes: DataFrame | None = None) -> DataFrame:
-    """One row per medication order id, decoded, keyed and classified."""
+                            concept_map: DataFrame, classes: DataFrame | None = None,
+                            statements: DataFrame | None = None) -> DataFrame:
+    """One row per medication order id, decoded, keyed and classified.
+
+    The raw statement each order belongs to supplies its concept id and medication name
+    (NULL where no statement table is given or the statement is unknown).
+    """
     df = curate(orders, MEDICATION_ORDER, practices, patient_ids, concept_map)
+    df = attach_parent(df, statements, "medication_statement_id", STATEMENT_FIELDS)
     return classify_drugs(df, classes).select(*MEDICATION_ORDER_COLUMNS)
 
 
@@ -360,13 +380,16 @@ RECORD_MODELS: dict[str, CurationSpec] = {s.name: s for s in (
 
 def curate_record(source: DataFrame, name: str, practices: DataFrame | None,
                   patient_ids: DataFrame | None, concept_map: DataFrame | None,
-                  classes: DataFrame | None = None) -> DataFrame:
+                  classes: DataFrame | None = None,
+                  statements: DataFrame | None = None) -> DataFrame:
     """Curate one record type by its declaration in :data:`RECORD_MODELS`.
 
-    Prescribing records (orders and statements) are also classified by drug class.
+    Prescribing records (orders and statements) are also classified by drug class, and
+    orders take fields of their raw ``statements``.
     """
     df = curate(source, RECORD_MODELS[name], practices, patient_ids, concept_map)
     if name == "medication_order":
+        df = attach_parent(df, statements, "medication_statement_id", STATEMENT_FIELDS)
         return classify_drugs(df, classes).select(*MEDICATION_ORDER_COLUMNS)
     if name == "medication_statement":
         return classify_drugs(df, classes)

@@ -116,6 +116,36 @@ def scope_to(df: DataFrame, keys: DataFrame, column: str, key: str,
     return df.join(k, F.col(column) == F.col("__scope_key"), "left_semi")
 
 
+def scope_to_practices(df: DataFrame, practices: DataFrame,
+                       owner: str = "record_owner_organisation_code") -> DataFrame:
+    """Keep rows owned by an in-scope practice (semi join to the size-checked practice set)."""
+    return scope_to(df, practices, owner, "practice_code", small=True)
+
+
+def scope_to_patients(df: DataFrame, patient_ids: DataFrame, column: str = "patient_id") -> DataFrame:
+    """Keep rows of kept patients; the key set grows with the data, so Spark sizes the join."""
+    return scope_to(df, patient_ids, column, "id")
+
+
+def attach_parent(df: DataFrame, parent: DataFrame | None, fk: str,
+                  columns: dict[str, str], key: str = "id") -> DataFrame:
+    """Copy ``columns`` (output name to parent column) from the parent row ``fk`` points at.
+
+    One parent row per key is kept (the newest load when the parent is a change feed),
+    so the join never multiplies child rows. Without a parent table the columns are
+    typed NULLs.
+    """
+    if parent is None:
+        return df.select("*", *[F.lit(None).cast("string").alias(out) for out in columns])
+    order = ([F.col("lds_start_date_time").desc_nulls_last()]
+             if "lds_start_date_time" in parent.columns else [])
+    p = latest_per_key(parent.filter(F.col(key).isNotNull()), [key],
+                       order + [F.col(c).asc_nulls_last() for c in columns.values()])
+    p = p.select(F.col(key).alias("__parent_key"),
+                 *[F.col(src).alias(out) for out, src in columns.items()])
+    return df.join(p, F.col(fk) == F.col("__parent_key"), "left").drop("__parent_key")
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
                 how: str = "left", small: bool = True) -> DataFrame:
     """Join a lookup on one key and drop the lookup's key column."""

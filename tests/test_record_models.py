@@ -108,3 +108,19 @@ def test_every_record_type_has_a_stable_table(spark, scratch):
                                     "lds_start_date_time timestamp_ntz, lds_is_deleted boolean")
     path = refresh_stable(spark, STABLE_TABLES["flag"], curated, location=f"{scratch}/flag")
     assert spark.read.parquet(path).count() == 1
+
+
+def test_orders_take_the_newest_statement_fields(spark):
+    from carelake.operators.relational import attach_parent
+
+    orders = spark.createDataFrame([("o1", "st1"), ("o2", "st2"), ("o3", None)],
+                                   "id string, medication_statement_id string")
+    statements = spark.createDataFrame([
+        ("st1", "c1", "old name", T1), ("st1", "c1", "new name", T2), ("st9", "c9", "other", T1)],
+        "id string, medication_statement_source_concept_id string, medication_name string, "
+        "lds_start_date_time timestamp_ntz")
+    out = attach_parent(orders, statements, "medication_statement_id", cur.STATEMENT_FIELDS)
+    got = sorted((r["id"], r["statement_medication_name"]) for r in out.collect())
+    assert got == [("o1", "new name"), ("o2", None), ("o3", None)]
+    empty = attach_parent(orders, None, "medication_statement_id", cur.STATEMENT_FIELDS)
+    assert set(cur.STATEMENT_FIELDS) <= set(empty.columns) and empty.count() == 3
