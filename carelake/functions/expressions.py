@@ -189,9 +189,18 @@ def repair_text(text: Column | str) -> Column:
         F.lit(""))
 
 
+def elapsed_units(unit: str, start: Column | str, end: Column | str) -> Column:
+    """Boundaries of ``unit`` (``YEAR``, ``DAY`` or ``HOUR``) crossed from ``start`` to ``end``.
+
+    ``start`` is truncated to the unit first, so 23:59 to 00:01 crosses one day.
+    """
+    u = unit.upper()
+    return F.timestamp_diff(u, F.date_trunc(u.lower(), _col(start)), _col(end))
+
+
 def whole_hours_between(start: Column | str, end: Column | str) -> Column:
     """Hour boundaries crossed from ``start`` to ``end`` (start truncated to the hour)."""
-    return F.timestamp_diff("HOUR", F.date_trunc("hour", _col(start)), _col(end))
+    return elapsed_units("HOUR", start, end)
 
 
 def details_json(**fields: Column) -> Column:

@@ -557,13 +557,14 @@ def missing_records(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame],
     for p in parts[1:]:
         missing = missing.unionByName(p)
     totals = missing.groupBy("table_name", "direction").agg(F.count(F.lit(1)).alias("missing_total"))
-    top = latest_per_key_n(missing, ["table_name", "direction"], [F.col("rid").asc()], n)
+    top = sample_per_table(missing, ["table_name", "direction"], [F.col("rid").asc()], n)
     return top.join(totals, ["table_name", "direction"]).select(
         "table_name", "direction", F.col("rid").alias(key), "missing_total")
 
 
-def latest_per_key_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows per key under ``order``."""
+def sample_per_table(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """At most ``n`` example rows per group of ``keys`` (such as table and direction),
+    the first under ``order``; a per-group top-n, so no group is gathered in one task."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= n).drop("__rn")
 

@@ -93,3 +93,15 @@ def test_whole_hours_between(spark):
                                "a timestamp_ntz, b timestamp_ntz")
     assert df.select(X.whole_hours_between("a", "b")).first()[0] == 2
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_elapsed_units_counts_boundaries_crossed(spark):
+    import datetime as dt
+
+    from carelake.functions.expressions import elapsed_units
+
+    df = spark.createDataFrame([(dt.datetime(2024, 12, 31, 23, 59), dt.datetime(2025, 1, 1, 0, 1))],
+                               "s timestamp_ntz, e timestamp_ntz")
+    row = df.select(elapsed_units("YEAR", "s", "e").alias("y"), elapsed_units("DAY", "s", "e").alias("d"),
+                    elapsed_units("HOUR", "s", "e").alias("h")).first()
+    assert (row["y"], row["d"], row["h"]) == (1, 1, 1)
