@@ -157,3 +157,26 @@ FROM (SELECT DISTINCT id, birth_year, (2025 - birth_year)::BIGINT AS age FROM pa
 
 DECODE_EPISODE_TYPES_SQL = """SELECT e.id, COALESCE(c.display, 'Unknown Type') AS episode_type_display
 FROM episode_of_care e LEFT JOIN concept c ON c.id = e.episode_type_source_concept_id"""
+
+REGISTRATIONS_BY_LIFE_STAGE_SQL = f"""WITH eps AS (
+  SELECT e.* FROM ({ACTIVE_EPISODES_SQL}) e
+  LEFT JOIN concept c ON c.id = e.episode_type_source_concept_id
+  WHERE COALESCE(c.display, 'Unknown Type') = 'Regular'
+), kept AS (
+  SELECT l.sk_patient_id, e.organisation_id_publisher, l.birth_year
+  FROM eps e JOIN ({LIVING_PATIENTS_SQL}) l ON e.patient_id = l.patient_id
+  QUALIFY row_number() OVER (PARTITION BY l.sk_patient_id, e.organisation_id_publisher
+      ORDER BY e.episode_of_care_start_date DESC, e.id ASC, l.birth_year DESC NULLS LAST) = 1
+), aged AS (
+  SELECT DISTINCT o.organisation_code AS practice_code, k.sk_patient_id,
+         CASE WHEN age >= 85 THEN '85+' WHEN age >= 75 THEN '75-84' WHEN age >= 65 THEN '65-74'
+              WHEN age >= 45 THEN '45-64' WHEN age >= 25 THEN '25-44' WHEN age >= 18 THEN '18-24'
+              WHEN age >= 12 THEN '12-17' WHEN age >= 5 THEN '5-11' ELSE '0-4' END AS life_stage
+  FROM (SELECT *, 2025 - birth_year AS age FROM kept) k
+  JOIN organisation o ON k.organisation_id_publisher = o.id
+  WHERE o.organisation_code IS NOT NULL AND k.age IS NOT NULL AND k.age >= 0
+)
+SELECT a.practice_code, a.life_stage, COUNT(*)::BIGINT AS patients, t.practice_total
+FROM aged a JOIN (SELECT practice_code, COUNT(DISTINCT sk_patient_id)::BIGINT AS practice_total
+                  FROM aged GROUP BY practice_code) t ON a.practice_code = t.practice_code
+GROUP BY a.practice_code, a.life_stage, t.practice_total"""

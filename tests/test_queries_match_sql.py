@@ -23,6 +23,8 @@ CASES = {
     "registration_type_mix": (reg.registration_type_mix, reg.REGISTRATION_TYPE_MIX_SQL),
     "registrations_by_mapped_type": (reg.registrations_by_mapped_type,
                                      reg.REGISTRATIONS_BY_MAPPED_TYPE_SQL),
+    "registrations_by_life_stage": (reg.registrations_by_life_stage,
+                                    reg.REGISTRATIONS_BY_LIFE_STAGE_SQL),
     "death_date_estimates": (reg.death_date_estimates, reg.DEATH_DATE_ESTIMATES_SQL),
     "patient_life_stage": (reg.patient_life_stage, reg.PATIENT_LIFE_STAGE_SQL),
     "decode_episode_types": (reg.decode_episode_types, reg.DECODE_EPISODE_TYPES_SQL),
