@@ -194,6 +194,25 @@ REFERENCE_REPORT_SQL = "SELECT test_name, table_name, test_subject, status, metr
                              pct=_pct("distinct_fk - orphaned_fk", "distinct_fk"))
         for c, col, p, k in q.REFERENCE_RELATIONS) + ")"
 
+_KEYED_TABLES = [t for t in SOURCE_TABLES if "id" in declared_schema(t).names]
+_NAMED_RELATIONS = [(child, f.name, f.name[:-3]) for child in SOURCE_TABLES
+                    for f in declared_schema(child).fields
+                    if f.name.endswith("_id") and f.name[:-3] in _KEYED_TABLES
+                    and f.name[:-3] != child]
+
+DISCOVERED_REFERENCE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS child_table, '{col}' AS fk_column, '{p}' AS parent_table,
+       distinct_fk, orphaned_fk, rows_with_fk, orphaned_rows,
+       {_pct('orphaned_fk', 'distinct_fk')} AS orphan_pct,
+       CASE WHEN orphaned_fk = 0 THEN 'valid' WHEN 100 * orphaned_fk < distinct_fk THEN 'minor'
+            ELSE 'broken' END AS status
+FROM (SELECT COUNT(*)::BIGINT AS distinct_fk, COALESCE(SUM(n), 0)::BIGINT AS rows_with_fk,
+             COUNT(*) FILTER (WHERE pk.p IS NULL)::BIGINT AS orphaned_fk,
+             COALESCE(SUM(n) FILTER (WHERE pk.p IS NULL), 0)::BIGINT AS orphaned_rows
+      FROM (SELECT {col} AS fk, COUNT(*) AS n FROM {c} WHERE {col} IS NOT NULL GROUP BY 1) ch
+      LEFT JOIN (SELECT DISTINCT id AS p FROM {p}) pk ON ch.fk = pk.p)"""
+    for c, col, p in _NAMED_RELATIONS)
+
 _CODE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS concept_id, COUNT(*) AS rows "
     f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}" for t, c in q.CODED_FIELDS)

@@ -52,6 +52,8 @@ CASES = {
     "mapping_gate": (qual.mapping_gate, qual.MAPPING_GATE_SQL),
     "null_profile": (qual.null_profile, qual.NULL_PROFILE_SQL),
     "reference_report": (qual.reference_report, qual.REFERENCE_REPORT_SQL),
+    "discovered_reference_audit": (qual.discovered_reference_audit,
+                                   qual.DISCOVERED_REFERENCE_AUDIT_SQL),
     "mapping_report": (qual.mapping_report, qual.MAPPING_REPORT_SQL),
     "mapping_chain_audit": (qual.mapping_chain_audit, qual.MAPPING_CHAIN_AUDIT_SQL),
     "mapping_chain_summary": (qual.mapping_chain_summary, qual.MAPPING_CHAIN_SUMMARY_SQL),
