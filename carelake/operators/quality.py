@@ -471,20 +471,31 @@ def recent_loads(tables: Mapping[str, DataFrame], as_of: dt.datetime, days: int
 def collision_report(person_ids: DataFrame, column: str = "person_id", examples: int = 10) -> DataFrame:
     """PASS when distinct person ids give as many distinct numeric keys.
 
-    Texts are made distinct first, then grouped by key; only colliding groups (which
-    a 64-bit hash makes tiny) are gathered for the examples.
+    Texts are made distinct and keyed once, in a pass over the sources stored under the
+    session's work folder (one row per person, far smaller than the event tables it is
+    read from). Keys are counted without gathering texts; only the ``examples`` smallest
+    colliding keys (a bounded top-k) have their texts collected, so no task holds more
+    than those groups however the hash behaves.
     """
+    from carelake.session import new_work_location
+    from carelake.sources.sinks import read_table, write_table
+
+    spark = person_ids.sparkSession
     texts = person_ids.select(F.col(column).alias("uuid")).filter(F.col("uuid").isNotNull()).distinct()
-    groups = (texts.withColumn("key", numeric_person_id("uuid"))
-              .groupBy("key").agg(F.count(F.lit(1)).alias("n"),
-                                  F.sort_array(F.collect_list("uuid")).alias("uuids")))
-    s = groups.agg(
+    keyed = read_table(spark, write_table(texts.withColumn("key", numeric_person_id("uuid")),
+                                          new_work_location(spark, "person_keys")))
+    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("distinct_uuids"),
         F.count(F.lit(1)).alias("distinct_keys"),
         F.min("key").alias("min_key"), F.max("key").alias("max_key"),
-        F.sort_array(F.collect_set(F.length(F.col("key").cast("string")))).alias("key_lengths"),
-        F.slice(F.sort_array(F.collect_list(F.when(F.col("n") > 1, F.struct("key", "uuids")))),
-                1, examples).alias("collisions"))
+        F.sort_array(F.collect_set(F.length(F.col("key").cast("string")))).alias("key_lengths"))
+    shown = counts.filter(F.col("n") > 1).select("key").orderBy("key").limit(examples)
+    listed = (keyed.join(F.broadcast(shown), "key")
+              .groupBy("key").agg(F.sort_array(F.collect_list("uuid")).alias("uuids"))
+              .agg(F.sort_array(F.collect_list(F.struct("key", "uuids"))).alias("collisions")))
+    s = (totals.unionByName(listed, allowMissingColumns=True)
+         .agg(*[F.first(c, ignorenulls=True).alias(c) for c in totals.columns + ["collisions"]]))
     collisions = F.col("distinct_uuids") - F.col("distinct_keys")
     return s.select(
         F.lit("numeric_person_id_uniqueness").alias("test_name"),

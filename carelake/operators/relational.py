@@ -181,12 +181,22 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 # -- aggregation helpers ---------------------------------------------------------------
 
 def duplicate_groups(df: DataFrame, key: str, member: str, sep: str = ", ") -> DataFrame:
-    """Keys with more than one row, with a sorted list of their (non-NULL) members."""
-    return (df.filter(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.array_join(F.sort_array(F.collect_list(member)), sep).alias("names"))
-              .filter(F.col("rows") > 1))
+    """Keys with more than one row, with a sorted list of their (non-NULL) members.
+
+    Rows are first counted per (key, member), so repeated members combine before the
+    shuffle; each key then gathers its distinct members once and repeats them by count.
+    """
+    pairs = (df.filter(F.col(key).isNotNull())
+               .groupBy(key, member).agg(F.count(F.lit(1)).alias("__n")))
+    grouped = pairs.groupBy(key).agg(
+        F.sum("__n").alias("rows"),
+        F.sort_array(F.collect_list(F.when(F.col(member).isNotNull(),
+                                           F.struct(F.col(member).alias("m"),
+                                                    F.col("__n").alias("n"))))).alias("__members"))
+    repeated = F.flatten(F.transform("__members", lambda x: F.array_repeat(x["m"], x["n"].cast("int"))))
+    return (grouped.filter(F.col("rows") > 1)
+                   .select(key, F.col("rows").cast("bigint").alias("rows"),
+                           F.array_join(repeated, sep).alias("names")))
 
 
 def category_shares(df: DataFrame, category: str, digits: int = 1,
