@@ -61,7 +61,7 @@ def described(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     pieces = findings.select("value", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0)))).alias("entry")).distinct()
     covered = (pieces.join(dictionary, "entry").groupBy("value").agg(F.sum(F.length("entry")).alias("covered")))
-    context = F.lower(F.concat_ws(" ", "before", F.substring_index("word", value, 1)))
+    context = F.lower(F.concat_ws(" ", "before", F.call_function("substring_index", F.col("word"), value, F.lit(1))))
     count = lambda shape: F.regexp_count(value, F.lit(shape))
     return findings.join(covered, "value", "left").select(
         *findings.columns, size.cast("double").alias("size"),
