@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from carelake.llm.words import SHINGLE_WORDS, hash_memo, shingle_hashes, slices, texts, word_hashes
 
@@ -146,6 +147,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     doc_kind, item_kind = docs.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
     schema = (f"doc_id {doc_kind.simpleString()}, item_id {item_kind.simpleString()}, start_word long, "
               "end_word long, distance int, similarity double")
+    item_type = to_arrow_type(item_kind)
     found = spark.createDataFrame([], schema)
     for index in _item_blocks(benchmark):
         shared = spark.sparkContext.broadcast(index)
@@ -163,7 +165,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 if rows:
                     ids, *measures = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(at)), pa.array(ids),
+                        [batch.column("doc_id").take(pa.array(at)), pa.array(ids, item_type),
                          *(pa.array(m, t) for m, t in zip(measures, types))],
                         ["doc_id", "item_id", "start_word", "end_word", "distance", "similarity"])
 

@@ -68,13 +68,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_rat
         (F.lit(1.0) if preference is None else preference.cast("double")).alias("liking")), "mix-sizes")
     totals = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"),
-        (F.sum(F.col("size") * F.col("liking")) / F.sum("size")).alias("mean_liking"))
+        F.try_divide(F.sum(F.col("size") * F.col("liking")), F.sum("size")).alias("mean_liking"))
     totals = stored(totals, "mix-totals")
     targets = stored(source_targets(totals, weights, total_ratio, max_copies).alias("t")
                      .join(totals.alias("m"), F.col("t.source").eqNullSafe(F.col("m.source")))
                      .select("t.*", "m.mean_liking"), "mix-targets")
 
-    expected = F.least(F.col("target") / F.col("source_size") * F.col("liking") / F.col("mean_liking"),
+    expected = F.least(F.try_divide(F.col("target") * F.col("liking"), F.col("source_size") * F.col("mean_liking")),
                        F.lit(float(max_copies)))
     chance = F.col("expected") - F.col("whole")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_rat
             .withColumn("expected", F.when(F.col("size") > 0, expected).otherwise(0.0))
             .withColumn("whole", F.floor("expected"))
             .withColumn("rank", F.when((F.col("size") > 0) & (F.col("whole") < max_copies),
-                                       F.when(chance > 0, odds * (1 - chance) / chance)
+                                       F.when(chance > 0, F.try_divide(odds * (1 - chance), chance))
                                        .otherwise(F.lit(1e300) * uniform)))
             .withColumn("band", F.floor(F.col("rank") / (1 + F.col("rank")) * (RANK_BANDS - 1)))
             .withColumn("copies", F.col("whole").cast("int"))
