@@ -20,7 +20,7 @@ SUCCESS = "SUCCESS"
 
 
 def _recent(log: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
-    return log.filter((F.col("end_time") > ts_ntz(as_of - dt.timedelta(days=days)))
+    return log.filter((F.col("end_time") >= ts_ntz(as_of - dt.timedelta(days=days)))
                       & (F.col("end_time") <= ts_ntz(as_of)))
 
 

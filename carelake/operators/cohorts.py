@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.relational import bounded_broadcast
 
 PERSON = "patient_id"
 
@@ -47,6 +46,8 @@ CAMPAIGNS = (
              dt.date(2025, 6, 30)),
     Campaign("covid_2025_autumn", dt.date(2025, 9, 1), dt.date(2026, 3, 31), dt.date(2026, 3, 31),
              dt.date(2025, 11, 4)),
+    Campaign("covid_2026_spring", dt.date(2026, 4, 1), dt.date(2026, 6, 30), dt.date(2026, 6, 30),
+             dt.date(2026, 6, 30)),
 )
 
 
@@ -55,7 +56,7 @@ class Field:
     """A dated field: events of ``cluster`` inside a window around the campaign.
 
     ``months`` is ``None`` for any time up to the run date; otherwise the window runs
-    from ``start + months[0]`` months to ``start + months[1]`` months (inclusive).
+    from ``months[0]`` months after the start to the day before ``months[1]`` months after it.
     """
     name: str
     cluster: str
@@ -79,8 +80,8 @@ FIELDS = (
     Field("IMMADM", "IMMADM_COD", (-36, 0)), Field("DXT_CHEMO", "DXT_CHEMO_COD", (-6, 0)),
     Field("BMI", "BMI_COD"), Field("BMI_STAGE", "BMI_STAGE_COD"),
     Field("SEV_OBESITY", "SEV_OBESITY_COD"),
-    Field("PREG_B", "PREG_COD", (0, 10)), Field("PREG_A", "PREG_COD", (-8, -1)),
-    Field("PREGDEL", "PREGDEL_COD", (-8, -1)),
+    Field("PREG_B", "PREG_COD", (0, 10)), Field("PREG_A", "PREG_COD", (-8, 0)),
+    Field("PREGDEL", "PREGDEL_COD", (-8, 0)),
     Field("LONGRES", "LONGRES_COD"), Field("RESIDE", "RESIDE_COD"),
     Field("HOMELESS", "HOMELESS_COD"),
     Field("COVADM", "COVADM_COD", (0, 7)), Field("COVRX", "COVRX_COD", (0, 7)),
@@ -101,7 +102,7 @@ def observations_in_clusters(observations: DataFrame, clusters: DataFrame,
                              code: str = "mapped_concept_code") -> DataFrame:
     """Observations whose mapped code is in the chosen clusters, one row per cluster matched."""
     cl = clusters if cluster_ids is None else clusters.filter(F.col("cluster_id").isin(list(cluster_ids)))
-    cl = bounded_broadcast(cl.select("cluster_id", F.col("code").alias("__code")).distinct())
+    cl = cl.select("cluster_id", F.col("code").alias("__code")).distinct()
     return observations.join(cl, F.col(code) == F.col("__code")).drop("__code")
 
 
@@ -116,7 +117,7 @@ def medication_orders_in_class(orders: DataFrame, prefixes: Sequence[str] = (),
     if clusters is None:
         return orders.filter(test)
     cl = clusters if cluster_ids is None else clusters.filter(F.col("cluster_id").isin(list(cluster_ids)))
-    codes = bounded_broadcast(cl.select(F.col("code").alias("__code")).distinct())
+    codes = cl.select(F.col("code").alias("__code")).distinct()
     marked = orders.join(codes.withColumn("__hit", F.lit(True)), F.col(code) == F.col("__code"), "left")
     return marked.filter(test | F.col("__hit").isNotNull()).drop("__code", "__hit")
 
@@ -149,13 +150,12 @@ def field_windows(spark: SparkSession, campaigns: Sequence[Campaign] = CAMPAIGNS
 
 def cluster_dates(events: DataFrame, clusters: DataFrame, windows: DataFrame) -> DataFrame:
     """Earliest and latest date, event count and latest value per patient, campaign and field."""
-    cl = bounded_broadcast(clusters.select("cluster_id", F.col("code").alias("__code")).distinct())
-    win = bounded_broadcast(windows)
+    cl = clusters.select("cluster_id", F.col("code").alias("__code")).distinct()
     ev = (events.filter(F.col("event_date").isNotNull() & F.col("code").isNotNull())
           .join(cl, F.col("code") == F.col("__code")).drop("__code")
-          .join(win, "cluster_id"))
+          .join(windows, "cluster_id"))
     lower = F.when(F.col("from_months").isNotNull(), F.add_months("start", F.col("from_months")))
-    upper = F.coalesce(F.add_months("start", F.col("to_months")), F.col("run"))
+    upper = F.coalesce(F.date_sub(F.add_months("start", F.col("to_months")), 1), F.col("run"))
     inside = ((lower.isNull() | (F.col("event_date") >= lower))
               & (F.col("event_date") <= F.least(upper, F.col("run"))))
     return (ev.filter(inside)
@@ -386,9 +386,9 @@ def apply_thresholds(measures: DataFrame, thresholds: DataFrame) -> DataFrame:
     open bound is NULL). The threshold table is a size-checked broadcast; the range test
     is a residual on the equi-join. A value in no band gets NULL.
     """
-    t = bounded_broadcast(thresholds.select(
+    t = thresholds.select(
         F.col("measure").alias("__m"), F.col("population_group").alias("__g"),
-        F.col("lower").alias("__lo"), F.col("upper").alias("__hi"), "class_label"))
+        F.col("lower").alias("__lo"), F.col("upper").alias("__hi"), "class_label")
     cond = ((F.col("measure") == F.col("__m")) & (F.col("population_group") == F.col("__g"))
             & (F.col("__lo").isNull() | (F.col("value") >= F.col("__lo")))
             & (F.col("__hi").isNull() | (F.col("value") < F.col("__hi"))))

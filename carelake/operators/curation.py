@@ -4,7 +4,7 @@ with a numeric person key and decoded clinical codes.
 Most models are declarations for one function, :func:`curate`, whose steps are
 
 * **practices** - keep rows whose owner code is an in-scope practice (a semi join
-  against the small, size-checked practice lookup);
+  against the practices in scope);
 * **patients**  - keep rows whose patient is a kept (curated) patient (a semi join);
 * **required**  - drop rows missing a required value (load time, main code...);
 * **latest**    - keep the newest version per ``id`` (exact repeats count once);
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from carelake.functions.expressions import numeric_person_id
 from carelake.operators.relational import (
     attach_parent,
-    bounded_broadcast,
     exclude_flagged,
     latest_per_key,
     require_not_null,
@@ -258,7 +257,7 @@ def classify_drugs(orders: DataFrame, classes: DataFrame | None = None) -> DataF
     4-digit section.
     """
     if classes is not None:
-        c = bounded_broadcast(classes.withColumnRenamed("snomed_code", "__snomed"))
+        c = classes.withColumnRenamed("snomed_code", "__snomed")
         return orders.join(c, F.col("mapped_concept_code") == F.col("__snomed"), "left") \
             .drop("__snomed")
     ref = F.nullif(F.trim(F.col("bnf_reference")), F.lit(""))
@@ -407,8 +406,7 @@ def curate_person(people: DataFrame, patient_person: DataFrame, patients: DataFr
     """
     pat = patients.select(F.col("id").alias("__patient"), "gender_concept_id",
                           F.col("lds_start_date_time").alias("__loaded"))
-    labels = bounded_broadcast(concepts.select(F.col("id").alias("__concept"),
-                                               F.col("display").alias("__gender")))
+    labels = concepts.select(F.col("id").alias("__concept"), F.col("display").alias("__gender"))
     linked = (patient_person.select(F.col("person_uuid").alias("__uuid"),
                                     F.col("patient_id").alias("__patient"))
               .join(pat, "__patient")

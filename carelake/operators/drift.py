@@ -23,7 +23,7 @@ TYPE_SYNONYMS = {
     "NUMERIC": "NUMBER",
     "DOUBLE": "FLOAT", "FLOAT": "FLOAT", "REAL": "FLOAT",
     "BOOLEAN": "BOOLEAN", "BOOL": "BOOLEAN",
-    "TIMESTAMP": "TIMESTAMP", "TIMESTAMP_NTZ": "TIMESTAMP", "TIMESTAMP_LTZ": "TIMESTAMP",
+    "TIMESTAMP": "TIMESTAMP", "TIMESTAMP_NTZ": "TIMESTAMP_NTZ", "TIMESTAMP_LTZ": "TIMESTAMP",
     "DATETIME": "TIMESTAMP", "DATE": "DATE",
     "BINARY": "BINARY", "VARBINARY": "BINARY",
 }

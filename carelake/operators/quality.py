@@ -147,35 +147,39 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def completeness_report(tables: Mapping[str, DataFrame],
                         rules: Sequence[tuple[str, str, float]] = COMPLETENESS_RULES) -> DataFrame:
-    """Column-completeness checks for the rules whose table is given.
+    """Column-completeness checks, one row for each rule.
 
-    PASS when the NULL percentage is at most the rule's tolerance. Metric and threshold
-    are shown as completeness (100 minus the value). An empty table has no percentage
-    and fails.
+    PASS when NULLs are at most the rule's percentage of the rows, by the exact counts.
+    Metric and threshold are shown as completeness (100 minus the value). An empty table,
+    a missing table and a missing column fail, without a metric.
     """
-    wanted: dict[str, list[tuple[str, float]]] = {}
-    for table, column, tol in rules:
+    wanted: dict[str, list[str]] = {}
+    for table, column, _ in rules:
         if table in tables and column in tables[table].columns:
-            wanted.setdefault(table, []).append((column, tol))
-    profile = null_profile({t: tables[t].select(*[c for c, _ in cols]) for t, cols in wanted.items()})
-    rule_rows = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(c).alias("c"), F.lit(tol).alias("tol"))
-                          for t, cols in wanted.items() for c, tol in cols])
-    spark = profile.sparkSession
-    rules_df = spark.range(1).select(F.inline(rule_rows))
-    j = profile.join(F.broadcast(rules_df),
-                     (F.col("table_name") == F.col("t")) & (F.col("column_name") == F.col("c")))
+            wanted.setdefault(table, []).append(column)
+    rule_rows = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                                   F.lit(float(tol)).alias("tol")) for t, c, tol in rules])
+    checks = next(iter(tables.values())).sparkSession.range(1).select(F.inline(rule_rows))
+    if wanted:
+        profile = null_profile({t: tables[t].select(*cols) for t, cols in wanted.items()})
+    else:
+        profile = checks.select("table_name", "column_name", *[F.lit(None).cast(kind).alias(n) for n, kind in (
+            ("rows", "bigint"), ("null_count", "bigint"), ("null_pct", "double"))]).limit(0)
+    j = checks.join(profile, ["table_name", "column_name"], "left")
     completeness = F.round(F.lit(100.0) - F.col("null_pct"), 2)
+    passed = (F.col("rows") > 0) & (100 * F.col("null_count") <= F.col("tol") * F.col("rows"))
     return j.select(
         F.lit("column_completeness").alias("test_name"),
         F.upper("table_name").alias("table_name"),
         F.col("column_name").alias("test_subject"),
-        F.when(F.col("null_pct") <= F.col("tol"), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
+        F.when(passed, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
         completeness.alias("metric_value"),
         F.round(F.lit(100.0) - F.col("tol"), 2).alias("threshold"),
         F.to_json(F.struct(F.col("rows").alias("total_rows"), "null_count",
                            F.col("null_pct").alias("null_percentage"),
                            completeness.alias("completeness_percentage"),
-                           F.col("tol").alias("threshold_null_pct"))).alias("details"))
+                           F.col("tol").alias("threshold_null_pct"),
+                           F.when(F.col("rows").isNull(), F.lit("no such column")).alias("problem"))).alias("details"))
 
 
 # -- foreign keys ----------------------------------------------------------------------

@@ -19,7 +19,6 @@ from carelake.functions.expressions import calendar_age, life_stage, mid_month_d
 from carelake.operators.relational import (
     active_on,
     alive_on,
-    bounded_broadcast,
     exists_in,
     latest_per_key,
     lookup_join,
@@ -127,7 +126,7 @@ def registration_type_mix(registrations: DataFrame, organisations: DataFrame) ->
     The plan makes one set of type labels per patient and practice (at most the
     number of labels), then a single partial-aggregated count per practice.
     """
-    orgs = bounded_broadcast(practice_codes(organisations))
+    orgs = practice_codes(organisations)
     regs = registrations.join(orgs, F.col("organisation_id_publisher") == F.col("__org_id"))
     per_patient = (regs.groupBy("practice_code", "practice_name", "sk_patient_id")
                    .agg(F.collect_set("episode_type_display").alias("types")))
@@ -153,13 +152,13 @@ def registrations_by_mapped_type(episodes: DataFrame, patients: DataFrame,
     regular_types = (concept_map.filter(F.col("target_code") == F.lit(target_code))
                      .select(F.col("source_code_id").alias("episode_type_source_concept_id")))
     eps = exists_in(active_episodes(episodes, as_of),
-                    bounded_broadcast(regular_types.distinct()),
+                    regular_types.distinct(),
                     "episode_type_source_concept_id")
     joined = eps.select("id", "patient_id", "organisation_id_publisher",
                         "episode_of_care_start_date") \
         .join(living_patient_keys(patients, as_of), "patient_id")
     kept = _one_per_patient_and_practice(joined)
-    orgs = bounded_broadcast(practice_codes(organisations))
+    orgs = practice_codes(organisations)
     return (kept.join(orgs, F.col("organisation_id_publisher") == F.col("__org_id"))
             .groupBy("practice_code")
             .agg(F.count_distinct("sk_patient_id").alias("registered_patients")))
@@ -186,7 +185,7 @@ def registrations_by_life_stage(episodes: DataFrame, patients: DataFrame, concep
     kept = latest_per_key(joined, ["sk_patient_id", "organisation_id_publisher"],
                           [F.col("episode_of_care_start_date").desc(), F.col("id").asc(),
                            F.col("birth_year").desc_nulls_last()])
-    orgs = bounded_broadcast(practice_codes(organisations))
+    orgs = practice_codes(organisations)
     aged = (kept.join(orgs, F.col("organisation_id_publisher") == F.col("__org_id"))
             .withColumn("age", calendar_age("birth_year", as_of))
             .filter(F.col("age").isNotNull() & (F.col("age") >= 0))

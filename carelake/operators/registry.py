@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from carelake.functions.expressions import (LIFE_STAGE_LABELS, date_lit, grade, life_stage,
                                             percent, published_age)
 from carelake.operators.reconciliation import LIST_ONLY, REGISTRATIONS_ONLY, SCALE_A, SCALE_A_BELOW
-from carelake.operators.relational import bounded_broadcast, latest_per_key
+from carelake.operators.relational import latest_per_key
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -72,7 +72,7 @@ def children_of(organisations: DataFrame, parent_codes: Sequence[str] | None = N
     practices = orgs.filter(F.col("close_date").isNull()).select(
         F.col("organisation_code").alias("practice_code"), F.col("name").alias("practice_name"),
         F.col("parent_organisation_id").alias("__area_id"))
-    children = practices.join(bounded_broadcast(areas), "__area_id").drop("__area_id")
+    children = practices.join(areas, "__area_id").drop("__area_id")
     return latest_per_key(children, ["practice_code"],
                           [F.col("practice_name").asc_nulls_last(),
                            F.col("area_code").asc_nulls_last(),
@@ -132,7 +132,7 @@ def registry_counts(registrations: DataFrame, people: DataFrame, removals: DataF
                .select("person_id", "practice_code", "__rf").distinct())
         keep = keep.join(hit, ["person_id", "practice_code", "__rf"], "left_anti")
     resolved = resolve_merged_ids(keep, mergers)
-    practices = bounded_broadcast(children_of(organisations, area_codes))
+    practices = children_of(organisations, area_codes)
     return (resolved.join(practices, "practice_code")
             .groupBy("practice_code", "practice_name", "area_code", "area_name")
             .agg(F.count(F.lit(1)).alias("registry_rows"),
@@ -242,8 +242,7 @@ def published_counts_by_life_stage(counts: DataFrame, practices: DataFrame,
                       & (F.upper(F.trim(F.col("age"))) != F.lit("ALL")))
     if area_codes is not None:
         c = c.filter(F.col("area_code").isin(list(area_codes)))
-    names = bounded_broadcast(practices.select("practice_code", "practice_name")
-                              .dropDuplicates(["practice_code"]))
+    names = practices.select("practice_code", "practice_name").dropDuplicates(["practice_code"])
     banded = (c.join(names, "practice_code")
               .withColumn("life_stage", life_stage(published_age("age")))
               .groupBy("practice_code", "practice_name", "life_stage")
@@ -334,7 +333,6 @@ def age_mix_matrix(by_stage: DataFrame, practices: DataFrame | None = None) -> D
     wide = wide.withColumnsRenamed(renames)
     wide = wide.fillna(0.0, subset=[c for c in wide.columns if c != "practice_code"])
     if practices is not None:
-        wide = bounded_broadcast(practices.select("practice_code", "practice_name")
-                                 .dropDuplicates(["practice_code"])) \
-            .join(wide, "practice_code", "right")
+        names = practices.select("practice_code", "practice_name").dropDuplicates(["practice_code"])
+        wide = names.join(wide, "practice_code", "right")
     return wide

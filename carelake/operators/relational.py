@@ -1,9 +1,8 @@
 """Relational building blocks: filters, scoping joins, lookups, windows and set operations.
 
 Joins that only filter are written as semi or anti joins, so a duplicated key on the
-right never multiplies rows on the left. Lookups are broadcast only after their size
-has been checked; above the bound the join is left to the sort-merge planner with
-adaptive skew handling.
+right never multiplies rows on the left. Spark sizes every join; adaptive execution
+broadcasts a side that turns out small and splits a dominant key.
 """
 
 from __future__ import annotations
@@ -16,27 +15,10 @@ from pyspark.sql import functions as F
 
 from carelake.functions.expressions import mid_month_date, ts_ntz
 
-# A lookup is broadcast only when its row count is at most this bound. Lookups here are
-# narrow (a few short columns), so the bound keeps a broadcast well under the default
-# executor memory even at the largest size allowed.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
-
-    The check runs a bounded scan (``limit(max_rows + 1)``), so it never counts more
-    than the bound. Above it the DataFrame is returned unmarked and Spark chooses a
-    shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # -- filters and predicates ---------------------------------------------------------
 
 def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -103,23 +85,16 @@ def missing_from(df: DataFrame, other: DataFrame, on: Sequence[str] | Column | s
     return df.join(other, on, "left_anti")
 
 
-def scope_to(df: DataFrame, keys: DataFrame, column: str, key: str,
-             small: bool = False) -> DataFrame:
-    """Keep rows whose ``column`` value is a ``key`` of ``keys``.
-
-    ``small=True`` declares that the key set is a bounded lookup (such as practices);
-    it is then broadcast after a size check.
-    """
+def scope_to(df: DataFrame, keys: DataFrame, column: str, key: str) -> DataFrame:
+    """Keep rows whose ``column`` value is a ``key`` of ``keys``."""
     k = keys.select(F.col(key).alias("__scope_key")).filter(F.col("__scope_key").isNotNull())
-    if small:
-        k = bounded_broadcast(k.distinct())
     return df.join(k, F.col(column) == F.col("__scope_key"), "left_semi")
 
 
 def scope_to_practices(df: DataFrame, practices: DataFrame,
                        owner: str = "record_owner_organisation_code") -> DataFrame:
-    """Keep rows owned by an in-scope practice (semi join to the size-checked practice set)."""
-    return scope_to(df, practices, owner, "practice_code", small=True)
+    """Keep rows owned by an in-scope practice (semi join to the practices in scope)."""
+    return scope_to(df, practices, owner, "practice_code")
 
 
 def scope_to_patients(df: DataFrame, patient_ids: DataFrame, column: str = "patient_id") -> DataFrame:
@@ -147,11 +122,9 @@ def attach_parent(df: DataFrame, parent: DataFrame | None, fk: str,
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                how: str = "left", small: bool = True) -> DataFrame:
+                how: str = "left") -> DataFrame:
     """Join a lookup on one key and drop the lookup's key column."""
     lk = lookup.withColumnRenamed(right_key, "__lookup_key")
-    if small:
-        lk = bounded_broadcast(lk)
     return df.join(lk, F.col(left_key) == F.col("__lookup_key"), how).drop("__lookup_key")
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.relational import bounded_broadcast, latest_per_key, missing_from
+from carelake.operators.relational import latest_per_key, missing_from
 
 # The SNOMED CT root concept; a mapping to it carries no clinical meaning.
 ROOT_CONCEPT_CODE = "138875005"
@@ -88,9 +88,9 @@ def replace_retired_targets(concept_map: DataFrame, snomed_concepts: DataFrame,
     target_number = F.when(~F.coalesce(_is_root(), F.lit(False)),
                            F.col("target_code").try_cast("decimal(38,0)"))
     m = (concept_map.withColumn("__target_number", target_number)
-         .join(bounded_broadcast(inactive), F.col("__target_number") == F.col("__inactive_id"),
+         .join(inactive, F.col("__target_number") == F.col("__inactive_id"),
                "left")
-         .join(bounded_broadcast(successors),
+         .join(successors,
                (F.col("__target_number") == F.col("__old_id"))
                & F.col("__inactive_id").isNotNull(), "left"))
     return m.select(
@@ -183,30 +183,17 @@ def best_mapping_per_code(concept_map: DataFrame) -> DataFrame:
 
 
 def decode_role(df: DataFrame, concept_map: DataFrame, column: str,
-                fields: dict[str, str], small: bool = True, best: bool = False) -> DataFrame:
+                fields: dict[str, str], best: bool = False) -> DataFrame:
     """Left-join the map on ``column = source_code_id`` and add the map ``fields``.
 
     ``fields`` maps output names to map columns. Every matching map row gives a row;
     ``best=True`` first reduces the map with :func:`best_mapping_per_code`, keeping one
     row per input row.
-
-    With ``small=True`` the map (a stored reference table) is broadcast when its size
-    check passes. Only when it does not is it cut to the codes ``df`` uses, which costs
-    a pass over that column of ``df``, and checked again; above the bound the join is
-    left to the shuffle planner, where adaptive execution splits a dominant code.
     """
-    def reduced(cm: DataFrame) -> DataFrame:
-        cm = best_mapping_per_code(cm) if best else cm
-        return cm.select(F.col("source_code_id").alias(tag + "_key"),
-                         *[F.col(src).alias(tag + "_" + out) for out, src in fields.items()])
-
     tag = "__" + column
-    cm = reduced(concept_map)
-    if small:
-        checked = bounded_broadcast(cm)
-        if checked is cm:
-            checked = bounded_broadcast(reduced(codes_in_use(concept_map, df, column)))
-        cm = checked
+    cm = best_mapping_per_code(concept_map) if best else concept_map
+    cm = cm.select(F.col("source_code_id").alias(tag + "_key"),
+                   *[F.col(src).alias(tag + "_" + out) for out, src in fields.items()])
     joined = df.join(cm, F.col(column) == F.col(tag + "_key"), "left")
     return joined.select(*df.columns,
                          *[F.col(tag + "_" + out).alias(out) for out in fields])
@@ -224,18 +211,3 @@ MAIN_CONCEPT_FIELDS = {
     "source_display": "source_display", "source_system": "source_system",
     "target_system": "target_system",
 }
-
-
-def codes_in_use(concept_map: DataFrame, events: DataFrame, column: str) -> DataFrame:
-    """The map cut to the source codes that ``events`` uses in ``column``.
-
-    Distinct codes are a small partial-aggregated set even for a huge event table, and
-    the cut map is what gets broadcast.
-    """
-    used = events.select(F.col(column).alias("source_code_id")).filter(
-        F.col("source_code_id").isNotNull()).distinct()
-    return concept_map.join(used, "source_code_id", "left_semi")
-
-
-def decoded_columns(prefix: str) -> list[Column]:
-    return [F.col(c) for c in role_fields(prefix)]

@@ -17,9 +17,12 @@ refresh.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +32,10 @@ from carelake.operators import incremental as inc
 from carelake.plans.curation import Lookups, build_lookups
 from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables
-from carelake.sources.sinks import publish_view, write_clustered
+from carelake.sources.sinks import publish_view, write_clustered, write_table
 
 SPLIT_AT = dt.datetime(2025, 6, 1)
+VERSION_SCHEMA = "table_name string, path string, stored_at bigint"
 
 Curator = Callable[[SourceTables, Lookups, DataFrame], DataFrame]
 Feed = Callable[[SourceTables, Lookups], DataFrame]
@@ -143,10 +147,52 @@ def refresh_stable(spark: SparkSession, spec: StableSpec, curated: DataFrame,
     if previous is not None:
         inc.require_same_schema(curated, previous)
     changes = inc.incremental_changes(curated, previous, spec.key)
+    if previous is not None:
+        changes = spark.read.parquet(write_table(changes, new_work_location(spark, f"changes/{spec.name}")))
     merged = inc.upsert(previous, changes, spec.key)
     return write_clustered(merged, location, spec.cluster_by)
 
 
+def refresh_from_feed(spark: SparkSession, spec: StableSpec, src: SourceTables, lk: Lookups,
+                      feed: DataFrame, target: str | None = None, full: bool = False) -> str:
+    """Refresh a stable table from its raw feed; return the new location.
+
+    Rows no newer than the target are left out before curation, so the filter reaches the
+    scan of the feed. That changes nothing: an id's newest version is either newer than the
+    target, or was loaded before.
+    """
+    if target is not None and not full:
+        feed = inc.changes_since(feed, inc.newest_load_time(spark.read.parquet(target)))
+    return refresh_stable(spark, spec, spec.curate(src, lk, feed), target, full)
+
+
+class LastingTables:
+    """Remembers below ``root`` where the newest version of each stable table is stored.
+
+    Every refresh adds a row to a small table of versions; earlier versions stay readable.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._path = f"{root.rstrip('/')}/versions"
+
+    def location(self, name: str) -> str | None:
+        """The newest version of a table, or None before its first load."""
+        try:
+            versions = self._spark.read.schema(VERSION_SCHEMA).parquet(self._path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        newest = versions.filter(F.col("table_name") == name).orderBy(F.desc("stored_at")).first()
+        return newest["path"] if newest else None
+
+    def record(self, name: str, path: str) -> None:
+        """Make ``path`` the table's newest version; call it once the version is complete."""
+        row = [(name, path, time.time_ns())]
+        self._spark.createDataFrame(row, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self._path)
+
+
 def refresh_stable_table(spark: SparkSession, source_dir: str, name: str,
                          target: str | None = None, full: bool = False) -> DataFrame:
     """One load of the stable table ``name`` from the source folder; returns the new table.
@@ -157,7 +203,7 @@ def refresh_stable_table(spark: SparkSession, source_dir: str, name: str,
     spec = STABLE_TABLES[name]
     src = SourceTables(spark, source_dir)
     lk = build_lookups(spark, src)
-    path = refresh_stable(spark, spec, spec.curate(src, lk, spec.feed(src, lk)), target, full)
+    path = refresh_from_feed(spark, spec, src, lk, spec.feed(src, lk), target, full)
     return spark.read.parquet(path)
 
 
@@ -169,7 +215,7 @@ def _two_runs(spark: SparkSession, source_dir: str, name: str,
     feed = spec.feed(src, lk)
     early = feed.filter(F.col(inc.LOAD_TIME) < ts_ntz(split_at))
     first = refresh_stable(spark, spec, spec.curate(src, lk, early))
-    second = refresh_stable(spark, spec, spec.curate(src, lk, feed), target=first)
+    second = refresh_from_feed(spark, spec, src, lk, feed, target=first)
     return spark.read.parquet(second)
 
 
@@ -202,18 +248,21 @@ def refresh_stable_concept(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, src: SourceTables, lk: Lookups,
-                targets: dict[str, str] | None = None, full: bool = False,
+                tables: LastingTables | None = None, full: bool = False,
                 names: tuple[str, ...] = FULL_REFRESH_TABLES) -> DataFrame:
     """Refresh several stable tables; one row per table with the rows it now holds.
 
+    With ``tables`` each refresh builds on the newest version there and becomes the next.
+
     Row counts are read back from the written tables, one small aggregate each.
     """
-    targets = targets or {}
     counts = []
     for name in names:
         spec = STABLE_TABLES[name]
-        path = refresh_stable(spark, spec, spec.curate(src, lk, spec.feed(src, lk)),
-                              targets.get(name), full=full)
+        target = tables.location(name) if tables else None
+        path = refresh_from_feed(spark, spec, src, lk, spec.feed(src, lk), target, full)
+        if tables:
+            tables.record(name, path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
     out = counts[0]
@@ -222,10 +271,52 @@ def refresh_all(spark: SparkSession, src: SourceTables, lk: Lookups,
     return out
 
 
-def full_refresh_stable(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild every stable table in full from its curated source."""
+def full_refresh_stable(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild every stable table in full from its curated source.
+
+    With ``root`` the rebuilt tables replace the newest versions that later builds find there.
+    """
     src = SourceTables(spark, source_dir)
-    return refresh_all(spark, src, build_lookups(spark, src), full=True)
+    return refresh_all(spark, src, build_lookups(spark, src), LastingTables(spark, root) if root else None,
+                       full=True)
+
+
+BUILD_TIMES = (dt.datetime(2024, 2, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 7, 1), None)
+BUILT_TABLES = ("patient", "episode_of_care", "observation")
+
+
+def successive_builds(spark: SparkSession, source_dir: str, root: str | None = None,
+                      times: tuple[dt.datetime | None, ...] = BUILD_TIMES) -> DataFrame:
+    """Run the build as at several times, each on the tables the last one left.
+
+    Logs per run and table how many ids were inserted, how many were updated and how many
+    the table then holds. ``None`` stands for a run after the last load.
+    """
+    src = SourceTables(spark, source_dir)
+    lk = build_lookups(spark, src)
+    tables = LastingTables(spark, root or new_work_location(spark, "builds"))
+    log = []
+    for run, at in enumerate(times, 1):
+        for name in BUILT_TABLES:
+            spec, before = STABLE_TABLES[name], tables.location(name)
+            feed = spec.feed(src, lk)
+            feed = feed if at is None else feed.filter(F.col(inc.LOAD_TIME) < ts_ntz(at))
+            path = refresh_from_feed(spark, spec, src, lk, feed, before)
+            tables.record(name, path)
+            now = spark.read.parquet(path)
+            if before is None:
+                changed, known = F.count(F.lit(1)), F.lit(0)
+            else:
+                old = spark.read.parquet(before)
+                now = now.join(old.select("id", F.lit(True).alias("__known")), "id", "left")
+                newer = F.col(inc.LOAD_TIME) > ts_ntz(inc.newest_load_time(old))
+                changed = F.count_if(F.col("__known").isNull())
+                known = F.count_if(F.col("__known") & newer)
+            log.append(now.agg(changed.alias("inserted"), known.cast("bigint").alias("updated"),
+                               F.count(F.lit(1)).alias("total_rows"))
+                       .select(F.lit(run).cast("bigint").alias("run"), F.lit(name).alias("table_name"),
+                               "inserted", "updated", "total_rows"))
+    return functools.reduce(DataFrame.unionByName, log)
 
 
 PUBLISHED_VIEWS = {
@@ -245,13 +336,13 @@ class BuildFailed(RuntimeError):
     """The audits after a build found failing checks."""
 
 
-def scheduled_build(spark: SparkSession, source_dir: str, targets: dict[str, str] | None = None,
+def scheduled_build(spark: SparkSession, source_dir: str, root: str | None = None,
                     fail_on_errors: bool = False) -> DataFrame:
     """The regular build: lookups, curated views, stable tables, then the audits.
 
     Lookups are rebuilt in full, curated models are published as lazy views, each
-    stable table is refreshed incrementally against ``targets`` (empty targets load
-    everything), and the check summary's overall verdict is attached. With
+    stable table is refreshed from the version that the last build left below ``root``
+    (without one, everything loads), and the check summary's overall verdict is attached. With
     ``fail_on_errors`` a failing verdict raises :class:`BuildFailed`.
     """
     from carelake.plans import quality
@@ -260,7 +351,7 @@ def scheduled_build(spark: SparkSession, source_dir: str, targets: dict[str, str
     lk = build_lookups(spark, src)
     for view, make in PUBLISHED_VIEWS.items():
         publish_view(make(src, lk), view)
-    counts = refresh_all(spark, src, lk, targets)
+    counts = refresh_all(spark, src, lk, LastingTables(spark, root) if root else None)
     verdict = quality.check_summary_of(src).filter(F.col("suite") == "ALL").first()["verdict"]
     if fail_on_errors and verdict == "FAIL":
         raise BuildFailed("audits failed after the build")
@@ -317,7 +408,7 @@ def _sql():
 
     stable = {
         "concept": "SELECT *, NULL AS lds_record_id FROM concept",
-        "concept_map": f"SELECT *, NULL AS lds_record_id FROM ({c.ENRICHED_CONCEPT_MAP_SQL})",
+        "concept_map": "SELECT *, NULL AS lds_record_id FROM enriched_concept_map",
         "organisation": c.CURATE_ORGANISATION_SQL,
         "patient": c.CURATE_PATIENT_SQL,
         "episode_of_care": f"SELECT *, NULL AS lds_record_id FROM ({c.CURATE_EPISODE_OF_CARE_SQL})",

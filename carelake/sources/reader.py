@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.sources.schemas import SOURCE_TABLES, declared_schema
@@ -97,6 +102,35 @@ class SourceTables:
         return {n: self.table(n) for n in names}
 
 
+def check_parts(table: DataFrame, schema: StructType, name: str) -> None:
+    """Fail if a part file of a stored table lacks a declared column or has another type.
+
+    Spark reads a column that some parts lack as NULL there. The footers are read by tasks.
+    """
+    spark = table.sparkSession
+    files = table.inputFiles()
+    if len(files) < 2:
+        return
+    declared = {f.name: f.dataType for f in schema.fields}
+
+    def faults(batches):
+        for batch in batches:
+            found = []
+            for uri in batch.column("path").to_pylist():
+                filesystem, path = fs.FileSystem.from_uri(unquote(uri))
+                with filesystem.open_input_file(path) as part:
+                    held = from_arrow_schema(pq.read_schema(part), prefer_timestamp_ntz=True)
+                held = {snake_case(f.name): f.dataType for f in held.fields}
+                found += [f"{uri}: {name}.{c} is {held[c].simpleString() if c in held else 'missing'}"
+                          for c, kind in declared.items() if held.get(c) != kind]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["fault"])
+
+    listed = spark.createDataFrame([(f,) for f in files], "path string").repartition(min(len(files), 200))
+    problems = [row.fault for row in listed.mapInArrow(faults, "fault string").take(20)]
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+
+
 def scan_sources_typed(spark: SparkSession, folder: str,
                        names: Iterable[str] = SOURCE_TABLES) -> DataFrame:
     """One row per table and declared column with the table's row count.
@@ -108,6 +142,7 @@ def scan_sources_typed(spark: SparkSession, folder: str,
     parts = []
     for name in names:
         df = src.table(name)
+        check_parts(df, df.schema, name)
         columns = F.array(*[
             F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
                      F.lit(i + 1).alias("ordinal"),

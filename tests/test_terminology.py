@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from carelake.operators import terminology
 from carelake.operators.terminology import (
     CONCEPT_MAP_COLUMNS,
     ROOT_CONCEPT_CODE,
@@ -75,16 +76,7 @@ def test_repairs_and_backfill(spark):
     assert backfill["is_primary"] and backfill["is_active"]
 
 
-def test_decoding_cuts_a_large_map_to_the_codes_in_use(spark, monkeypatch):
-    from carelake.operators import relational, terminology
-
-    checked = []
-
-    def tiny_bound(df):
-        checked.append(df)
-        return relational.bounded_broadcast(df, max_rows=1)
-
-    monkeypatch.setattr(terminology, "bounded_broadcast", tiny_bound)
+def test_decoding_takes_the_best_mapping_of_each_code(spark):
     cm = spark.createDataFrame([
         _map_row("m1", "c1", "t1", "10", "b label"),
         _map_row("m2", "c1", "t2", "11", "a label"),
@@ -95,4 +87,3 @@ def test_decoding_cuts_a_large_map_to_the_codes_in_use(spark, monkeypatch):
     out = terminology.decode_role(events, cm, "code", {"label": "target_display"}, best=True)
     assert sorted((r["id"], r["label"]) for r in out.collect()) == [
         ("e1", "a label"), ("e2", None), ("e3", None)]
-    assert len(checked) == 2
