@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.storage import stored
@@ -119,9 +119,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = sets.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("listed").alias("listed"))
     entries = classes.select("id", "size", F.posexplode("listed").alias("at", "shingle"))
-    hubs = entries.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min(F.struct("at", "size", "id")).alias("hub")).where("n > 1")
-    shared = stored(entries.join(hubs.drop("n"), "shingle"), "shared-shingles")
+    same = Window.partitionBy("shingle")
+    shared = stored(entries.withColumn("hub", F.min(F.struct("at", "size", "id")).over(same))
+                    .withColumn("n", F.count("*").over(same)).where("n > 1").drop("n"), "shared-shingles")
 
     to_hub = stored(shared.select("hub", F.struct("at", "size", "id").alias("own"))
                     .where("hub.id != own.id").where(_may_link("hub", "own"))
