@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from carelake.functions.expressions import (
     ts_ntz,
     whole_hours_between,
 )
-from carelake.operators.relational import latest_per_key, stack_tagged
+from carelake.operators.relational import latest_per_key
+from carelake.session import new_work_location
+from carelake.sources.sinks import read_table, write_table
 
 CHECK_COLUMNS = ("test_name", "table_name", "test_subject", "status", "metric_value",
                  "threshold", "details")
@@ -94,14 +97,19 @@ def completeness_gate(df: DataFrame, column: str, tolerance: float = 1.0,
     return rows if failing else rows.limit(0)
 
 
+def _stored_once(df: DataFrame, name: str) -> DataFrame:
+    """The rows written under the session's work folder, so that later uses don't recompute them."""
+    return read_table(df.sparkSession, write_table(df, new_work_location(df.sparkSession, name)))
+
+
 def _orphan_gate(keys: DataFrame, parent_keys: DataFrame, tolerance: float) -> DataFrame:
-    distinct = keys.filter(F.col("id").isNotNull()).distinct()
-    orphans = distinct.join(parent_keys.select(F.col("__pk").alias("id")).distinct(),
-                            "id", "left_anti")
-    s = _scalars(distinct.agg(F.count(F.lit(1)).alias("k")))
-    o = _scalars(orphans.agg(F.count(F.lit(1)).alias("o")))
-    failing = s["k"] > 0 and 100 * o["o"] > tolerance * s["k"]
-    out = orphans.select("id", F.lit(None).cast("string").alias("right_id"))
+    """Orphan keys above the tolerance; the child is read once, to its distinct keys."""
+    parents = parent_keys.select(F.col("__pk").alias("id")).distinct().withColumn("__found", F.lit(True))
+    checked = _stored_once(keys.filter(F.col("id").isNotNull()).distinct().join(parents, "id", "left")
+                           .select("id", F.col("__found").isNull().alias("orphan")), "checked_keys")
+    s = _scalars(checked.agg(F.count(F.lit(1)).alias("k"), F.count_if("orphan").alias("o")))
+    failing = s["k"] > 0 and 100 * s["o"] > tolerance * s["k"]
+    out = checked.filter("orphan").select("id", F.lit(None).cast("string").alias("right_id"))
     return out if failing else out.limit(0)
 
 
@@ -387,22 +395,19 @@ def mapping_failures(tables: Mapping[str, DataFrame], concept_map: DataFrame, co
 
     NULL-label rows carry the target code and system; NULL-code rows the system only.
     """
-    chain = mapping_chain(tables, concept_map, concepts, fields)
-    parts = []
-    for kind, flag in FAILURE_KINDS:
-        code = F.col("target_code") if kind == "null_display" else F.lit(None).cast("string")
-        system = (F.col("target_system") if kind in ("null_display", "null_code")
-                  else F.lit(None).cast("string"))
-        parts.append(chain.filter(F.col(flag))
-                     .groupBy("table_name", "column_name", "concept_id",
-                              code.alias("target_code"), system.alias("target_system"))
-                     .agg(F.sum("rows").cast("bigint").alias("rows"))
-                     .select(F.lit(kind).alias("kind"), "table_name", "column_name", "concept_id",
-                             "rows", "target_code", "target_system"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    no_text = F.lit(None).cast("string")
+    kinds = F.array(*[F.when(F.col(flag), F.struct(
+        F.lit(kind).alias("kind"),
+        (F.col("target_code") if kind == "null_display" else no_text).alias("code"),
+        (F.col("target_system") if kind in ("null_display", "null_code") else no_text).alias("system")))
+        for kind, flag in FAILURE_KINDS])
+    return (mapping_chain(tables, concept_map, concepts, fields)
+            .select("table_name", "column_name", "concept_id", "rows", F.explode(kinds).alias("failure"))
+            .filter(F.col("failure").isNotNull())
+            .groupBy("failure.kind", "table_name", "column_name", "concept_id",
+                     F.col("failure.code").alias("target_code"), F.col("failure.system").alias("target_system"))
+            .agg(F.sum("rows").cast("bigint").alias("rows"))
+            .select("kind", "table_name", "column_name", "concept_id", "rows", "target_code", "target_system"))
 
 
 # -- freshness and loads -----------------------------------------------------------------
@@ -481,13 +486,8 @@ def collision_report(person_ids: DataFrame, column: str = "person_id", examples:
     colliding keys (a bounded top-k) have their texts collected, so no task holds more
     than those groups however the hash behaves.
     """
-    from carelake.session import new_work_location
-    from carelake.sources.sinks import read_table, write_table
-
-    spark = person_ids.sparkSession
     texts = person_ids.select(F.col(column).alias("uuid")).filter(F.col("uuid").isNotNull()).distinct()
-    keyed = read_table(spark, write_table(texts.withColumn("key", numeric_person_id("uuid")),
-                                          new_work_location(spark, "person_keys")))
+    keyed = _stored_once(texts.withColumn("key", numeric_person_id("uuid")), "person_keys")
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("distinct_uuids"),
@@ -549,8 +549,30 @@ def row_count_matrix(snapshots: Mapping[str, Mapping[str, DataFrame]]) -> DataFr
                        *[compact_count(F.col(s)).alias(f"{s}_compact") for s in names])
 
 
-def missing_records(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame],
-                    key: str = "lds_record_id", n: int = 100,
+def record_presence(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame],
+                    key: str = "lds_record_id") -> DataFrame:
+    """Per table in both snapshots, each record id and which snapshot has it (``in_old``, ``in_new``)."""
+    rows = [df.select(F.lit(t).alias("table_name"), F.col(key).alias("rid"),
+                      F.lit(side is old).alias("in_old"), F.lit(side is new).alias("in_new"))
+            for side in (old, new) for t, df in side.items() if t in old and t in new]
+    return _present(reduce(DataFrame.unionByName, rows))
+
+
+def presence_before(tables: Mapping[str, DataFrame], cutoff: dt.datetime, key: str = "lds_record_id",
+                    time: str = "lds_start_date_time") -> DataFrame:
+    """``record_presence`` of the rows loaded before ``cutoff`` against all, in one scan per table."""
+    early = F.coalesce(F.col(time) < ts_ntz(cutoff), F.lit(False))
+    return _present(reduce(DataFrame.unionByName, [
+        df.select(F.lit(t).alias("table_name"), F.col(key).alias("rid"), early.alias("in_old"),
+                  F.lit(True).alias("in_new")) for t, df in tables.items()]))
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("rid").isNotNull()).groupBy("table_name", "rid").agg(
+        F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"))
+
+
+def missing_records(presence: DataFrame, key: str = "lds_record_id", n: int = 100,
                     old_name: str = "previous", new_name: str = "current") -> DataFrame:
     """Per table and direction, record ids one snapshot has and the other lacks.
 
@@ -558,19 +580,9 @@ def missing_records(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame],
     the full count before the cut. The top-n is planned as a group limit applied on
     each task before the shuffle, so a table with many missing ids never gathers them.
     """
-    parts = []
-    for t in new:
-        if t not in old:
-            continue
-        a = old[t].select(F.col(key).alias("rid")).filter(F.col("rid").isNotNull()).distinct()
-        b = new[t].select(F.col(key).alias("rid")).filter(F.col("rid").isNotNull()).distinct()
-        parts.append(b.join(a, "rid", "left_anti").select(
-            F.lit(t).alias("table_name"), F.lit(f"missing_in_{old_name}").alias("direction"), "rid"))
-        parts.append(a.join(b, "rid", "left_anti").select(
-            F.lit(t).alias("table_name"), F.lit(f"missing_in_{new_name}").alias("direction"), "rid"))
-    missing = parts[0]
-    for p in parts[1:]:
-        missing = missing.unionByName(p)
+    missing = _stored_once(presence.filter("in_old != in_new").select(
+        "table_name", F.when(F.col("in_new"), f"missing_in_{old_name}").otherwise(f"missing_in_{new_name}")
+        .alias("direction"), "rid"), "missing_records")
     totals = missing.groupBy("table_name", "direction").agg(F.count(F.lit(1)).alias("missing_total"))
     top = sample_per_table(missing, ["table_name", "direction"], [F.col("rid").asc()], n)
     return top.join(totals, ["table_name", "direction"]).select(
@@ -603,7 +615,3 @@ def latest_patient_version(patients: DataFrame) -> DataFrame:
     """The newest loaded row per patient id (NULL times last, then larger record id)."""
     return latest_per_key(patients, ["id"], [F.col("lds_start_date_time").desc_nulls_last(),
                                              F.col("lds_record_id").desc_nulls_last()])
-
-
-def tagged(frames: Mapping[str, DataFrame]) -> DataFrame:
-    return stack_tagged(dict(frames))

@@ -11,7 +11,7 @@ from carelake.operators import quality as q
 from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables, scan_sources_typed as _scan_sources_typed
 from carelake.sources.schemas import GROWING_TABLES, SOURCE_TABLES, declared_schema
-from carelake.sources.sinks import export_csv
+from carelake.sources.sinks import export_csv, read_table, write_table
 
 AS_OF = dt.date(2025, 11, 4)
 SNAPSHOT_CUTOFF = dt.datetime(2025, 6, 1)
@@ -73,8 +73,9 @@ def mapping_chain_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def mapping_failures(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Concepts needing repair; each kind is also written as a sorted CSV (none when empty)."""
     src = _src(spark, source_dir)
-    failures = q.mapping_failures(src.tables(), src.concept_map, src.concept)
     target = target or new_work_location(spark, "mapping_failures")
+    failures = read_table(spark, write_table(q.mapping_failures(src.tables(), src.concept_map, src.concept),
+                                             new_work_location(spark, "failures")))
     order = [F.col("table_name"), F.col("rows").desc(), F.col("column_name"), F.col("concept_id")]
     for kind, _ in q.FAILURE_KINDS:
         export_csv(failures.filter(F.col("kind") == kind), f"{target}/{kind}",
@@ -116,19 +117,15 @@ def check_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_summary_of(_src(spark, source_dir))
 
 
-def _snapshots(spark: SparkSession, source_dir: str):
-    current = _src(spark, source_dir).tables(GROWING_TABLES)
-    return q.snapshot_before(current, SNAPSHOT_CUTOFF), current
-
-
 def row_count_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    previous, current = _snapshots(spark, source_dir)
+    current = _src(spark, source_dir).tables(GROWING_TABLES)
+    previous = q.snapshot_before(current, SNAPSHOT_CUTOFF)
     return q.row_count_matrix({"previous": previous, "current": current})
 
 
 def missing_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    previous, current = _snapshots(spark, source_dir)
-    return q.missing_records(previous, current)
+    """Record ids loaded since the earlier snapshot."""
+    return q.missing_records(q.presence_before(_src(spark, source_dir).tables(GROWING_TABLES), SNAPSHOT_CUTOFF))
 
 
 def duplicate_practice_codes(spark: SparkSession, source_dir: str) -> DataFrame:
