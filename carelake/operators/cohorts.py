@@ -21,7 +21,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -69,14 +69,14 @@ FIELDS = (
     Field("ASTRXM1", "ASTRXM1_COD", (-12, 0)),
     Field("ASTRXM2_1", "ASTRXM2_COD", (-24, 0)), Field("ASTRXM2_2", "ASTRXM2_COD", (-17, 7)),
     Field("ASTRXM2_3", "ASTRXM2_COD", (-14, 10)),
-    Field("RESP_COV", "RESP_COV_COD"), Field("CKD_COV", "CKD_COV_COD"),
+    Field("RESP_COV", "RESP_COD"), Field("CKD_COV", "CKD_COD"),
     Field("CKD15", "CKD15_COD"), Field("CKD35", "CKD35_COD"),
     Field("DIAB", "DIAB_COD"), Field("DMRES", "DMRES_COD"), Field("ADDIS", "ADDIS_COD"),
     Field("GDIAB", "GDIAB_COD"), Field("SEV_MENTAL", "SEV_MENTAL_COD"),
-    Field("SMHRES", "SMHRES_COD"), Field("CLD", "CLD_COD"), Field("CNS", "CNS_COV_COD"),
-    Field("CHD_COV", "CHD_COV_COD"), Field("SPLN_COV", "SPLN_COV_COD"),
+    Field("SMHRES", "SMHRES_COD"), Field("CLD", "CLD_COD"), Field("CNS", "CNS_COD"),
+    Field("CHD_COV", "CHD_COD"), Field("SPLN_COV", "SPLEEN_COD"),
     Field("LEARNDIS", "LEARNDIS_COD"),
-    Field("IMMDX_COV", "IMMDX_COV_COD"), Field("IMMRX", "IMMRX_COD", (-6, 0)),
+    Field("IMMDX_COV", "IMMDX_COD"), Field("IMMRX", "IMMRX_COD", (-6, 0)),
     Field("IMMADM", "IMMADM_COD", (-36, 0)), Field("DXT_CHEMO", "DXT_CHEMO_COD", (-6, 0)),
     Field("BMI", "BMI_COD"), Field("BMI_STAGE", "BMI_STAGE_COD"),
     Field("SEV_OBESITY", "SEV_OBESITY_COD"),
@@ -122,6 +122,27 @@ def medication_orders_in_class(orders: DataFrame, prefixes: Sequence[str] = (),
     return marked.filter(test | F.col("__hit").isNotNull()).drop("__code", "__hit")
 
 
+def cluster_incidence(observations: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per code cluster and calendar year: observations, people, new people and people so far.
+
+    A person is new in the year of the cluster's first observation for them, so the people
+    so far are the running sum of new people. Years without an observation are absent.
+    Observations are first counted per person and year; undated ones are left out.
+    """
+    dated = observations_in_clusters(
+        observations.filter(F.col("clinical_effective_date").isNotNull())
+        .select("person_id", "mapped_concept_code",
+                F.year("clinical_effective_date").cast("bigint").alias("year")), clusters)
+    yearly = dated.groupBy("cluster_id", "person_id", "year").agg(F.count(F.lit(1)).alias("__n"))
+    first = F.min("year").over(Window.partitionBy("cluster_id", "person_id"))
+    known = F.col("person_id").isNotNull()
+    by_year = (yearly.withColumn("__first", first).groupBy("cluster_id", "year")
+               .agg(F.sum("__n").alias("observations"), F.count_if(known).alias("people"),
+                    F.count_if(known & (F.col("year") == F.col("__first"))).alias("new_people")))
+    so_far = Window.partitionBy("cluster_id").orderBy("year")
+    return by_year.withColumn("people_so_far", F.sum("new_people").over(so_far))
+
+
 def clinical_events(observations: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Observations and medication orders as ``patient_id, code, event_date, value``."""
     obs = observations.select(F.col("patient_id"), F.col("mapped_concept_code").alias("code"),

@@ -20,7 +20,7 @@ cannot duplicate events.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -286,6 +286,43 @@ def curate_medication_order(orders: DataFrame, practices: DataFrame, patient_ids
     return classify_drugs(df, classes).select(*MEDICATION_ORDER_COLUMNS)
 
 
+def refused_rows(feed: DataFrame, code: str, practices: DataFrame, patients: DataFrame) -> DataFrame:
+    """Feed rows that curation refuses, with all their columns and all ``reasons``.
+
+    ``code`` is the feed's main coded column. Copies of a row (one ``lds_record_id``) are one.
+    An older version of a record is tested like any row.
+    """
+    owners = practices.select(F.col("practice_code").alias("__owner")).distinct()
+    kept = kept_patient_ids(patients, practices).withColumn("__kept", F.lit(True))
+    known = patients.select("id").distinct().join(kept, "id", "left").withColumnRenamed("id", "__patient")
+    tested = (feed.join(owners, F.col("record_owner_organisation_code") == F.col("__owner"), "left")
+              .join(known, F.col("patient_id") == F.col("__patient"), "left"))
+    reasons = F.concat_ws(
+        "; ",
+        F.when(F.col("lds_start_date_time").isNull(), "no load time"),
+        F.when(F.col(code).isNull(), "no code"),
+        F.when(F.col("__owner").isNull(), "practice out of scope"),
+        F.when(F.col("__patient").isNull(), "unknown patient").when(F.col("__kept").isNull(), "excluded patient"))
+    return (tested.select(*feed.columns, reasons.alias("reasons")).filter(F.col("reasons") != "")
+            .dropDuplicates(["lds_record_id"]))
+
+
+def prescribing_by_chapter(orders: DataFrame, practices: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    """Orders, patients and cost per practice, month and drug chapter.
+
+    Orders are chosen as in the curated table. The chapter is the first two characters of the
+    order's drug reference (``none`` without one); undated orders have a NULL month, and a
+    NULL cost adds nothing.
+    """
+    kept = curate(orders, replace(MEDICATION_ORDER, roles=(), hash_person=False), practices, patient_ids, None)
+    reference = F.nullif(F.col("bnf_reference"), F.lit(""))
+    return (kept.groupBy(F.col("record_owner_organisation_code").alias("practice_code"),
+                         F.trunc(F.to_date("clinical_effective_date"), "month").alias("month"),
+                         F.coalesce(F.substring(reference, 1, 2), F.lit("none")).alias("chapter"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("patient_id").alias("patients"),
+                 F.sum("estimated_cost").alias("cost")))
+
+
 def curate_organisation(organisations: DataFrame) -> DataFrame:
     """Organisations with a code and a load time; closed, obsolete and deleted rows kept."""
     return curate(organisations, ORGANISATION, None, None, None)

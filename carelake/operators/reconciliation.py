@@ -23,7 +23,7 @@ SCALE_C_GOOD = "Good Match (1-20% diff)"
 SCALE_C_POOR = "Poor Match (>20% diff)"
 NO_LIST_SIZE = "No EMIS Data"
 LIST_ONLY = "EMIS Only"
-REGISTRATIONS_ONLY = "OLIDS Only"
+REGISTRATIONS_ONLY = "Registrations Only"
 
 TYPE_COUNT_COLUMNS = ("type_temporary", "type_emergency", "type_private",
                       "type_other_registrations", "type_clinical_services", "type_other",

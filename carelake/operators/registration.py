@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.expressions import calendar_age, life_stage, mid_month_date
@@ -199,6 +199,68 @@ def registrations_by_life_stage(episodes: DataFrame, patients: DataFrame, concep
     return by_stage.join(totals, "practice_code")
 
 
+def _first_month_from(time: Column, start: dt.date) -> Column:
+    """Number of the first month start at or after ``time``, counted from that of ``start``."""
+    day = F.to_date(time)
+    at_start = (F.dayofmonth(day) == 1) & (time == day.cast("timestamp_ntz"))
+    number = F.year(day) * 12 + F.month(day) - (start.year * 12 + start.month)
+    return number + F.when(at_start, 0).otherwise(1)
+
+
+def registration_flow(episodes: DataFrame, patients: DataFrame, concepts: DataFrame,
+                      organisations: DataFrame, first: dt.date, last: dt.date,
+                      types: Sequence[str] = REGULAR_TYPES) -> DataFrame:
+    """Patients registered, joined and departed per practice at each month start.
+
+    ``first`` and ``last`` are month starts. A patient's overlapping or adjoining stays at a
+    practice are one stay; only the months in which stays begin and end are counted, and
+    running sums give the patients registered. So the work grows with the episodes, not
+    with the months that they last. Joined and departed compare with one month start earlier.
+    """
+    before = dt.date(first.year - (first.month == 1), (first.month - 2) % 12 + 1, 1)
+    months = (last.year - before.year) * 12 + last.month - before.month
+    labels = concepts.filter(F.col("display").isin(list(types))).select("id")
+    died = mid_month_date("death_year", "death_month").cast("timestamp_ntz")
+    people = (patients.filter(F.col("sk_patient_id").isNotNull())
+              .select(F.col("id").alias("patient_id"), "sk_patient_id",
+                      _first_month_from(died, before).alias("__died")).distinct())
+    regular = exists_in(episodes, labels, episodes["episode_type_source_concept_id"] == labels["id"])
+    orgs = practice_codes(organisations).drop("practice_name")
+    stays = (regular.filter(F.col("episode_of_care_start_date").isNotNull())
+             .select("patient_id", "organisation_id_publisher",
+                     _first_month_from(F.col("episode_of_care_start_date"), before).alias("__from"),
+                     _first_month_from(F.col("episode_of_care_end_date"), before).alias("__to"))
+             .join(people, "patient_id")
+             .join(orgs, F.col("organisation_id_publisher") == F.col("__org_id"))
+             .select("practice_code", "sk_patient_id", F.greatest("__from", F.lit(0)).alias("start"),
+                     F.least("__to", "__died", F.lit(months + 1)).alias("end"))
+             .filter(F.col("start") < F.col("end")))
+
+    person = Window.partitionBy("practice_code", "sk_patient_id").orderBy("start", "end")
+    earlier = person.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = person.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = stays.select(
+        "practice_code", "start", F.max("end").over(so_far).alias("end"),
+        F.max("end").over(earlier).alias("__before"), F.lead("start").over(person).alias("__next"))
+    begins = F.col("__before").isNull() | (F.col("start") > F.col("__before"))
+    ends = F.col("__next").isNull() | (F.col("__next") > F.col("end"))
+    change = lambda month, joined, departed: F.struct(
+        month.alias("number"), joined.cast("bigint").alias("joined"), departed.cast("bigint").alias("departed"))
+    changes = marked.select("practice_code", F.inline(F.array(
+        change(F.col("start"), begins, F.lit(0)), change(F.col("end"), F.lit(0), ends))))
+    every_month = orgs.select("practice_code").distinct().select(
+        "practice_code", F.explode(F.sequence(F.lit(0), F.lit(months))).alias("number"),
+        F.lit(0).cast("bigint").alias("joined"), F.lit(0).cast("bigint").alias("departed"))
+    monthly = changes.unionByName(every_month).groupBy("practice_code", "number").agg(
+        F.sum("joined").alias("joined"), F.sum("departed").alias("departed"))
+    running = Window.partitionBy("practice_code").orderBy("number")
+    return (monthly.withColumn("registered", F.sum(F.col("joined") - F.col("departed")).over(running))
+            .filter(F.col("number").between(1, months)
+                    & (F.greatest("registered", "joined", "departed") > 0))
+            .select("practice_code", F.add_months(F.lit(before), F.col("number")).alias("month"),
+                    "registered", "joined", "departed"))
+
+
 def death_date_estimates(patients: DataFrame) -> DataFrame:
     """Estimated death date (middle of the recorded month) per distinct patient death record."""
     return (patients.filter(F.col("death_year").isNotNull())

@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.expressions import (LIFE_STAGE_LABELS, date_lit, grade, life_stage,
-                                            percent, published_age)
+                                            percent, published_age, ts_ntz)
+from carelake.operators.graph import connected_components
 from carelake.operators.reconciliation import LIST_ONLY, REGISTRATIONS_ONLY, SCALE_A, SCALE_A_BELOW
-from carelake.operators.relational import latest_per_key
+from carelake.operators.relational import active_on, latest_per_key
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -131,7 +132,13 @@ def registry_counts(registrations: DataFrame, people: DataFrame, removals: DataF
         hit = (join_effective(regs, excluded, "person_id", as_of, how="inner")
                .select("person_id", "practice_code", "__rf").distinct())
         keep = keep.join(hit, ["person_id", "practice_code", "__rf"], "left_anti")
-    resolved = resolve_merged_ids(keep, mergers)
+    return people_per_practice(keep, mergers, organisations, area_codes)
+
+
+def people_per_practice(registrations: DataFrame, mergers: DataFrame, organisations: DataFrame,
+                        area_codes: Sequence[str] | None = None) -> DataFrame:
+    """Registrations and distinct people, merged ids resolved, per open practice."""
+    resolved = resolve_merged_ids(registrations, mergers)
     practices = children_of(organisations, area_codes)
     return (resolved.join(practices, "practice_code")
             .groupBy("practice_code", "practice_name", "area_code", "area_name")
@@ -139,6 +146,45 @@ def registry_counts(registrations: DataFrame, people: DataFrame, removals: DataF
                  F.count_distinct("__resolved").alias("registry_people")))
 
 
+def current_registrations(registry: DataFrame, as_of: dt.date) -> DataFrame:
+    """Registry rows in force on ``as_of`` (at midnight, both ends included)."""
+    return registry.filter(F.col("person_id").isNotNull()
+                           & active_on("effective_from", "effective_to", as_of, closed=True))
+
+
+def living_registrations(registry: DataFrame, as_of: dt.date) -> DataFrame:
+    """Current registrations of people neither dead nor removed by ``as_of``.
+
+    ``date_of_death`` and ``removal_date`` stand on each row of a person; later ones do not count.
+    """
+    gone = F.least("date_of_death", "removal_date") <= ts_ntz(as_of)
+    return current_registrations(registry, as_of).filter(~F.coalesce(gone, F.lit(False)))
+
+
+def merged_groups(registry: DataFrame) -> DataFrame:
+    """Every registry id (``person_id``) with the smallest id that merges tie it to (``group_id``)."""
+    ties = registry.select("person_id", "merged_into_person_id")
+    ids = (ties.select("person_id").union(ties.select("merged_into_person_id"))
+           .filter(F.col("person_id").isNotNull()).distinct())
+    groups = connected_components(ties).withColumnsRenamed({"node": "person_id", "component": "group_id"})
+    return ids.join(groups, "person_id", "left").select(
+        "person_id", F.coalesce("group_id", "person_id").alias("group_id"))
+
+
+def linked_people(registry: DataFrame, members: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each registry id with its group, the group's ids and the practices it is registered at.
+
+    ``members`` is the stored result of :func:`merged_groups`.
+    """
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("ids"))
+    places = (current_registrations(registry, as_of).filter(F.col("practice_code").isNotNull())
+              .select("person_id", "practice_code").distinct().join(members, "person_id")
+              .groupBy("group_id").agg(F.count_distinct("practice_code").alias("practices")))
+    facts = sizes.join(places, "group_id", "left")
+    return members.join(facts, "group_id").select(
+        "person_id", "group_id", "ids", F.coalesce("practices", F.lit(0)).cast("bigint").alias("practices"))
+
+
 def reconcile_registry(registry: DataFrame, list_sizes: DataFrame, type_mix: DataFrame) -> DataFrame:
     """List size minus registry people per practice, graded on scale B.
 
@@ -169,7 +215,7 @@ def reconcile_registry(registry: DataFrame, list_sizes: DataFrame, type_mix: Dat
 def reconcile_mapped_registry(mapped_counts: DataFrame, registry: DataFrame) -> DataFrame:
     """Mapped-type registrations against registry people: matched practices graded on scale D.
 
-    One-sided practices are kept with their side named (``PDS Only`` or ``OLIDS Only``).
+    One-sided practices are kept with their side named (``PDS Only`` or ``Registrations Only``).
     A zero registry count gives a 0 percentage.
     """
     reg = registry.select("practice_code", "practice_name", "area_name", "registry_people")

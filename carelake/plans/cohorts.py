@@ -1,9 +1,8 @@
-"""Code clusters, measurement thresholds and cohort jobs over the given tables.
+"""Cohort jobs over a folder of source tables.
 
-The tables carry no code-cluster lists, so clusters are derived with Spark from the
-labels of the SNOMED concepts in the concept table: a cluster holds every concept whose
-label contains all of its keywords. Events are the curated observations and medication
-orders. The library's cohort operators do all of the selection and rule work.
+Each job takes ``(spark, source_dir)``. Events are the curated observations and medication
+orders, and ``code_clusters`` names the codes that stand for a condition, drug or
+procedure. ``CLUSTER_INCIDENCE_SQL`` states its job's result in DuckDB SQL.
 """
 
 from __future__ import annotations
@@ -18,26 +17,6 @@ from carelake.operators.relational import latest_per_key
 from carelake.plans import curation
 from carelake.sources.reader import SourceTables
 
-# Cluster id and the label words its concepts must all contain.
-CLUSTER_KEYWORDS = {
-    "AST_COD": ("asthma",), "ASTADM_COD": ("asthma", "review"), "ASTRXM1_COD": ("inhaler",),
-    "ASTRXM2_COD": ("medication",), "RESP_COV_COD": ("lung",),
-    "CKD_COV_COD": ("kidney", "function"), "CKD15_COD": ("kidney",), "CKD35_COD": ("creatinine",),
-    "DIAB_COD": ("diabetic",), "DMRES_COD": ("diabetic", "review"),
-    "ADDIS_COD": ("thyroid", "function"), "GDIAB_COD": ("glucose",),
-    "SEV_MENTAL_COD": ("mental",), "SMHRES_COD": ("mental", "review"), "CLD_COD": ("alcohol",),
-    "CNS_COV_COD": ("depression",), "CHD_COV_COD": ("pressure", "pulse"),
-    "SPLN_COV_COD": ("haemoglobin",), "LEARNDIS_COD": ("questionnaire",),
-    "IMMDX_COV_COD": ("allergy",), "IMMRX_COD": ("serum",), "IMMADM_COD": ("allergy", "review"),
-    "DXT_CHEMO_COD": ("urine", "serum"), "BMI_COD": ("mass",), "BMI_STAGE_COD": ("index",),
-    "SEV_OBESITY_COD": ("weight",), "PREG_COD": ("plan",), "PREGDEL_COD": ("follow",),
-    "LONGRES_COD": ("care",), "RESIDE_COD": ("care",), "HOMELESS_COD": ("status",),
-    "COVADM_COD": ("vaccination",), "COVRX_COD": ("vaccination",), "COVDECL_COD": ("advice",),
-    "COVCONTRA_COD": ("frailty",),
-}
-# Residence codes of every kind also count as residence evidence.
-EXTRA_MEMBERS = {"RESIDE_COD": ("HOMELESS_COD",)}
-
 # Body mass index bands per population group: lower bound (inclusive), upper bound, class.
 BMI_THRESHOLDS = (
     ("BMI_COD", "adult", None, 18.5, "underweight"), ("BMI_COD", "adult", 18.5, 25.0, "healthy"),
@@ -49,22 +28,8 @@ BMI_THRESHOLDS = (
 
 
 def clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    concepts = (SourceTables(spark, source_dir).concept
-                .filter(F.col("system").contains("snomed") & F.col("display").isNotNull())
-                .select("code", F.lower("display").alias("label")))
-    parts = []
-    for cid, words in CLUSTER_KEYWORDS.items():
-        test = F.lit(True)
-        for w in words:
-            test = test & F.col("label").contains(w)
-        parts.append(concepts.filter(test).select(F.lit(cid).alias("cluster_id"), "code"))
-    base = parts[0]
-    for p in parts[1:]:
-        base = base.unionByName(p)
-    for cid, members in EXTRA_MEMBERS.items():
-        base = base.unionByName(base.filter(F.col("cluster_id").isin(list(members)))
-                                .select(F.lit(cid).alias("cluster_id"), "code"))
-    return base.distinct()
+    """The code clusters as ``cluster_id, code``."""
+    return SourceTables(spark, source_dir).code_clusters.withColumnRenamed("snomed_code", "code")
 
 
 def _events(spark, source_dir):
@@ -100,6 +65,11 @@ def medication_orders_in_class(spark: SparkSession, source_dir: str) -> DataFram
                                         ["03"], clusters(spark, source_dir), ["COVRX_COD"])
 
 
+def cluster_incidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People with each code cluster per year: all, new ones and so far."""
+    return C.cluster_incidence(curation.curate_observation(spark, source_dir), clusters(spark, source_dir))
+
+
 def cluster_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dates(spark, source_dir)
 
@@ -150,3 +120,22 @@ def apply_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
         BMI_THRESHOLDS, "measure string, population_group string, lower double, upper double, "
                         "class_label string")
     return C.apply_thresholds(measures, thresholds)
+
+
+# -- reference SQL (DuckDB), reading the repaired map as the view enriched_concept_map ---
+
+CLUSTER_INCIDENCE_SQL = f"""WITH found AS (
+  SELECT c.cluster_id, o.person_id, year(o.clinical_effective_date) AS year
+  FROM ({curation.CURATE_OBSERVATION_SQL}) o
+  JOIN (SELECT DISTINCT * FROM code_clusters) c ON c.snomed_code = o.mapped_concept_code
+  WHERE o.clinical_effective_date IS NOT NULL
+), years AS (SELECT DISTINCT cluster_id, year FROM found)
+SELECT y.cluster_id, y.year,
+  (SELECT count(*) FROM found f WHERE f.cluster_id = y.cluster_id AND f.year = y.year) AS observations,
+  (SELECT count(DISTINCT person_id) FROM found f WHERE f.cluster_id = y.cluster_id AND f.year = y.year) AS people,
+  (SELECT count(DISTINCT person_id) FROM found f WHERE f.cluster_id = y.cluster_id AND f.year <= y.year)
+    - (SELECT count(DISTINCT person_id) FROM found f WHERE f.cluster_id = y.cluster_id AND f.year < y.year)
+    AS new_people,
+  (SELECT count(DISTINCT person_id) FROM found f WHERE f.cluster_id = y.cluster_id AND f.year <= y.year)
+    AS people_so_far
+FROM years y"""

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import curation as cur
 from carelake.operators import terminology as term
+from carelake.operators.relational import stack_tagged
 from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables
-from carelake.sources.sinks import publish_view, write_clustered, write_table
+from carelake.sources.sinks import publish_view, store_failures, write_clustered, write_table
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,32 @@ def curate_medication_order(spark: SparkSession, source_dir: str) -> DataFrame:
                                                     lk.concept_map), "base_medication_order")
 
 
+def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every observation and medication order that curation refuses, with all reasons.
+
+    The refused rows are stored with all their columns, one table per feed, for the owners
+    of the data; the result lists their ids.
+    """
+    src = SourceTables(spark, source_dir)
+    practices = cur.practices_in_scope(src.practice_dictionary)
+    location = new_work_location(spark, "refused")
+    listed = {}
+    for name, code in (("observation", "observation_source_concept_id"),
+                       ("medication_order", "medication_order_source_concept_id")):
+        refused = cur.refused_rows(src.table(name), code, practices, src.patient)
+        stored = spark.read.parquet(store_failures(refused, f"{location}/{name}"))
+        listed[name] = stored.select("lds_record_id", "id", "reasons")
+    return stack_tagged(listed)
+
+
+def prescribing_by_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, patients and cost per practice and drug chapter."""
+    src = SourceTables(spark, source_dir)
+    practices = cur.practices_in_scope(src.practice_dictionary)
+    return cur.prescribing_by_chapter(src.medication_order, practices,
+                                      cur.kept_patient_ids(src.patient, practices))
+
+
 def curate_organisation(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_view(cur.curate_organisation(SourceTables(spark, source_dir).organisation),
                         "base_organisation")
@@ -181,3 +208,29 @@ FROM local_clinical_code WHERE snomed_ct_concept_id IS NOT NULL"""
 
 NUMERIC_PERSON_KEY_SQL = f"""SELECT person_uuid, {PERSON_KEY_SQL.format(c='person_uuid')} AS person_key
 FROM (SELECT DISTINCT person_id AS person_uuid FROM observation)"""
+
+
+_REFUSED_SQL = f"""SELECT DISTINCT '{{table}}' AS table_name, lds_record_id, id, concat_ws('; ',
+    CASE WHEN lds_start_date_time IS NULL THEN 'no load time' END,
+    CASE WHEN {{table}}_source_concept_id IS NULL THEN 'no code' END,
+    CASE WHEN record_owner_organisation_code IS NULL OR record_owner_organisation_code NOT IN
+      (SELECT practice_code FROM ({PRACTICES_IN_SCOPE_SQL})) THEN 'practice out of scope' END,
+    CASE WHEN patient_id IS NULL OR patient_id NOT IN (SELECT id FROM patient) THEN 'unknown patient'
+         WHEN patient_id NOT IN (SELECT id FROM ({KEPT_PATIENT_ROWS_SQL})) THEN 'excluded patient' END) AS reasons
+  FROM {{table}}"""
+
+REJECTED_ROWS_SQL = f"""SELECT * FROM ({_REFUSED_SQL.format(table='observation')}
+UNION ALL {_REFUSED_SQL.format(table='medication_order')}) WHERE reasons <> ''"""
+
+PRESCRIBING_BY_CHAPTER_SQL = f"""WITH kept AS (
+  SELECT * FROM medication_order
+  WHERE patient_id IN (SELECT id FROM ({KEPT_PATIENT_ROWS_SQL}))
+    AND record_owner_organisation_code IN (SELECT practice_code FROM ({PRACTICES_IN_SCOPE_SQL}))
+    AND medication_order_source_concept_id IS NOT NULL AND lds_start_date_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY lds_start_date_time DESC, lds_record_id DESC) = 1
+)
+SELECT record_owner_organisation_code AS practice_code,
+       CAST(date_trunc('month', clinical_effective_date) AS DATE) AS month,
+       CASE WHEN coalesce(bnf_reference, '') = '' THEN 'none' ELSE left(bnf_reference, 2) END AS chapter,
+       count(*) AS orders, count(DISTINCT patient_id) AS patients, sum(estimated_cost) AS cost
+FROM kept GROUP BY ALL"""

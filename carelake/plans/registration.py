@@ -34,10 +34,21 @@ def registrations_by_mapped_type(spark: SparkSession, source_dir: str,
                                  as_of: dt.date = AS_OF) -> DataFrame:
     """Registered patients per practice counting only regular-registration episode types."""
     src = SourceTables(spark, source_dir)
-    return reg.registrations_by_mapped_type(src.episode_of_care, src.patient, src.concept_map,
+    types = ["source_code_id", "target_code"]
+    mapped = src.concept_map.select(types).unionByName(src.concept_map_extra.select(types))
+    return reg.registrations_by_mapped_type(src.episode_of_care, src.patient, mapped,
                                             src.organisation, as_of)
 
 
+FLOW_MONTHS = (dt.date(2015, 1, 1), dt.date(2025, 11, 1))
+
+
+def registration_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients on each practice's regular list, joined and departed, month by month."""
+    src = SourceTables(spark, source_dir)
+    return reg.registration_flow(src.episode_of_care, src.patient, src.concept, src.organisation, *FLOW_MONTHS)
+
+
 def registrations_by_life_stage(spark: SparkSession, source_dir: str,
                                 as_of: dt.date = AS_OF) -> DataFrame:
     """Regular registrations per practice and life-stage band with the practice total."""
@@ -131,7 +142,8 @@ REGISTRATIONS_BY_MAPPED_TYPE_SQL = f"""WITH living AS (
 ), eps AS (
   SELECT e.* FROM ({ACTIVE_EPISODES_SQL}) e
   WHERE e.episode_type_source_concept_id IN
-        (SELECT source_code_id FROM concept_map WHERE target_code = '24531000000104')
+        (SELECT source_code_id FROM concept_map WHERE target_code = '24531000000104'
+         UNION SELECT source_code_id FROM concept_map_extra WHERE target_code = '24531000000104')
 ), kept AS (
   SELECT l.sk_patient_id, e.organisation_id_publisher
   FROM eps e JOIN living l ON e.patient_id = l.patient_id
@@ -180,3 +192,30 @@ SELECT a.practice_code, a.life_stage, COUNT(*)::BIGINT AS patients, t.practice_t
 FROM aged a JOIN (SELECT practice_code, COUNT(DISTINCT sk_patient_id)::BIGINT AS practice_total
                   FROM aged GROUP BY practice_code) t ON a.practice_code = t.practice_code
 GROUP BY a.practice_code, a.life_stage, t.practice_total"""
+
+
+REGISTRATION_FLOW_SQL = f"""WITH months AS (
+  SELECT CAST(range AS DATE) AS month FROM range(DATE '2014-12-01', DATE '2025-11-02', INTERVAL 1 MONTH)
+), living AS (
+  SELECT DISTINCT id, sk_patient_id, ({MID_MONTH_DEATH_DATE_SQL}) AS died
+  FROM patient WHERE sk_patient_id IS NOT NULL
+), listed AS (
+  SELECT DISTINCT o.organisation_code AS practice_code, m.month, p.sk_patient_id
+  FROM episode_of_care e
+  JOIN concept c ON c.id = e.episode_type_source_concept_id AND c.display = 'Regular'
+  JOIN living p ON p.id = e.patient_id
+  JOIN organisation o ON o.id = e.organisation_id_publisher AND o.organisation_code IS NOT NULL
+  JOIN months m ON e.episode_of_care_start_date <= m.month
+    AND (e.episode_of_care_end_date IS NULL OR e.episode_of_care_end_date > m.month)
+    AND (p.died IS NULL OR p.died > m.month)
+), earlier AS (
+  SELECT practice_code, CAST(month + INTERVAL 1 MONTH AS DATE) AS month, sk_patient_id, TRUE AS was
+  FROM listed
+), compared AS (
+  SELECT practice_code, month, l.here, e.was
+  FROM (SELECT *, TRUE AS here FROM listed) l FULL JOIN earlier e USING (practice_code, month, sk_patient_id)
+)
+SELECT practice_code, month, count(here) AS registered,
+       count(*) FILTER (WHERE was IS NULL) AS joined, count(*) FILTER (WHERE here IS NULL) AS departed
+FROM compared WHERE month BETWEEN DATE '2015-01-01' AND DATE '2025-11-01'
+GROUP BY practice_code, month"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from carelake.sources.schemas import SOURCE_TABLES, declared_schema
+from carelake.sources.schemas import DECLARED_TABLES, SOURCE_TABLES, declared_schema
 
 
 class SchemaMismatch(ValueError):
@@ -71,7 +71,7 @@ def scan_source(spark: SparkSession, location: str, name: str,
     type this library curates but declares no columns for) is read as stored, with
     snake-case names.
     """
-    if schema is None and name not in SOURCE_TABLES:
+    if schema is None and name not in DECLARED_TABLES:
         return to_snake_case(spark.read.parquet(location))
     schema = schema or declared_schema(name)
     return conform(spark.read.parquet(location), schema, name)
@@ -94,7 +94,7 @@ class SourceTables:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_TABLES:
+        if name in DECLARED_TABLES:
             return self.table(name)
         raise AttributeError(name)
 

@@ -116,6 +116,27 @@ _DDL = {
 
 SOURCE_TABLES = tuple(_DDL)
 
+# Outside tables that counts and cohorts are compared or selected with; audits leave them out.
+_DDL |= {
+    "concept_map_extra": (
+        "id string, source_code_id string, source_system string, source_code string, "
+        "source_display string, target_code_id string, target_system string, target_code string, "
+        "target_display string, lds_start_date_time timestamp_ntz"
+    ),
+    "code_clusters": "cluster_id string, snomed_code string",
+    "published_counts": (
+        "practice_code string, commissioner_code string, extract_date timestamp_ntz, age string, "
+        "number_of_patients bigint"
+    ),
+    "registry": (
+        "registration_id string, person_id string, practice_code string, "
+        "effective_from timestamp_ntz, effective_to timestamp_ntz, date_of_death timestamp_ntz, "
+        "removal_date timestamp_ntz, merged_into_person_id string"
+    ),
+}
+
+DECLARED_TABLES = tuple(_DDL)
+
 # Tables that receive re-sent versions of a record under the same id.
 GROWING_TABLES = ("patient", "episode_of_care", "observation", "medication_order")
 

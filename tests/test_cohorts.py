@@ -52,7 +52,7 @@ def test_active_conditions(spark):
         ev("stage35", "CKD15_COD", D(2023, 1, 1)), ev("stage35", "CKD35_COD", D(2023, 1, 1)),
         ev("stage12", "CKD15_COD", D(2024, 1, 1)), ev("stage12", "CKD35_COD", D(2023, 1, 1)),
         ev("onlystage35", "CKD35_COD", D(2023, 1, 1)),
-        ev("diagnosed", "CKD_COV_COD", D(2010, 1, 1)),
+        ev("diagnosed", "CKD_COD", D(2010, 1, 1)),
     ], CLUSTERS)
     got = by_patient(C.active_conditions(wide))
     assert not got["resolved"].diabetes and got["again"].diabetes
@@ -72,7 +72,7 @@ def test_respiratory_group_steroid_courses(spark):
                                   ev("two_courses", "ASTRXM2_COD", D(2025, 1, 1)))
                     + person("one_course", ev("one_course", "ASTRXM2_COD", D(2024, 1, 1)))
                     + [ev("admitted", "ASTADM_COD", D(2025, 1, 1)),
-                       ev("copd", "RESP_COV_COD", D(2010, 1, 1)),
+                       ev("copd", "RESP_COD", D(2010, 1, 1)),
                        ev("no_inhaler", "AST_COD", D(2015, 1, 1)),
                        ev("no_inhaler", "ASTRXM2_COD", D(2024, 1, 1)),
                        ev("no_inhaler", "ASTRXM2_COD", D(2025, 1, 1))], CLUSTERS)
@@ -110,8 +110,8 @@ def test_eligibility_reasons_and_vaccination_status(spark):
     ], "id string, birth_year long, birth_month long")
     _, wide = _wide(spark, [
         ev("care", "LONGRES_COD", D(2024, 1, 1)),
-        ev("immuno", "IMMDX_COV_COD", D(2020, 1, 1)), ev("immuno", "DIAB_COD", D(2020, 1, 1)),
-        ev("toddler", "IMMDX_COV_COD", D(2024, 1, 1)),
+        ev("immuno", "IMMDX_COD", D(2020, 1, 1)), ev("immuno", "DIAB_COD", D(2020, 1, 1)),
+        ev("toddler", "IMMDX_COD", D(2024, 1, 1)),
         ev("young_diab", "DIAB_COD", D(2024, 1, 1)),
         ev("diab", "DIAB_COD", D(2020, 1, 1)),
         ev("vaccinated", "COVADM_COD", D(2025, 10, 1)),

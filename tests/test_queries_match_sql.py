@@ -11,12 +11,14 @@ import os
 import duckdb
 import pytest
 
+from carelake.plans import cohorts as coh
 from carelake.plans import curation as cur
 from carelake.plans import quality as qual
 from carelake.plans import reconciliation as rec
 from carelake.plans import registration as reg
+from carelake.plans import registry as nat
 from carelake.plans import stable as stb
-from carelake.sources.schemas import SOURCE_TABLES
+from carelake.sources.schemas import DECLARED_TABLES
 
 CASES = {
     "active_registrations": (reg.active_registrations, reg.ACTIVE_REGISTRATIONS_SQL),
@@ -25,6 +27,11 @@ CASES = {
                                      reg.REGISTRATIONS_BY_MAPPED_TYPE_SQL),
     "registrations_by_life_stage": (reg.registrations_by_life_stage,
                                     reg.REGISTRATIONS_BY_LIFE_STAGE_SQL),
+    "registration_flow": (reg.registration_flow, reg.REGISTRATION_FLOW_SQL),
+    "linked_people": (nat.linked_people, nat.LINKED_PEOPLE_SQL),
+    "cluster_incidence": (coh.cluster_incidence, coh.CLUSTER_INCIDENCE_SQL),
+    "rejected_rows": (cur.rejected_rows, cur.REJECTED_ROWS_SQL),
+    "prescribing_by_chapter": (cur.prescribing_by_chapter, cur.PRESCRIBING_BY_CHAPTER_SQL),
     "death_date_estimates": (reg.death_date_estimates, reg.DEATH_DATE_ESTIMATES_SQL),
     "patient_life_stage": (reg.patient_life_stage, reg.PATIENT_LIFE_STAGE_SQL),
     "decode_episode_types": (reg.decode_episode_types, reg.DECODE_EPISODE_TYPES_SQL),
@@ -101,7 +108,7 @@ _CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
 def _duck(spark, folder: str) -> duckdb.DuckDBPyConnection:
     if folder not in _CONNECTIONS:
         con = duckdb.connect()
-        for t in SOURCE_TABLES:
+        for t in DECLARED_TABLES:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
         repaired = cur.enriched_concept_map(spark, folder).toArrow()
         con.register("enriched_concept_map", repaired)

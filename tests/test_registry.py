@@ -85,7 +85,7 @@ def test_mapped_registry_scale_d_and_presence(spark):
     assert got["P2"].match_category == "Minor Difference (5-20%)"
     assert (got["P3"].presence, got["P3"].match_category) == ("PDS Only", None)
     assert got["P4"].difference_pct == 0.0
-    assert got["P7"].presence == "OLIDS Only"
+    assert got["P7"].presence == "Registrations Only"
 
 
 def test_published_bands_drop_all_and_fold_95_plus(spark):
@@ -114,7 +114,7 @@ def test_published_reconciliation_life_stages_and_drift(spark):
     overall = {r.practice_code: r for r in R.reconcile_published(published, observed).collect()}
     assert overall["P1"].match_category == "Excellent Match (<1%)"
     assert overall["P2"].match_category == "PMCT Only"
-    assert overall["P3"].match_category == "OLIDS Only"
+    assert overall["P3"].match_category == "Registrations Only"
     stages = R.reconcile_life_stages(published, observed)
     by = {(r.practice_code, r.life_stage): r for r in stages.collect()}
     assert by[("P1", "18-24")].difference == 10          # published side missing counts as 0
