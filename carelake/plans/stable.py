@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from carelake.functions.expressions import ts_ntz
 from carelake.operators import curation as cur
 from carelake.operators import incremental as inc
-from carelake.plans.curation import Lookups, build_lookups
+from carelake.plans.curation import (
+    KEPT_PATIENT_ROWS_SQL, PRACTICES_IN_SCOPE_SQL, Lookups, build_lookups)
 from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables
 from carelake.sources.sinks import publish_view, write_clustered, write_table
@@ -429,3 +430,28 @@ REFRESH_STABLE_CONCEPT_SQL = ("SELECT * EXCLUDE (lds_record_id) FROM ("
 REFRESH_STABLE_PATIENT_SQL = _newest_sql(_STABLE_SQL["patient"])
 STREAM_UPSERT_OBSERVATION_SQL = REFRESH_STABLE_OBSERVATION_SQL
 STREAM_UPSERT_PATIENT_SQL = _newest_sql(_STABLE_SQL["patient"], null_times=True)
+
+# A run inserts the ids whose first kept row was loaded since the run before, and updates those
+# that had one already.
+SUCCESSIVE_BUILDS_SQL = f"""WITH runs(run, since, until) AS (VALUES
+  (1, TIMESTAMP '0001-01-01', TIMESTAMP '2024-02-01'), (2, TIMESTAMP '2024-02-01', TIMESTAMP '2025-01-01'),
+  (3, TIMESTAMP '2025-01-01', TIMESTAMP '2025-07-01'), (4, TIMESTAMP '2025-07-01', TIMESTAMP '9999-01-01')
+), kept AS (
+  SELECT 'patient' AS table_name, id, lds_start_date_time AS loaded FROM ({KEPT_PATIENT_ROWS_SQL})
+  UNION ALL
+  SELECT 'episode_of_care', id, lds_start_date_time FROM episode_of_care
+  WHERE organisation_code_publisher IN (SELECT practice_code FROM ({PRACTICES_IN_SCOPE_SQL}))
+    AND patient_id IN (SELECT id FROM ({KEPT_PATIENT_ROWS_SQL}))
+  UNION ALL
+  SELECT 'observation', id, lds_start_date_time FROM observation
+  WHERE record_owner_organisation_code IN (SELECT practice_code FROM ({PRACTICES_IN_SCOPE_SQL}))
+    AND patient_id IN (SELECT id FROM ({KEPT_PATIENT_ROWS_SQL})) AND observation_source_concept_id IS NOT NULL
+), seen AS (
+  SELECT r.run, k.table_name, k.id, bool_or(k.loaded < r.since) AS before, bool_or(k.loaded >= r.since) AS now
+  FROM kept k JOIN runs r ON k.loaded < r.until GROUP BY ALL
+)
+SELECT r.run::BIGINT AS run, t.table_name, count(*) FILTER (WHERE NOT before) AS inserted,
+       count(*) FILTER (WHERE before AND now) AS updated, count(s.id) AS total_rows
+FROM runs r CROSS JOIN (VALUES ('patient'), ('episode_of_care'), ('observation')) t(table_name)
+LEFT JOIN seen s ON s.run = r.run AND s.table_name = t.table_name
+GROUP BY r.run, t.table_name"""

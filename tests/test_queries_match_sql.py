@@ -82,6 +82,7 @@ CASES = {
                                   stb.STREAM_UPSERT_OBSERVATION_SQL),
     "stream_upsert_patient": (stb.stream_upsert_patient, stb.STREAM_UPSERT_PATIENT_SQL),
     "full_refresh_stable": (stb.full_refresh_stable, stb.FULL_REFRESH_STABLE_SQL),
+    "successive_builds": (stb.successive_builds, stb.SUCCESSIVE_BUILDS_SQL),
     "scheduled_build": (stb.scheduled_build, stb.SCHEDULED_BUILD_SQL),
 }
 
