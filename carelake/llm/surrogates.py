@@ -65,8 +65,16 @@ def _kind(value: Column) -> Column:
 
 
 def _same_format(value: Column, digest: Column) -> Column:
-    """Other digits and letters in the same places, of the same script and case."""
-    alphabets = [("[0-9]", "0123456789012345"), (r"\p{IsLatin}", "bcdfghkmnprstvwz"),
+    """Other digits and letters in the same places, of the same script and case.
+
+    Letters of scripts without an alphabet here become Latin ones.
+    """
+    latin, digits = "bcdfghkmnprstvwz", "0123456789012345"
+    alphabets = [(r"\p{N}", digits), (r"\p{L}", latin), (r"\p{IsThai}", "กขคงจชซดตถทนบปผม"),
+                 (r"\p{IsDevanagari}", "कखगघचछजझटठडढतथदध"), (r"\p{IsHebrew}", "אבגדהוזחטיכלמנסע"),
+                 (r"\p{IsHangul}", "가나다라마바사아자차카타파하고노"), (r"\p{IsKatakana}", "アイウエオカキクケコサシスセソタ"),
+                 (r"\p{IsHiragana}", "あいうえおかきくけこさしすせそた"), (r"\p{IsArabic}", "ابتجحدرزسشصطعفكل"),
+                 (r"\p{IsHan}", "安北春东方海和江林明南平山天新云"), ("[0-9]", digits), (r"\p{IsLatin}", latin),
                  (r"\p{IsCyrillic}", "абвгдежзиклмнопр"), (r"\p{IsGreek}", "αβγδεζηθικλμνοπρ")]
 
     def other(char: Column, place: Column) -> Column:
@@ -105,12 +113,16 @@ def _other_name(value: Column, digest: Column, attempt: Column) -> Column:
 
 
 def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """The invented value for a real one; it depends on the key and the attempt."""
+    """The invented value for a real one; it depends on the key and the attempt.
+
+    Short addresses have few others of their form, so later attempts put letters before them.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, F.lower(value), attempt.cast("string")), 256)
     changed = _same_format(value, digest)
     octet = lambda k: (F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string")
     last_label = F.regexp_extract(value, r"(\.[^.]+)$", 1)
-    mail = F.concat(_same_format(F.regexp_replace(value, r"\.[^.]+$", ""), digest), last_label)
+    more = F.when(attempt > 0, F.translate(F.substring(digest, 49, 12), "0123456789abcdef", "bcdfghkmnprstvwz")).otherwise("")
+    mail = F.concat(more, _same_format(F.regexp_replace(value, r"\.[^.]+$", ""), digest), last_label)
     stem = F.substring(changed, F.lit(1), F.length(changed) - 1)
     check = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(stem, d.cast("string"))),
                      lambda number: F.call_function("luhn_check", number))

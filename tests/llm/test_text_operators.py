@@ -204,6 +204,16 @@ def test_surrogates_keep_format_and_identity(spark):
     assert table.select("surrogate").distinct().count() == 600
 
 
+def test_addresses_of_every_script_and_length_get_surrogates(spark):
+    mails = ["张三@公司.中国", "محمد@شركة.مصر", "ՀԱՅ@ՏՈՒՆ.հայ", "٣٤@٥٦.مصر", "_@-.com"]
+    short = [f"{a}@{b}.org" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    table = surrogates.surrogate_table(spark.createDataFrame([(m,) for m in mails + short], "value string"), "key")
+    got = {r.value: r.surrogate for r in table.collect()}
+    assert len(set(got.values())) == len(mails + short) and not set(got) & set(got.values())
+    for mail in mails[:4]:
+        assert mail.split("@")[0] not in got[mail] and got[mail].endswith(mail[mail.rindex("."):])
+
+
 def test_secret_scan_learns_from_labelled_findings(spark):
     draw = random.Random(4)
     runs = ["".join(draw.choices("0123456789abcdef", k=32)) for _ in range(120)]
