@@ -151,6 +151,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, that with the smallest id; others as they are."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group, that with the smallest id; texts without words as they are.
+
+    Where ids are null or repeated, rows are grouped by numbers of their own, so different
+    texts under one id are different documents and equal ones are one.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        groups = near_duplicate_groups(docs)
+        return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = stored(docs.where(has_words).dropDuplicates(["doc_id", "text"])
+                  .withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicate_groups(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    first = (rows.select("row_number", "doc_id").join(groups.withColumnRenamed("doc_id", "row_number"), "row_number")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first"))
+             .select("first.row_number"))
+    return rows.join(first, "row_number", "left_semi").select(*docs.columns).unionByName(docs.where(~has_words))

@@ -11,8 +11,10 @@ The cut is found in two steps: words are summed per source and band of ranks, an
 band in which the target falls is sorted. No task ever holds a whole source.
 
 Null texts have size 0 and are never taken; a null source is a source of its own, last in
-order. Rows with equal ids share their random number and are ordered by size. An empty
-table gives an empty mix. Columns that are not named here are not read.
+order. Rows with equal ids share their random number and are ordered by size; rows without
+an id have random numbers of their own. ``row_key`` tells rows apart by id, source and text,
+so ids may be null or repeated. An empty table gives an empty mix. Columns that are not
+named here are not read.
 """
 
 from __future__ import annotations
@@ -30,6 +32,12 @@ RANK_BANDS = 4096
 FILLS = 2
 
 
+def row_key() -> Column:
+    """128 bits that only rows with equal id, source and text share."""
+    parts = [F.col("doc_id").isNull(), F.col("source").isNull(), "doc_id", "source", "text"]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
+
+
 def source_targets(totals: DataFrame, weights: Sequence[float], total_ratio: float,
                    max_copies: int) -> DataFrame:
     """Words to take per source: shares by weight, none above ``max_copies`` times its size.
@@ -59,12 +67,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_rat
                 max_copies: int = 2, preference: Column | None = None, seed: int = 7) -> DataFrame:
     """How often each document is in the mix (``copies``), one row for each input row.
 
-    Also returns ``size`` (words), ``source``, ``source_size``, ``target`` and ``taken``,
+    Also returns ``row_key``, ``size`` (words), ``source``, ``source_size``, ``target`` and ``taken``,
     the words that the copies hold. ``preference`` is a positive number for each document
     that raises or lowers its chance against others of its source.
     """
     sizes = stored(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        "doc_id", row_key().alias("row_key"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         (F.lit(1.0) if preference is None else preference.cast("double")).alias("liking")), "mix-sizes")
     totals = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"),
@@ -77,7 +85,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_rat
     expected = F.least(F.try_divide(F.col("target") * F.col("liking"), F.col("source_size") * F.col("mean_liking")),
                        F.lit(float(max_copies)))
     chance = F.col("expected") - F.col("whole")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    own = F.when(F.col("doc_id").isNull(), F.col("row_key.high"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", own), 11) + 0.5) / float(1 << 53)
     odds = uniform / (1 - uniform)
     pool = (_by_source(sizes, targets)
             .withColumn("expected", F.when(F.col("size") > 0, expected).otherwise(0.0))
@@ -87,10 +96,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_rat
                                        .otherwise(F.lit(1e300) * uniform)))
             .withColumn("band", F.floor(F.col("rank") / (1 + F.col("rank")) * (RANK_BANDS - 1)))
             .withColumn("copies", F.col("whole").cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "rank", "band", "copies"))
+            .select("doc_id", "row_key", "source", "size", "source_size", "target", "rank", "band", "copies"))
     for _ in range(FILLS):
         pool = stored(_filled(pool), "mix-pool")
-    return pool.select("doc_id", "source", "size", "source_size", "target",
+    return pool.select("doc_id", "row_key", "source", "size", "source_size", "target",
                        (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
@@ -110,13 +119,13 @@ def _filled(pool: DataFrame) -> DataFrame:
     placed = _by_source(pool, cuts)
     at_cut = F.coalesce(free & (F.col("band") == F.col("cut.band")), F.lit(False))
     below = free & (F.col("cut").isNull() | (F.col("band") < F.col("cut.band")))
-    earlier = (Window.partitionBy("source").orderBy("rank", "doc_id", "size")
+    earlier = (Window.partitionBy("source").orderBy("rank", "doc_id", "size", "row_key")
                .rowsBetween(Window.unboundedPreceding, -1))
     fits = F.coalesce(F.sum("size").over(earlier), F.lit(0)) + F.col("size") / 2 <= F.col("cut.rest")
     taken = placed.where(~at_cut).withColumn("more", F.coalesce(below, F.lit(False))).unionByName(
         placed.where(at_cut).withColumn("more", fits))
     return taken.select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "row_key", "source", "size", "source_size", "target",
         F.when(~F.col("more"), F.col("rank")).alias("rank"), "band",
         (F.col("copies") + F.col("more").cast("int")).alias("copies"))
 
@@ -128,7 +137,18 @@ def _by_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it was taken, with the columns of ``docs``."""
-    taken = mix.where("copies > 0").select("doc_id", "copies")
-    return (docs.join(taken, "doc_id")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    """The documents of the mix, each as often as it was taken, with the columns of ``docs``.
+
+    Equal rows share their copies evenly; what is left over comes from one of them.
+    """
+    taken = stored(mix.groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+                   .where("copies > 0").select("row_key", F.expr("copies div n_rows").alias("each"),
+                                               F.expr("copies % n_rows").alias("rest")), "mix-copies")
+    keyed = docs.withColumn("row_key", row_key())
+
+    def repeated(rows: DataFrame, times: str) -> DataFrame:
+        return rows.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+
+    evenly = keyed.join(taken.where("each > 0").select("row_key", "each"), "row_key")
+    left_over = keyed.join(taken.where("rest > 0").select("row_key", "rest"), "row_key").dropDuplicates(["row_key"])
+    return repeated(evenly, "each").unionByName(repeated(left_over, "rest"))

@@ -109,6 +109,24 @@ def test_source_mix_reaches_its_targets(spark):
     assert again.columns == docs.columns and again.count() == sum(r.copies for r in mix)
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_mixed_and_deduplicated(spark):
+    texts = [" ".join(prose(700 + k, 20 + k)) for k in range(40)]
+    rows = ([(None, t, "a") for t in texts[:20]] + [(7, t, "b") for t in texts[20:30]] + [(8, texts[30], "b")] * 5
+            + [(k, t, "a") for k, t in enumerate(texts[31:], 100)] + [(9, None, "a")] * 2)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = source_mix.mix_sources(docs)
+    wanted = Counter()
+    for row in mix.join(docs.withColumn("row_key", source_mix.row_key()).dropDuplicates(["row_key"]).select("row_key", "text"),
+                        "row_key").collect():
+        wanted[row.doc_id, row.text] += row.copies
+    assert Counter((r.doc_id, r.text) for r in source_mix.repeat_documents(docs, mix).collect()) == +wanted
+    near = " ".join([*texts[0].split(), "more"])
+    docs = docs.unionByName(spark.createDataFrame([(None, near, "c"), (3, texts[1], "c")], docs.schema))
+    kept = Counter((r.doc_id, r.text) for r in shingle_join.without_near_duplicates(docs).collect())
+    assert kept.pop((None, near), 0) + kept.pop((None, texts[0]), 0) == 1
+    assert kept == Counter({(3 if t == texts[1] else i, t): 1 for i, t, _ in rows if t and t != texts[0]} | {(9, None): 2})
+
+
 def test_language_model_sums_to_one_and_counts_exactly(spark):
     docs = odd_documents(spark)
     model = language_model.train(docs)
