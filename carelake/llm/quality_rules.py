@@ -11,9 +11,9 @@ repeats itself uses few distinct tokens. Two public vocabularies measure this:
   most that its number of tokens allows (1 for a text that never repeats a token).
 
 ``BANDS`` has the limits for each script; a text passes on length if either vocabulary fits it. The script is that of most letters, so it needs
-no language label. Besides, a text fails when it has fewer than ten words, when over a
-fifth of its words lie in repeated five-word windows, when symbols are a tenth of its
-words or more, or when most of its letters are capitals.
+no language label. Besides, a text fails when it has fewer than ten words or when over a
+fifth of its words lie in repeated five-word windows. Symbols are counted but decide
+nothing, so tables, markup, source code and text in capitals are judged like any other.
 
 Null and empty texts have no words, so they fail. Repeated rows are judged one by one.
 Other columns of the input pass through unread unless a column has the name of a measure;
@@ -35,8 +35,6 @@ from carelake.llm.words import WordMemo, hash_memo, mixed, shingle_hashes, texts
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-MAX_SYMBOLS_PER_WORD = 0.1
-MAX_CAPITAL_SHARE = 0.6
 SYMBOLS = b"#*$%&|<>"
 #: How the rank files of byte-level vocabularies split text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -154,15 +152,11 @@ def _judge(text: bytes, vocabularies: _Vocabularies, memo: WordMemo) -> tuple:
     entropy = _entropy(tokens)
     script = _script(text)
     band = BANDS[script]
-    capitals = len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-    letters = capitals + len(text) - len(text.translate(None, b"abcdefghijklmnopqrstuvwxyz"))
     kept = (not failed
             and band.min_chars_per_token <= max(per_token, alt_per_token)
             and min(per_token, alt_per_token) <= band.max_chars_per_token
             and byte_share <= band.max_byte_share
-            and entropy >= band.min_entropy
-            and n_symbols < MAX_SYMBOLS_PER_WORD * n_words
-            and capitals <= MAX_CAPITAL_SHARE * max(1, letters))
+            and entropy >= band.min_entropy)
     return (n_words, word_chars, n_symbols, dup_lines(text), repeated, failed, kept, script,
             len(tokens), per_token, alt_per_token, byte_share, entropy)
 

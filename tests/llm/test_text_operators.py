@@ -178,6 +178,15 @@ def test_quality_measures_equal_plain_counts(spark):
     assert got[3].kept and not got[2].kept and got[2].n_words == 0 and not got[4].kept
 
 
+def test_clean_tables_code_and_capitals_are_kept(spark):
+    table = "\n".join(f"| {city} | {n} | {land} |" for city, n, land in [
+        ("Vienna", 1982, "Austria"), ("Lisbon", 545, "Portugal"), ("Oslo", 709, "Norway"), ("Riga", 605, "Latvia")])
+    code = "if (a && b) { total = total * rate; } else { *next = &items[count]; } # close <b>the</b> list"
+    notice = "PLEASE KEEP THIS DOOR CLOSED AT ALL TIMES BECAUSE THE ALARM WILL SOUND"
+    docs = spark.createDataFrame(list(enumerate([table, code, notice])), "doc_id long, text string")
+    assert all(r.kept for r in quality_rules.judge_documents(docs).collect())
+
+
 def test_nearest_examples_equal_a_full_scan():
     draw = random.Random(2)
     vocabulary = [f"w{k}" for k in range(40)]
