@@ -1,13 +1,15 @@
-"""A word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
 A text is its lower-cased words and one end token. The model gives each token a probability
-from the word before it, interpolated with how many different words it follows at all, and
-that with an even share for every word, known or not.
-
-Counting is a Spark job. Tasks count within slices of documents and deal sorted blocks out
-by key range, so a word or pair that is very frequent reaches the shuffle once per slice.
-Each range is then summed and written as a pair of files: sorted 64-bit keys and their
-values. Words are keyed by hash and numbered by rank; pairs are keyed by both numbers.
+from the ``ORDER`` - 1 words before it, interpolated with that from one word less, down to how
+many different words it follows at all, and that with an even share for every word, known or
+not. Below the longest n-grams, what counts is after how many different words one occurs.
+
+Counting is a Spark job for each length. Tasks count within slices of documents and deal
+sorted blocks out by key range, so an n-gram that is very frequent reaches the shuffle once
+per slice. Each range is then summed and written as files of sorted 64-bit keys and of their
+values. Words are keyed by hash and numbered by rank; an n-gram is keyed by the rank of all
+its words but the last, and the number of the last.
 Workers memory-map the files and look up sorted queries, so they read only the pages they
 need and share them. The folder must be one that driver and executors can open as a path.
 
@@ -34,7 +36,8 @@ from carelake.session import new_work_location
 
 END = np.uint64(1)
 SLICE_DOCS = 4000
-PART_DOCS = 20_000
+PART_DOCS = 10_000
+ORDER = 3
 _LOW = np.uint64(32)
 _BLOCKS = "part int, keys binary, counts binary"
 
@@ -81,35 +84,42 @@ def _summed(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.add.reduceat(counts, starts, dtype=np.uint64).astype(np.uint32)
 
 
-def _save(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
-    """Write one part under a name of its own and return that name."""
-    name = uuid.uuid4().hex
+def _save(folder: str, kind: str, array: np.ndarray) -> str:
+    """Write one array under a name of its own and return that name."""
+    name = f"{uuid.uuid4().hex}.{kind}"
     filesystem, path = fs.FileSystem.from_uri(folder)
     filesystem.create_dir(path, recursive=True)
-    for kind, array in (("keys", keys), ("values", values)):
-        with filesystem.open_output_stream(f"{path}/{name}.{kind}", compression=None) as out:
-            out.write(np.ascontiguousarray(array))
+    with filesystem.open_output_stream(f"{path}/{name}", compression=None) as out:
+        out.write(np.ascontiguousarray(array))
     return name
 
 
 @dataclass
 class SortedTable:
-    """Memory-mapped parts of one table, in key order; ``sizes`` are rows per part."""
+    """Memory-mapped parts of one table, in key order; ``sizes`` are rows per part.
+
+    ``names`` are the files of keys and ``values`` those of values, if it has any.
+    """
 
     folder: str
     names: list[str]
     sizes: list[int]
+    values: list[str] = field(default_factory=list)
     width: int = 1
     _open: list = field(default_factory=list)
 
+    def __len__(self) -> int:
+        return sum(self.sizes)
+
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_open": []}
 
     def _parts(self) -> list:
         if not self._open:
             _, path = fs.FileSystem.from_uri(self.folder)
-            self._open = [(np.memmap(f"{path}/{n}.keys", np.uint64, "r"),
-                           np.memmap(f"{path}/{n}.values", np.uint32, "r").reshape(-1, self.width)) for n in self.names]
+            read = lambda name, kind: np.memmap(f"{path}/{name}", kind, "r")
+            held = [read(n, np.uint32).reshape(-1, self.width) for n in self.values] or [None] * len(self.names)
+            self._open = list(zip([read(n, np.uint64) for n in self.names], held))
             self._firsts = np.array([keys[0] for keys, _ in self._open], np.uint64)
             self._offsets = np.concatenate(([0], np.cumsum(self.sizes)))
         return self._open
@@ -127,9 +137,18 @@ class SortedTable:
                     at = np.minimum(np.searchsorted(keys, some), len(keys) - 1)
                     hit = np.flatnonzero(keys[at] == some)
                     ranks[cuts[k] + hit] = self._offsets[k] + at[hit]
-                    values[cuts[k] + hit] = held[at[hit]]
+                    if held is not None:
+                        values[cuts[k] + hit] = held[at[hit]]
         return ranks[back], values[back]
 
+    def keys_at(self, ranks: np.ndarray) -> np.ndarray:
+        """The keys of these ranks; 0 for the rank after the last."""
+        found = np.zeros(len(ranks), np.uint64)
+        for k, (keys, _) in enumerate(self._parts()):
+            here = np.flatnonzero((ranks >= self._offsets[k]) & (ranks < self._offsets[k + 1]))
+            found[here] = keys[ranks[here] - self._offsets[k]]
+        return found
+
 
 def _discounts(n: np.ndarray) -> np.ndarray:
     """What to take from counts of 0, 1, 2 and more, given how many counts are 1, 2, 3 and 4."""
@@ -139,57 +158,118 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.array([0, *(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.05, k) for k in (1, 2, 3))])
 
 
+@dataclass
+class Level:
+    """N-grams of one length with their counts, and what their contexts hold.
+
+    A context has how many counts are 1, 2 and more, and their sum. Every context that a text
+    can meet is followed by some word, so those with a single count of 1 are left out.
+    """
+
+    grams: SortedTable
+    contexts: SortedTable
+    discounts: np.ndarray
+
+
 @dataclass
 class LanguageModel:
-    """Counts and discounts of a trained model."""
+    """Counts and discounts of a trained model; ``levels`` start with word pairs."""
 
     words: SortedTable
-    pairs: SortedTable
-    contexts: SortedTable
     follows: SortedTable
-    n_docs: int
+    levels: list[Level]
+    bits: np.uint64
     n_tokens: int
-    n_pairs: int
-    pair_discounts: np.ndarray
     follow_discounts: np.ndarray
     spread: float
 
     def score(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per text: known tokens, log10 probability by word counts alone, and by the model."""
-        vocabulary = sum(self.words.sizes)
+        vocabulary = len(self.words)
         ids, counts = self.words.find(tokens)
-        counts = counts[:, 0].astype(float)
-        before, before_counts = _previous(ids, lengths, vocabulary), _previous(counts, lengths, self.n_docs)
-        known = (ids >= 0) & (before >= 0)
         follows = self.follows.find(ids[ids >= 0].astype(np.uint64))[1][:, 0]
         p = np.full(len(tokens), self.spread / (vocabulary + 1))
-        p[ids >= 0] += (follows - self.follow_discounts[np.minimum(follows, 3)]) / max(1, self.n_pairs)
-        seen = before >= 0
-        kinds = self.contexts.find(before[seen].astype(np.uint64))[1]
-        share = np.ones(len(tokens))
-        share[seen] = np.where(kinds.sum(1) > 0, kinds @ self.pair_discounts[1:] / np.maximum(before_counts[seen], 1), 1)
-        p *= share
-        pairs = self.pairs.find(before[known].astype(np.uint64) << _LOW | ids[known].astype(np.uint64))[1][:, 0]
-        p[known] += (pairs - self.pair_discounts[np.minimum(pairs, 3)]) / np.maximum(before_counts[known], 1)
+        p[ids >= 0] += (follows - self.follow_discounts[np.minimum(follows, 3)]) / max(1, len(self.levels[0].grams))
+        ranks, shorter = ids, self.words
+        for level in self.levels:
+            before = _previous(ranks, lengths, len(shorter))
+            kinds = np.zeros((len(tokens), 4))
+            if len(level.grams):
+                places, held = level.contexts.find(before[before >= 0].astype(np.uint64))
+                kinds[before >= 0] = np.where(places[:, None] >= 0, held, [1, 0, 0, 1])
+            total = np.maximum(kinds[:, 3], 1)
+            p *= np.where(kinds[:, 3] > 0, kinds[:, :3] @ level.discounts[1:] / total, 1)
+            known = np.flatnonzero((ids >= 0) & (before >= 0))
+            ranks, shorter = np.full(len(tokens), -1, np.int64), level.grams
+            ranks[known], times = level.grams.find(_keys(before[known], ids[known], self.bits))
+            p[known] += (times[:, 0] - level.discounts[np.minimum(times[:, 0], 3)]) / total[known]
         starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        base = np.log10((counts + 1) / (self.n_tokens + vocabulary + 1))
+        base = np.log10((counts[:, 0].astype(float) + 1) / (self.n_tokens + vocabulary + 1))
         return tuple(np.add.reduceat(x, starts) for x in ((ids >= 0).astype(np.int64), base, np.log10(p)))
 
 
-def _previous(values: np.ndarray, lengths: np.ndarray, first: float) -> np.ndarray:
+def _previous(values: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
     """The value of the token before each token, ``first`` at the start of a text."""
     moved = np.roll(values, 1)
     moved[np.concatenate(([0], np.cumsum(lengths)[:-1]))] = first
     return moved
 
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Count words and pairs of all documents and store the model on shared storage."""
+def _keys(contexts: np.ndarray, ids: np.ndarray, bits: np.uint64) -> np.ndarray:
+    """N-grams as the rank of all words but the last, followed by the number of the last."""
+    return contexts.astype(np.uint64) << bits | ids.astype(np.uint64)
+
+
+def _without_first(tables: list[SortedTable], ranks: np.ndarray, bits: np.uint64) -> np.ndarray:
+    """The ranks, one table down, of n-grams of the last table without their first word."""
+    if len(tables) == 1:
+        return np.zeros(len(ranks), np.int64)
+    keys = tables[-1].keys_at(ranks)
+    last = keys & (np.uint64(1) << bits) - np.uint64(1)
+    if len(tables) == 2:
+        found = last.astype(np.int64)
+    else:
+        contexts = _without_first(tables[:-1], (keys >> bits).astype(np.int64), bits)
+        found = tables[-2].find(_keys(contexts, last, bits))[0]
+    return np.where(ranks == len(tables[-1]), len(tables[-2]), found)
+
+
+def _save_counts(folder: str, keys: np.ndarray, counts: np.ndarray, bits: np.uint64) -> dict:
+    """Write the counts of sorted n-grams and what each context holds; return names and sizes."""
+    contexts, starts = np.unique(keys >> bits, return_index=True)
+    kinds = np.stack([np.add.reduceat(x, starts, dtype=np.int64) for x in
+                      (counts == 1, counts == 2, counts > 2, counts)], 1).astype(np.uint32)
+    contexts, kinds = contexts[kinds[:, 3] > 1], kinds[kinds[:, 3] > 1]
+    return {"value_name": _save(folder, "values", counts), "context_name": _save(folder, "keys", contexts),
+            "kinds_name": _save(folder, "values", kinds), "n_contexts": len(contexts),
+            "tally": np.bincount(np.minimum(counts, 5), minlength=6)[1:]}
+
+
+_SAVED = ("part int, name string, n long, value_name string, context_name string, kinds_name string, "
+          "n_contexts long, tally array<long>")
+
+
+def _tally(rows: list) -> np.ndarray:
+    """How many counts are 1, 2, 3, 4 and more."""
+    return np.array([r.tally for r in rows] or [[0] * 5]).sum(0)
+
+
+def _level(folder: str, grams: SortedTable, rows: list) -> Level:
+    counts = [r.value_name for r in rows]
+    rows, all_rows = [r for r in rows if r.n_contexts], rows
+    return Level(SortedTable(folder, grams.names, grams.sizes, counts),
+                 SortedTable(folder, [r.context_name for r in rows], [r.n_contexts for r in rows],
+                             [r.kinds_name for r in rows], 4), _discounts(_tally(all_rows)[:4]))
+
+
+def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
+    """Count n-grams of up to ``order`` words (2 or more) and store the model on shared storage."""
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     folder = new_work_location(spark, "language-model")
     texts_only = docs.select("text")
-    n_docs = docs.count()
-    parts = n_docs // PART_DOCS + 1
+    parts = docs.count() // PART_DOCS + 1
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = hash_memo()
@@ -200,63 +280,89 @@ def train(docs: DataFrame) -> LanguageModel:
 
     def save_words(blocks: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _summed(blocks)
-        return pd.DataFrame({"part": [blocks["part"][0]], "name": [_save(folder, keys, counts)],
+        return pd.DataFrame({"part": [blocks["part"][0]], "name": [_save(folder, "keys", keys)],
+                             "value_name": [_save(folder, "values", counts)],
                              "n": [len(keys)], "total": [int(counts.sum(dtype=np.int64))]})
 
-    saved = (texts_only.mapInArrow(count_words, _BLOCKS).groupBy("part")
-             .applyInPandas(save_words, "part int, name string, n long, total long"))
-    rows = sorted(saved.collect())
-    words = SortedTable(folder, [r.name for r in rows], [r.n for r in rows])
-    vocabulary, n_tokens = sum(words.sizes), sum(r.total for r in rows)
+    rows = sorted(texts_only.mapInArrow(count_words, _BLOCKS).groupBy("part").applyInPandas(
+        save_words, "part int, name string, value_name string, n long, total long").collect())
+    words = SortedTable(folder, [r.name for r in rows], [r.n for r in rows], [r.value_name for r in rows])
+    n_tokens = sum(r.total for r in rows)
+    bits = np.uint64((len(words) + 1).bit_length())
+    tables, levels = [words], []
+    for length in range(2, order + 1):
+        path = f"{folder}/grams-{length}"
+        _count_grams(texts_only, tables, parts, bits, folder, length == order).write.parquet(path)
+        summed = spark.read.parquet(path)
+        own = sorted(summed.where("name is not null").drop("keys", "counts").collect())
+        shorter = sorted(_count_followed(summed.where("name is null"), folder, bits, length == 2).collect())
+        filesystem, made = fs.FileSystem.from_uri(path)
+        filesystem.delete_dir(made)
+        if length == 2:
+            follows = SortedTable(folder, [r.name for r in shorter], [r.n for r in shorter], [r.value_name for r in shorter])
+            follow_tally = _tally(shorter)
+        else:
+            levels.append(_level(folder, tables[-1], shorter))
+        tables.append(SortedTable(folder, [r.name for r in own], [r.n for r in own]))
+        if len(tables[-1]).bit_length() + int(bits) > 64:
+            raise OverflowError(f"too many different n-grams of {length} words to number them")
+    levels.append(_level(folder, tables[-1], own))
+    follow_discounts = _discounts(follow_tally[:4])
+    taken = follow_discounts[1:] @ [follow_tally[0], follow_tally[1], follow_tally[2:].sum()]
+    spread = float(taken / len(tables[1])) if len(tables[1]) else 1.0
+    return LanguageModel(words, follows, levels, bits, n_tokens, follow_discounts, spread)
+
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(docs: DataFrame, tables: list[SortedTable], parts: int, bits: np.uint64, folder: str,
+                 longest: bool) -> DataFrame:
+    """Store all n-grams one word longer than those of the last table.
+
+    Gives a row for each stored part, and blocks that tell for each n-gram one word shorter
+    after how many different words it occurs. Only the longest n-grams keep their own counts.
+    """
+    sizes = [1, *map(len, tables)]
+
+    def part_of(keys: np.ndarray, contexts: int) -> np.ndarray:
+        return (keys >> bits) * np.uint64(parts) // np.uint64(contexts + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = hash_memo()
         for batch in slices(batches, SLICE_DOCS):
             if batch.num_rows:
                 tokens, lengths = _tokens(batch, memo)
-                ids = words.find(tokens)[0]
-                before = _previous(ids, lengths, vocabulary)
-                keys, counts = np.unique(before.astype(np.uint64) << _LOW | ids.astype(np.uint64), return_counts=True)
-                yield _dealt(keys, counts, (keys >> _LOW) * np.uint64(parts) // np.uint64(vocabulary + 1))
+                ids = ranks = tables[0].find(tokens)[0]
+                for size, table in zip(sizes[1:], tables[1:]):
+                    ranks = table.find(_keys(_previous(ranks, lengths, size), ids, bits))[0]
+                keys, counts = np.unique(_keys(_previous(ranks, lengths, sizes[-1]), ids, bits), return_counts=True)
+                yield _dealt(keys, counts if longest else np.zeros(len(keys)), part_of(keys, sizes[-1]))
 
-    def save_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
+    def save(blocks: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _summed(blocks)
-        contexts, starts = np.unique(keys >> _LOW, return_index=True)
-        kinds = np.stack([np.add.reduceat(which, starts) for which in
-                          (counts == 1, counts == 2, counts > 2)], 1, dtype=np.uint32, casting="unsafe")
-        followers, times = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        dealt = _dealt(followers, times, followers * np.uint64(parts) // np.uint64(vocabulary + 1)).to_pandas()
-        dealt["name"], dealt["context_name"], dealt["n"], dealt["n_contexts"], dealt["tally"] = None, None, 0, 0, None
-        own = pd.DataFrame({"part": [blocks["part"][0]], "keys": [None], "counts": [None],
-                            "name": [_save(folder, keys, counts)], "context_name": [_save(folder, contexts, kinds)],
-                            "n": [len(keys)], "n_contexts": [len(contexts)],
-                            "tally": [np.bincount(np.minimum(counts, 5), minlength=6)[1:5]]})
-        return pd.concat([own, dealt])
-
-    path = f"{folder}/pairs"
-    (texts_only.mapInArrow(count_pairs, _BLOCKS).groupBy("part").applyInPandas(
-        save_pairs, f"{_BLOCKS}, name string, context_name string, n long, n_contexts long, tally array<long>")
-     .write.parquet(path))
-    summed = spark.read.parquet(path)
-    rows = sorted(summed.where("name is not null").drop("keys", "counts").collect())
-    pairs = SortedTable(folder, [r.name for r in rows], [r.n for r in rows])
-    contexts = SortedTable(folder, [r.context_name for r in rows], [r.n_contexts for r in rows], 3)
-    tally = np.array([r.tally for r in rows] or [[0] * 4]).sum(0)
-
-    def save_follows(blocks: pd.DataFrame) -> pd.DataFrame:
+        own = {"part": blocks["part"][0], "name": _save(folder, "keys", keys), "n": len(keys)}
+        if longest:
+            own |= _save_counts(folder, keys, counts, bits)
+        contexts, where = np.unique(keys >> bits, return_inverse=True)
+        ends = keys & (np.uint64(1) << bits) - np.uint64(1)
+        shorter, times = np.unique(_keys(_without_first(tables, contexts.astype(np.int64), bits)[where], ends, bits),
+                                   return_counts=True)
+        at = shorter * np.uint64(parts) // np.uint64(sizes[1] + 1) if len(tables) == 1 else part_of(shorter, sizes[-2])
+        empty = dict.fromkeys(column.split()[0] for column in f"{_BLOCKS}, {_SAVED[10:]}".split(", "))
+        return pd.DataFrame([empty | row for row in (own, *_dealt(shorter, times, at).to_pylist())], dtype=object)
+
+    return docs.mapInArrow(count, _BLOCKS).groupBy("part").applyInPandas(save, f"{_BLOCKS}, {_SAVED[10:]}")
+
+
+def _count_followed(blocks: DataFrame, folder: str, bits: np.uint64, single: bool) -> DataFrame:
+    """Store after how many different words each n-gram occurs, in the order of its table.
+
+    Single words get keys of their own, since their table is in the order of hashes.
+    """
+    def save(blocks: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _summed(blocks)
-        return pd.DataFrame({"part": [blocks["part"][0]], "name": [_save(folder, keys, counts)], "n": [len(keys)],
-                             "tally": [np.bincount(np.minimum(counts, 5), minlength=6)[1:]]})
+        return pd.DataFrame([{"part": blocks["part"][0], "name": _save(folder, "keys", keys) if single else None,
+                              "n": len(keys)} | _save_counts(folder, keys, counts, bits)])
 
-    rows = sorted(summed.where("name is null").select("part", "keys", "counts").groupBy("part").applyInPandas(
-        save_follows, "part int, name string, n long, tally array<long>").collect())
-    follows = SortedTable(folder, [r.name for r in rows], [r.n for r in rows])
-    follow_tally = np.array([r.tally for r in rows] or [[0] * 5]).sum(0)
-    follow_discounts = _discounts(follow_tally[:4])
-    taken = follow_discounts[1:] @ [follow_tally[0], follow_tally[1], follow_tally[2:].sum()]
-    n_pairs = sum(pairs.sizes)
-    return LanguageModel(words, pairs, contexts, follows, n_docs, n_tokens, n_pairs, _discounts(tally),
-                         follow_discounts, float(taken / n_pairs) if n_pairs else 1.0)
+    return blocks.select("part", "keys", "counts").groupBy("part").applyInPandas(save, _SAVED)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

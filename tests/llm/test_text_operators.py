@@ -145,6 +145,44 @@ def test_language_model_sums_to_one_and_counts_exactly(spark):
         assert sum(10 ** (small.score(p, np.array([2]))[2][0] - first) for p in pairs) == pytest.approx(1)
 
 
+def kneser_ney(texts: list[list[str]], order: int):
+    """Probability of a word after a history, by plain recursion over counted tuples."""
+    grams = [Counter() for _ in range(order + 1)]
+    for words in texts:
+        padded = ["<s>"] * (order - 1) + words + ["end"]
+        for at in range(order - 1, len(padded)):
+            grams[order][tuple(padded[at - order + 1:at + 1])] += 1
+    for n in range(order - 1, 0, -1):
+        grams[n] = Counter(g[1:] for g in grams[n + 1])
+    discounts = [language_model._discounts(np.array([sum(c == k for c in g.values()) for k in (1, 2, 3, 4)])) for g in grams]
+
+    def probability(word: str, history: tuple) -> float:
+        n = len(history) + 1
+        after = [c for g, c in grams[n].items() if g[:-1] == history]
+        lower = probability(word, history[1:]) if history else 1 / (len(grams[1]) + 1)
+        if not after:
+            return lower
+        count = grams[n][(*history, word)]
+        taken = sum(discounts[n][min(c, 3)] for c in after)
+        return (count - discounts[n][min(count, 3)] + taken * lower) / sum(after)
+
+    return probability
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_uses_all_words_of_its_order(spark, order):
+    draw = random.Random(order)
+    texts = [draw.choices("abcdef", weights=[9, 5, 3, 2, 1, 1], k=draw.randrange(12)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    probability = kneser_ney(texts[:40], order)
+    model = language_model.train(docs.where("doc_id < 40"), order)
+    for row in language_model.score_texts(docs, model).collect():
+        padded = ["<s>"] * (order - 1) + texts[row.doc_id] + ["end"]
+        wanted = sum(math.log10(probability(padded[at], tuple(padded[at - order + 1:at])))
+                     for at in range(order - 1, len(padded)))
+        assert row.score == pytest.approx(wanted)
+
+
 def test_benchmark_passages_are_found_and_clean_text_is_kept(spark):
     items = {k: prose(500 + k, 25 + k) for k in range(20)} | {50: ["short", "item"]}
     benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()] + [(99, None)], "item_id int, text string")
