@@ -291,3 +291,25 @@ def test_secret_scan_learns_from_labelled_findings(spark):
     assert len(got) == 40 and all(r.is_secret == bool(r.doc_id % 2) for r in got)
 
 
+def test_values_after_credential_words_are_candidates(spark):
+    # Made up for the test; none of these was ever a credential.
+    wanted = {1: ("password: Tr0ub4dor&3 then", ["Tr0ub4dor&3"]), 2: ('{"token":"ab!9x","user":"someone"}', ["ab!9x"]),
+              3: ("DB_PASSWORD=hunter-two.", ["hunter-two"]), 4: ("the password is s3cr3t here", ["s3cr3t"]),
+              5: ("a token of thanks in 2024", []), 6: ('api_key = "0123456789abcdef0123"', ["0123456789abcdef0123"]),
+              7: ("secret: a1$" + "b2" * 10, ["a1$" + "b2" * 10]), 8: ("id 0123456789abcdef0123 only", ["0123456789abcdef0123"])}
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in wanted.items()], "doc_id long, text string")
+    got = {i: [] for i in wanted}
+    for row in secrets.find_candidates(docs).collect():
+        got[row.doc_id].append(row.value)
+    assert got == {i: values for i, (_, values) in wanted.items()}
+
+
+def test_secret_scan_reads_the_word_after_a_finding(spark):
+    draw = random.Random(6)
+    # Made up for the test: random digits, called a credential or a digest afterwards.
+    rows = [(i, f"so {''.join(draw.choices('0123456789abcdef', k=32))} {'credential' if i % 2 else 'checksum'}")
+            for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = secrets.find_candidates(docs).where("doc_id < 80").selectExpr("*", "cast(doc_id % 2 as int) as label")
+    got = secrets.scan_secrets(docs, labelled, spark.createDataFrame([("the",)], "entry string")).where("doc_id >= 80")
+    assert all(r.is_secret == bool(r.doc_id % 2) for r in got.collect())
