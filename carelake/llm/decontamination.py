@@ -4,15 +4,15 @@ A document's window is as long as the item that it is compared with. Each window
 item gets a 64-bit SimHash of its weighted five-word shingles. Fingerprints are cut into
 seven blocks; two fingerprints that differ in at most ``RADIUS`` = 20 bits differ in at
 most two bits in some block, so looking up every block value within two bits finds all
-items within the radius. Found pairs are then compared exactly: the weight of the shingles
-that both hold, over the weight of those that either holds, must reach 80 percent. A
-shingle that many items share, such as a question's usual opening, weighs less.
+items within the radius. Found pairs are then compared exactly: the shingles that both hold
+must reach 80 percent of those that either holds, by number or by weight. A shingle that
+different items of the benchmark share, such as a question's usual opening, weighs half.
 
 A window without a shingle of any item cannot reach the limit, so only windows that line
 up with a shared shingle get a fingerprint.
 
 The benchmark is taken in blocks of bounded size, each compared with all documents, so it
-may be larger than a task's memory. Case is ignored for A-Z. Null and empty documents have
+may be larger than a task's memory; only the hashes of shared shingles go to every task. Case is ignored for A-Z. Null and empty documents have
 no windows and are clean; null and empty items match nothing; items of fewer than five
 words are one shingle; equal items each match. An empty benchmark leaves everything clean.
 """
@@ -32,6 +32,7 @@ from carelake.llm.words import SHINGLE_WORDS, hash_memo, shingle_hashes, slices,
 MIN_SIMILARITY = 0.8
 RADIUS = 20
 BLOCK_CHARS = 32_000_000
+SHARED_WEIGHT = 0.5
 _BITS = np.array([9, 9, 9, 9, 9, 9, 10])
 _SHIFTS = np.concatenate(([0], np.cumsum(_BITS)[:-1])).astype(np.uint64)
 _BLOCK_RADIUS = 2
@@ -50,10 +51,14 @@ def _near_values(value: int, bits: int) -> list[int]:
 
 
 class ItemIndex:
-    """The items of one block of the benchmark, found by shingle and by fingerprint."""
+    """The items of one block of the benchmark, found by shingle and by fingerprint.
 
-    def __init__(self, items: list[tuple]):
+    ``shared`` has the sorted shingles that different items of the whole benchmark share.
+    """
+
+    def __init__(self, items: list[tuple], shared: np.ndarray = np.empty(0, np.uint64)):
         memo = hash_memo()
+        self.shared = shared
         self.ids, self.lengths, self.shingles = [], [], []
         anchors: dict[int, list] = {}
         for item_id, text in items:
@@ -66,9 +71,6 @@ class ItemIndex:
             self.ids.append(item_id)
             self.lengths.append(len(words))
             self.shingles.append(np.unique(shingles))
-        every = np.concatenate(self.shingles) if self.ids else np.empty(0, np.uint64)
-        self.known, held_by = np.unique(every, return_counts=True)
-        self.weights = 1.0 / held_by
         self.anchors = {}
         for width, parts in anchors.items():
             keys, item, offset = (np.concatenate(column) for column in zip(*parts))
@@ -86,9 +88,11 @@ class ItemIndex:
         return [fingerprint >> int(shift) & (1 << int(bits)) - 1 for shift, bits in zip(_SHIFTS, _BITS)]
 
     def weigh(self, shingles: np.ndarray) -> np.ndarray:
-        """One over the number of items with the shingle; 1 for a shingle of none."""
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weights[at], 1.0)
+        """Less for shingles that different items share than for all others."""
+        if not len(self.shared):
+            return np.ones(len(shingles))
+        at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+        return np.where(self.shared[at] == shingles, SHARED_WEIGHT, 1.0)
 
     def windows(self, words: np.ndarray) -> set[tuple[int, int]]:
         """Item-sized windows (start, end) that line up with a shingle of an item."""
@@ -118,21 +122,40 @@ class ItemIndex:
                 distance = (fingerprint ^ self.prints[item]).bit_count()
                 if distance > RADIUS:
                     continue
-                common = weights[np.isin(window, self.shingles[item], assume_unique=True)].sum()
+                both = np.isin(window, self.shingles[item], assume_unique=True)
+                common, n_common = weights[both].sum(), np.count_nonzero(both)
                 either = weights.sum() + self.weigh(self.shingles[item]).sum() - common
-                similarity = float(common / either)
+                similarity = float(max(common / either, n_common / (len(window) + len(self.shingles[item]) - n_common)))
                 if similarity >= MIN_SIMILARITY - 1e-9 and (item not in best or similarity > best[item][1]):
                     best[item] = distance, similarity, start, end
         return best
 
 
+def shared_shingles(benchmark: DataFrame) -> np.ndarray:
+    """The sorted shingles that two or more different items hold; equal items count as one."""
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = hash_memo()
+        for batch in slices(batches):
+            for text in texts(batch):
+                words = word_hashes(text.lower(), memo)
+                shingles = np.unique(shingle_hashes(words)).view(np.int64)
+                item = shingle_hashes(words, max(1, len(words))).view(np.int64)[:1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles), pa.array(np.repeat(item, len(shingles)))], ["shingle", "item"])
+
+    counted = (benchmark.select("text").mapInArrow(held, "shingle long, item long").groupBy("shingle")
+               .agg(F.min("item").alias("first"), F.max("item").alias("last")).where("first < last").select("shingle"))
+    return np.sort(counted.toArrow()["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+
+
 def _item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over parts of the benchmark, each of about ``BLOCK_CHARS`` characters."""
     chars = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = int(chars // BLOCK_CHARS) + 1
+    shared = shared_shingles(benchmark)
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = ItemIndex([tuple(row) for row in part.select("item_id", "text").toLocalIterator()])
+        index = ItemIndex([tuple(row) for row in part.select("item_id", "text").toLocalIterator()], shared)
         if index.ids:
             yield index
 

@@ -196,6 +196,19 @@ def test_benchmark_passages_are_found_and_clean_text_is_kept(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_of_repeated_items_are_found_for_any_block_size(spark, monkeypatch):
+    twice, passage = prose(601, 60), prose(602, 60)
+    items = [(1, twice), (2, twice)] + [(10 + k, passage + prose(610 + k, 6)) for k in range(10)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id int, text string")
+    changed = lambda words: " ".join([*words[:30], "changed", *words[31:]])
+    docs = spark.createDataFrame([(1, changed(twice)), (2, changed(items[5][1])), (3, " ".join(prose(630, 90)))],
+                                 "doc_id long, text string")
+    for size in (32_000_000, 500):
+        monkeypatch.setattr(decontamination, "BLOCK_CHARS", size)
+        found = decontamination.benchmark_matches(docs, benchmark).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (1, 2), (2, 13)}
+
+
 def test_fingerprints_within_the_radius_are_always_found():
     draw = random.Random(1)
     index = decontamination.ItemIndex([(1, " ".join(prose(1, 30)))])
