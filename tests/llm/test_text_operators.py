@@ -282,6 +282,21 @@ def test_surrogates_keep_format_and_identity(spark):
     assert table.select("surrogate").distinct().count() == 600
 
 
+def test_all_mentions_of_a_person_or_number_agree(spark):
+    # People and numbers are made up for the test.
+    rows = [(1, "Mr John Smith called. Later John Smith left; Smith's car stayed."), (2, "Mr. John Smith and Dr Smith"),
+            (3, "Prof. Dr. Jane Miller, 988-555-2485"), (4, "call (988) 555-2485 or 4111 1111 1111 1111"),
+            (5, "4111111111111111"), (6, "a smith named Smith")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_identifiers(docs, "key").collect()}
+    given, surname = got[1].text.split(" called")[0].split()[1:]
+    assert got[1].text == f"Mr {given} {surname} called. Later {given} {surname} left; {surname}'s car stayed."
+    assert got[2].text == f"Mr. {given} {surname} and Dr {surname}" and got[1].n_replaced == 4
+    assert "Jane" not in got[3].text and "Miller" not in got[3].text and got[6].text == rows[5][1]
+    digits = {i: "".join(filter(str.isdigit, r.text)) for i, r in got.items()}
+    assert digits[4] == digits[3] + digits[5] and digits[5] != "4111111111111111"
+
+
 def test_addresses_of_every_script_and_length_get_surrogates(spark):
     mails = ["张三@公司.中国", "محمد@شركة.مصر", "ՀԱՅ@ՏՈՒՆ.հայ", "٣٤@٥٦.مصر", "_@-.com"]
     short = [f"{a}@{b}.org" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
