@@ -134,11 +134,12 @@ def surrogate(value: Column, kind: Column, female: Column, key: str, attempt: Co
     more = F.when(attempt > 0, F.translate(F.substring(digest, 49, 12), "0123456789abcdef", "bcdfghkmnprstvwz")).otherwise("")
     mail = F.concat(more, _same_format(F.regexp_replace(value, r"\.[^.]+$", ""), digest), last_label)
     digits = lambda text: F.regexp_replace(text, r"\D", "")
-    stem = F.substring(changed, F.lit(1), F.length(changed) - 1)
-    check = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(stem, d.cast("string"))),
-                     lambda number: F.call_function("luhn_check", digits(number)))
+    once = lambda make: F.get(F.transform(F.array(changed), make), F.lit(0))
+    check = once(lambda text: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(
+        F.substring(text, F.lit(1), F.length(text) - 1), d.cast("string"))),
+        lambda number: F.call_function("luhn_check", digits(number))))
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-])|[A-Z]{2})", 1)
-    number = F.concat(country, F.substring(changed, F.length(country) + 1, F.length(changed)))
+    number = once(lambda text: F.concat(country, F.substring(text, F.length(country) + 1, F.length(text))))
     card = (kind == "number") & value.rlike(r"^\d") & F.length(digits(value)).between(13, 19)
     return (F.when(kind == "email", mail).when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
             .when(kind.isin("given", "surname"), _other_name(value, kind, female, digest, attempt))
