@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import (
-    decontamination, language_model, quality_classifier, quality_rules, shingle_join, source_mix,
-    surrogates, token_files, toxicity)
+    decontamination, importance_sampling, language_model, lexical_search, quality_classifier, quality_rules,
+    shingle_join, source_mix, surrogates, token_files, toxicity, web_archives)
 from carelake.session import new_work_location
 
 
@@ -82,3 +82,26 @@ def replaced_identifiers(spark: SparkSession, source_dir: str, key: str = "surro
     """Every document with invented values in place of personal data."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return surrogates.replace_identifiers(docs, key)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and report what each record holds."""
+    folder = new_work_location(spark, "web-archives")
+    web_archives.archive_pages(_table(spark, source_dir, "pages"), folder)
+    page = F.lit("urn:page:")
+    return web_archives.read_archives(spark, folder).select(
+        F.replace("record_id", page).cast("long").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type",
+        F.replace("refers_to", page).cast("long").alias("refers_to"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's word use, and the rank of drawn ones."""
+    return importance_sampling.draw_like_target(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.best_matches(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

@@ -24,14 +24,16 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carelake.llm.words import WordMemo, hash_memo, mixed, shingle_hashes, texts, slices, word_hashes
+from carelake.llm.words import BatchMemo, hash_memo, mixed, shingle_hashes, texts, slices, word_hashes
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -54,11 +56,12 @@ class Band:
     min_entropy: float
 
 
-#: Limits per script. Alphabets outside the vocabularies' main languages split finer, and
+#: Limits per script. Below the least length lie random letters (1.6 characters a token in Latin
+#: script), digests and base64 (under 1.5); invented but regular words have 2 or more. Alphabets outside the vocabularies' main languages split finer, and
 #: logographic text has about one character a token and more single-byte tokens.
 BANDS = {
-    "latin": Band(1.2, 9.0, 0.10, 0.35),
-    "cyrillic": Band(1.0, 8.0, 0.15, 0.35),
+    "latin": Band(1.8, 9.0, 0.10, 0.35),
+    "cyrillic": Band(1.5, 8.0, 0.15, 0.35),
     "greek": Band(0.7, 6.0, 0.35, 0.30),
     "han": Band(0.3, 3.0, 0.75, 0.30),
     "other": Band(0.2, 6.0, 0.95, 0.25),
@@ -130,10 +133,20 @@ class _Vocabularies:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         several = tiktoken.Encoding("several_languages", pat_str=SPLIT_PATTERN,
                                     mergeable_ranks=ranks, special_tokens={})
-        self.pieces = WordMemo(
-            lambda w: np.array(pieces.encode(w.decode("utf-8", "replace")), np.uint16).tobytes(), 250_000)
-        self.alt_counts = WordMemo(
-            lambda w: len(several.encode_ordinary(" " + w.decode("utf-8", "replace"))), 250_000)
+
+        def encode(words: list[bytes]) -> Iterator[bytes]:
+            found = pieces.encode([w.decode("utf-8", "replace") for w in words], num_threads=1)
+            return (struct.pack(f"{len(ids)}H", *ids) for ids in found)
+
+        self.pieces = BatchMemo(encode, 500_000)
+        self.alt_counts = BatchMemo(
+            lambda words: [len(several.encode_ordinary(" " + w.decode("utf-8", "replace"))) for w in words], 500_000)
+
+
+@cache
+def _vocabularies(folder: str) -> _Vocabularies:
+    """One pair of vocabularies for all tasks of a worker."""
+    return _Vocabularies(folder)
 
 
 def _judge(text: bytes, vocabularies: _Vocabularies, memo: WordMemo) -> tuple:
@@ -143,8 +156,8 @@ def _judge(text: bytes, vocabularies: _Vocabularies, memo: WordMemo) -> tuple:
     n_symbols = len(text) - len(text.translate(None, SYMBOLS))
     repeated = repeat_words(word_hashes(text, memo))
     failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * n_words
-    tokens = np.frombuffer(b"".join(map(vocabularies.pieces.__getitem__, words)), np.uint16)
-    alt_tokens = sum(map(vocabularies.alt_counts.__getitem__, words))
+    tokens = np.frombuffer(b"".join(vocabularies.pieces.values_of(words)), np.uint16)
+    alt_tokens = sum(vocabularies.alt_counts.values_of(words))
     per_token = word_chars / max(1, len(tokens))
     alt_per_token = word_chars / max(1, alt_tokens)
     in_bytes = (tokens >= _BYTE_TOKEN_IDS.start) & (tokens < _BYTE_TOKEN_IDS.stop)
@@ -174,7 +187,7 @@ def judge_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
                        + [f"{name} {kind}" for name, kind in MEASURES.items()])
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies, memo = _Vocabularies(folder), hash_memo()
+        vocabularies, memo = _vocabularies(folder), hash_memo()
         for batch in slices(batches):
             rows = [_judge(text, vocabularies, memo) for text in texts(batch)]
             columns = zip(*rows)

@@ -18,6 +18,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.words import WordMemo, slices, texts
+from carelake.llm.words import BatchMemo, slices, texts
 
 END_ID = 1
 _SKIPPABLE_MAGIC = 0x184D2A5E
@@ -71,17 +72,22 @@ class TokenFile:
         self._file.close()
 
 
-def word_encoder(tokenizer_file: str) -> WordMemo:
+@cache
+def word_encoder(tokenizer_file: str) -> BatchMemo:
     """Ids per word, as bytes, for a vocabulary that drops white space.
 
     Such a vocabulary never merges across white space, so the ids of a text are those of
-    its words in a row, and a word needs encoding only once.
+    its words in a row, and a word needs encoding only once in all tasks of a worker.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordMemo(lambda w: np.array(
-        tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes())
+
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return (struct.pack(f"<{len(word.ids)}I", *word.ids) for word in found)
+
+    return BatchMemo(encode)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None = None,
@@ -98,7 +104,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     end = struct.pack("<I", end_id)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = word_encoder(tokenizer_file), zstandard.ZstdCompressor(level=1)
+        encoder, packer = word_encoder(tokenizer_file), zstandard.ZstdCompressor(level=1)
         shard = TaskContext.get().partitionId()
         uri = f"{folder}/{shard:06d}-{uuid.uuid4().hex}.ids.zst"
         out, entries, before = None, [], 0
@@ -111,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
                 out = filesystem.open_output_stream(path, compression=None)
             first, starts, counts = len(entries), [], []
             for text in texts(batch):
-                ids = b"".join(map(encode.__getitem__, text.split())) + end
+                ids = b"".join(encoder.values_of(text.split())) + end
                 packed = packer.compress(ids)
                 out.write(packed)
                 entries.append((len(packed), len(ids), xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF))

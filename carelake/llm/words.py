@@ -6,7 +6,7 @@ return, which is how ``bytes.split`` cuts UTF-8 text. Lower-casing touches A-Z o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,30 @@ class WordMemo(dict):
         return made
 
 
+class BatchMemo(dict):
+    """What ``make_all`` gives for lists of words, remembered for about ``bound`` words.
+
+    Encoders are much faster for many words in one call. A memo that a module keeps also
+    serves the later tasks of its worker.
+    """
+
+    def __init__(self, make_all: Callable[[list[bytes]], Iterable], bound: int = 1_000_000):
+        super().__init__()
+        self._make_all = make_all
+        self._bound = bound
+
+    def values_of(self, words: list[bytes]) -> Iterator:
+        """The value of each word in text order."""
+        new = set(words).difference(self)
+        if new:
+            if len(self) + len(new) > self._bound:
+                self.clear()
+                new = set(words)
+            new = list(new)
+            self.update(zip(new, self._make_all(new)))
+        return map(self.__getitem__, words)
+
+
 def hash_memo() -> WordMemo:
     """64-bit hashes of words, the same in every process."""
     return WordMemo(xxhash.xxh3_64_intdigest)

@@ -5,6 +5,7 @@ All texts, numbers and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import random
@@ -341,3 +342,24 @@ def test_secret_scan_reads_the_word_after_a_finding(spark):
     labelled = secrets.find_candidates(docs).where("doc_id < 80").selectExpr("*", "cast(doc_id % 2 as int) as label")
     got = secrets.scan_secrets(docs, labelled, spark.createDataFrame([("the",)], "entry string")).where("doc_id >= 80")
     assert all(r.is_secret == bool(r.doc_id % 2) for r in got.collect())
+
+
+def test_bands_drop_text_that_nobody_wrote(spark):
+    draw = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def runs(alphabet: str) -> str:
+        return " ".join("".join(draw.choices(alphabet, k=draw.randint(3, 10))) for _ in range(200))
+
+    written = ("The members agreed to put off the vote until the next session, since several residents had asked "
+               "for more time to read the plans for the new road and its bridge.")
+    junk = {"letters": runs(letters), "keyboard": runs("asdfghjkl"), "mixed": runs(letters + letters.upper() + "0123456789"),
+            "base64": "\n".join(base64.b64encode(draw.randbytes(57)).decode() for _ in range(30)),
+            "digests": " ".join(draw.randbytes(16).hex() for _ in range(60)), "cyrillic": runs("бвгджзклмнпрстфхцчшщаеиоуыэюя"),
+            "misread": written.translate({ord("e"): "é", ord("a"): "ä"}).encode().decode("latin1")}
+    good = {"english": written, "russian": "Комитет собрался во вторник, чтобы обсудить предложенные изменения в бюджете, "
+            "и после долгих споров члены согласились отложить голосование.",
+            "code": "def main(args):\n    for name in args.files:\n        with open(name) as lines:\n            print(len(lines), name)"}
+    docs = spark.createDataFrame([*junk.items(), *good.items()], "doc_id string, text string")
+    kept = {r.doc_id for r in quality_rules.judge_documents(docs).where("kept").collect()}
+    assert kept == set(good)
