@@ -55,37 +55,40 @@ CAMPAIGNS = (
 class Field:
     """A dated field: events of ``cluster`` inside a window around the campaign.
 
-    ``months`` is ``None`` for any time up to the run date; otherwise the window runs
-    from ``months[0]`` months after the start to the day before ``months[1]`` months after it.
+    ``since`` and ``until`` are offsets in months and days from the campaign's start, both
+    days included. Without ``since`` the window has no beginning, and no window reaches
+    beyond the run date. With ``valued`` only events that have a value count.
     """
     name: str
     cluster: str
-    months: tuple[int, int] | None = None
+    since: tuple[int, int] | None = None
+    until: tuple[int, int] | None = None
+    valued: bool = False
 
 
 # Fields used by the rules (cluster names follow the usual primary-care cluster codes).
 FIELDS = (
-    Field("AST", "AST_COD"), Field("ASTADM", "ASTADM_COD", (-24, 0)),
-    Field("ASTRXM1", "ASTRXM1_COD", (-12, 0)),
-    Field("ASTRXM2_1", "ASTRXM2_COD", (-24, 0)), Field("ASTRXM2_2", "ASTRXM2_COD", (-17, 7)),
-    Field("ASTRXM2_3", "ASTRXM2_COD", (-14, 10)),
+    Field("AST", "AST_COD"), Field("ASTADM", "ASTADM_COD", (0, -731)),
+    Field("ASTRXM1", "ASTRXM1_COD", (0, -366)),
+    Field("ASTRXM2_1", "ASTRXM2_COD", (-24, 0), (0, 0)), Field("ASTRXM2_2", "ASTRXM2_COD", (-17, 0), (7, 0)),
+    Field("ASTRXM2_3", "ASTRXM2_COD", (-14, 0), (10, 0)),
     Field("RESP_COV", "RESP_COD"), Field("CKD_COV", "CKD_COD"),
     Field("CKD15", "CKD15_COD"), Field("CKD35", "CKD35_COD"),
     Field("DIAB", "DIAB_COD"), Field("DMRES", "DMRES_COD"), Field("ADDIS", "ADDIS_COD"),
-    Field("GDIAB", "GDIAB_COD"), Field("SEV_MENTAL", "SEV_MENTAL_COD"),
+    Field("GDIAB", "GDIAB_COD", (0, -230)), Field("SEV_MENTAL", "SEV_MENTAL_COD"),
     Field("SMHRES", "SMHRES_COD"), Field("CLD", "CLD_COD"), Field("CNS", "CNS_COD"),
     Field("CHD_COV", "CHD_COD"), Field("SPLN_COV", "SPLEEN_COD"),
     Field("LEARNDIS", "LEARNDIS_COD"),
     Field("IMMDX_COV", "IMMDX_COD"), Field("IMMRX", "IMMRX_COD", (-6, 0)),
     Field("IMMADM", "IMMADM_COD", (-36, 0)), Field("DXT_CHEMO", "DXT_CHEMO_COD", (-6, 0)),
-    Field("BMI", "BMI_COD"), Field("BMI_STAGE", "BMI_STAGE_COD"),
+    Field("BMI", "BMI_COD", valued=True), Field("BMI_STAGE", "BMI_STAGE_COD"),
     Field("SEV_OBESITY", "SEV_OBESITY_COD"),
-    Field("PREG_B", "PREG_COD", (0, 10)), Field("PREG_A", "PREG_COD", (-8, 0)),
-    Field("PREGDEL", "PREGDEL_COD", (-8, 0)),
+    Field("PREG_B", "PREG_COD", (0, 0), (10, -1)), Field("PREG_A", "PREG_COD", (-8, 0), (0, -1)),
+    Field("PREGDEL", "PREGDEL_COD", (-8, 0), (0, -1)),
     Field("LONGRES", "LONGRES_COD"), Field("RESIDE", "RESIDE_COD"),
     Field("HOMELESS", "HOMELESS_COD"),
-    Field("COVADM", "COVADM_COD", (0, 7)), Field("COVRX", "COVRX_COD", (0, 7)),
-    Field("COVDECL", "COVDECL_COD", (-1, 10)), Field("COVCONTRA", "COVCONTRA_COD"),
+    Field("COVADM", "COVADM_COD", (0, 0), (7, -1)), Field("COVRX", "COVRX_COD", (0, 0), (7, -1)),
+    Field("COVDECL", "COVDECL_COD", (-1, 0), (10, -1)), Field("COVCONTRA", "COVCONTRA_COD"),
     Field("LAST_DOSE_ADM", "COVADM_COD"), Field("LAST_DOSE_RX", "COVRX_COD"),
 )
 FIELD_NAMES = tuple(f.name for f in FIELDS)
@@ -159,14 +162,11 @@ def clinical_events(observations: DataFrame, orders: DataFrame | None = None) ->
 def field_windows(spark: SparkSession, campaigns: Sequence[Campaign] = CAMPAIGNS,
                   fields: Sequence[Field] = FIELDS) -> DataFrame:
     """One row per campaign and field with its cluster and window (a small, fixed table)."""
-    rows = []
-    for c in campaigns:
-        for f in fields:
-            rows.append((c.campaign_id, f.name, f.cluster,
-                         None if f.months is None else f.months[0],
-                         None if f.months is None else f.months[1], c.start, c.run))
-    return spark.createDataFrame(rows, "campaign_id string, field string, cluster_id string, "
-                                       "from_months int, to_months int, start date, run date")
+    rows = [(c.campaign_id, f.name, f.cluster, *(f.since or (None, None)), *(f.until or (None, None)),
+             f.valued, c.start, c.run) for c in campaigns for f in fields]
+    return spark.createDataFrame(rows, "campaign_id string, field string, cluster_id string, since_months int, "
+                                       "since_days int, until_months int, until_days int, valued boolean, "
+                                       "start date, run date")
 
 
 def cluster_dates(events: DataFrame, clusters: DataFrame, windows: DataFrame) -> DataFrame:
@@ -175,10 +175,10 @@ def cluster_dates(events: DataFrame, clusters: DataFrame, windows: DataFrame) ->
     ev = (events.filter(F.col("event_date").isNotNull() & F.col("code").isNotNull())
           .join(cl, F.col("code") == F.col("__code")).drop("__code")
           .join(windows, "cluster_id"))
-    lower = F.when(F.col("from_months").isNotNull(), F.add_months("start", F.col("from_months")))
-    upper = F.coalesce(F.date_sub(F.add_months("start", F.col("to_months")), 1), F.col("run"))
-    inside = ((lower.isNull() | (F.col("event_date") >= lower))
-              & (F.col("event_date") <= F.least(upper, F.col("run"))))
+    lower = F.date_add(F.add_months("start", F.col("since_months")), F.col("since_days"))
+    upper = F.date_add(F.add_months("start", F.col("until_months")), F.col("until_days"))
+    inside = ((lower.isNull() | (F.col("event_date") >= lower)) & (F.col("event_date") <= F.least(upper, F.col("run")))
+              & (~F.col("valued") | (F.col("value").isNotNull() & ~F.isnan("value"))))
     return (ev.filter(inside)
             .groupBy(PERSON, "campaign_id", "field")
             .agg(F.min("event_date").alias("earliest"), F.max("event_date").alias("latest"),
@@ -244,7 +244,7 @@ def _immuno() -> Column:
 
 
 def immunosuppressed(wide: DataFrame) -> DataFrame:
-    """Diagnosis ever, drugs or chemotherapy in the 6 months, or an admin code in 3 years."""
+    """Diagnosis ever, drugs or chemotherapy since 6 months before the start, or an admin code since 3 years."""
     return wide.select(PERSON, "campaign_id", _true(_has("IMMDX_COV")).alias("diagnosis"),
                        _true(_has("IMMRX")).alias("recent_drugs"),
                        _true(_has("DXT_CHEMO")).alias("recent_chemotherapy"),
@@ -331,7 +331,7 @@ def campaign_eligibility(people: DataFrame, wide: DataFrame,
     Reasons in order: age 75+, care home (65+), immunosuppressed (6 months to 74),
     clinical risk (5+: immunosuppression, kidney, respiratory, diabetes, liver,
     neurological, heart, spleen, learning disability, severe mental illness, or severe
-    obesity in adults, or pregnancy).
+    obesity in adults). Pregnancy is reported but makes nobody eligible by itself.
     """
     w = _with_age(wide, people, campaigns)
     age, months = F.col("age"), F.col("age_months")
@@ -345,7 +345,7 @@ def campaign_eligibility(people: DataFrame, wide: DataFrame,
     preg = _true(_pregnant())
     at_risk = (immuno | ckd | resp | diab | _true(_has("CLD")) | _true(_has("CNS"))
                | _true(_has("CHD_COV")) | _true(_has("SPLN_COV")) | _true(_has("LEARNDIS"))
-               | smi | obese | preg)
+               | smi | obese)
     reason = (F.when(age >= 75, F.lit("age_75_plus"))
               .when(care & (age >= 65), F.lit("care_home"))
               .when(immuno & (months >= 6) & (age < 75), F.lit("immunosuppressed"))

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from carelake.functions.expressions import life_stage
 from carelake.operators import cohorts as C
-from carelake.operators.curation import kept_patients, practices_in_scope
+from carelake.operators.curation import (
+    curate_medication_order, curate_observation, kept_patient_ids, kept_patients, practices_in_scope)
 from carelake.operators.relational import latest_per_key
 from carelake.plans import curation
+from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables
+from carelake.sources.sinks import read_table, write_table
 
 # Body mass index bands per population group: lower bound (inclusive), upper bound, class.
 BMI_THRESHOLDS = (
@@ -32,18 +35,18 @@ def clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return SourceTables(spark, source_dir).code_clusters.withColumnRenamed("snomed_code", "code")
 
 
-def _events(spark, source_dir):
-    return C.clinical_events(curation.curate_observation(spark, source_dir),
-                             curation.curate_medication_order(spark, source_dir))
-
-
 def _dates(spark, source_dir):
-    return C.cluster_dates(_events(spark, source_dir), clusters(spark, source_dir),
-                           C.field_windows(spark))
+    src = SourceTables(spark, source_dir)
+    lookups = curation.build_lookups(spark, src)
+    chosen = lookups.practices, kept_patient_ids(src.patient, lookups.practices), lookups.concept_map
+    events = C.clinical_events(curate_observation(src.observation, *chosen),
+                               curate_medication_order(src.medication_order, *chosen))
+    return C.cluster_dates(events, clusters(spark, source_dir), C.field_windows(spark))
 
 
 def _wide(spark, source_dir):
-    return C.dates_wide(_dates(spark, source_dir))
+    """One row per patient and campaign, stored because several rules read it."""
+    return read_table(spark, write_table(C.dates_wide(_dates(spark, source_dir)), new_work_location(spark, "cohort-dates")))
 
 
 def _people(spark, source_dir):

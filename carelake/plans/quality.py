@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import quality as q
+from carelake.operators import snapshots
+from carelake.operators import value_references as references
+from carelake.operators.relational import stack_tagged
 from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables, scan_sources_typed as _scan_sources_typed
-from carelake.sources.schemas import GROWING_TABLES, SOURCE_TABLES, declared_schema
+from carelake.sources.schemas import (
+    DECLARED_TABLES, GROWING_TABLES, SOURCE_TABLES, declared_columns, declared_schema)
 from carelake.sources.sinks import export_csv, read_table, write_table
 
 AS_OF = dt.date(2025, 11, 4)
@@ -123,6 +127,24 @@ def row_count_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.row_count_matrix({"previous": previous, "current": current})
 
 
+def snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records that were added, removed or changed since the earlier snapshot of each table."""
+    changes = {}
+    for name, now in _src(spark, source_dir).tables(GROWING_TABLES).items():
+        before = q.snapshot_before({name: now}, SNAPSHOT_CUTOFF)[name]
+        differing = read_table(spark, write_table(snapshots.differing_buckets(before, now),
+                                                  new_work_location(spark, f"differing/{name}")))
+        changes[name] = snapshots.snapshot_changes(before, now, differing)
+    return stack_tagged(changes)
+
+
+def value_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of any table whose values nearly all occur in another column."""
+    tables = _src(spark, source_dir).tables(DECLARED_TABLES)
+    shared = write_table(references.shared_values(tables), new_work_location(spark, "shared-values"))
+    return references.value_references(read_table(spark, shared))
+
+
 def missing_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record ids loaded since the earlier snapshot."""
     return q.missing_records(q.presence_before(_src(spark, source_dir).tables(GROWING_TABLES), SNAPSHOT_CUTOFF))
@@ -357,3 +379,40 @@ s AS (SELECT test_name AS suite, COUNT(*)::BIGINT AS checks,
              COUNT(*) FILTER (WHERE status = 'FAIL'),
              COUNT(*) FILTER (WHERE status IN ('WARN', 'WARNING')) FROM r)
 SELECT *, CASE WHEN failed > 0 THEN 'FAIL' WHEN warned > 0 THEN 'WARN' ELSE 'PASS' END AS verdict FROM s"""
+
+
+def _newest_version_sql(name: str, condition: str) -> str:
+    return f"""SELECT * FROM {name} WHERE id IS NOT NULL AND {condition}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY lds_start_date_time DESC NULLS LAST,
+      lds_record_id DESC NULLS LAST) = 1"""
+
+
+def _snapshot_changes_sql(name: str) -> str:
+    compared = sorted({c for c, _ in declared_columns(name)} - {"id", *snapshots.LOAD_COLUMNS})
+    columns = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in compared)
+    return f"""SELECT '{name}' AS table_name, coalesce(o.id, n.id) AS id,
+  CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  CASE WHEN o.id IS NOT NULL AND n.id IS NOT NULL
+    THEN array_to_string([x for x in [{columns}] if x IS NOT NULL], ', ') END AS changed_columns
+FROM ({_newest_version_sql(name, "lds_start_date_time < TIMESTAMP '2025-06-01'")}) o
+FULL JOIN ({_newest_version_sql(name, "TRUE")}) n ON o.id = n.id"""
+
+
+SNAPSHOT_CHANGES_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(map(_snapshot_changes_sql, GROWING_TABLES)) + """
+) WHERE changed_columns IS DISTINCT FROM ''"""
+
+# Every pair of columns is tested by itself.
+VALUE_REFERENCES_SQL = "WITH held AS (" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS t, '{c}' AS c, CAST({c} AS VARCHAR) AS v, count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY ALL"
+    for t in DECLARED_TABLES for c, kind in declared_columns(t) if kind in ("string", "bigint")) + """
+), columns AS (SELECT t, c, count(*) AS values_, sum(n) AS filled FROM held GROUP BY t, c),
+pairs AS (
+  SELECT a.t AS child_table, a.c AS child_column, b.t AS parent_table, b.c AS parent_column, count(*) AS found_values
+  FROM held a JOIN held b ON a.v = b.v AND (a.t <> b.t OR a.c <> b.c) GROUP BY ALL
+)
+SELECT child_table, child_column, parent_table, parent_column, k.values_ AS child_values, found_values,
+  CASE WHEN found_values = k.values_ THEN 'valid' WHEN 100 * (k.values_ - found_values) < k.values_ THEN 'minor'
+    ELSE 'broken' END AS status
+FROM pairs JOIN columns k ON k.t = child_table AND k.c = child_column
+JOIN columns p ON p.t = parent_table AND p.c = parent_column
+WHERE 2 * p.values_ >= p.filled AND 10 * found_values >= 9 * k.values_"""

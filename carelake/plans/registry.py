@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, source_dir)``. The registry holds past, current and future
 registrations; published counts are per practice, month and single year of age.
-``LINKED_PEOPLE_SQL`` states its job's result in DuckDB SQL.
+``LINKED_PEOPLE_SQL`` and ``REGISTRATION_AGREEMENT_SQL`` state their jobs' results in DuckDB SQL.
 """
 
 from __future__ import annotations
@@ -10,10 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelake.operators import histories as H
 from carelake.operators import reconciliation as rec
 from carelake.operators import registration as reg
 from carelake.operators import registry as R
+from carelake.operators.relational import require_not_null
 from carelake.plans import registration as registration_jobs
 from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables
@@ -51,6 +54,26 @@ def _list_result(src):
     return rec.reconcile_list_size(_type_mix(src), src.list_size)
 
 
+def registration_agreement(spark: SparkSession, source_dir: str, until: dt.date = AS_OF) -> DataFrame:
+    """Days per practice on which registry and episodes agree or disagree about who is registered.
+
+    A day counts once for each person registered on it. Only regular episodes register.
+    """
+    src = SourceTables(spark, source_dir)
+    keys = ["practice_code", "person_id"]
+    registry = require_not_null(src.registry, [*keys, "effective_from"]).select(
+        *keys, H.first_day(F.col("effective_from")).alias("first_day"),
+        H.last_day(F.col("effective_to"), True, until).alias("last_day"))
+    regular = src.concept.where(F.col("display").isin(*reg.REGULAR_TYPES)).select(F.col("id").alias("episode_type_source_concept_id"))
+    episodes = src.episode_of_care.join(regular, "episode_type_source_concept_id", "left_semi").select(
+        F.col("organisation_code_publisher").alias("practice_code"), "person_id",
+        H.first_day(F.col("episode_of_care_start_date")).alias("first_day"),
+        H.last_day(F.col("episode_of_care_end_date"), False, until).alias("last_day"))
+    spans = H.compare_histories(registry, require_not_null(episodes, [*keys, "first_day"]), keys)
+    return H.days_held(spans, ["practice_code"]).withColumnsRenamed(
+        {"left_only_days": "registry_only_days", "right_only_days": "episode_only_days"})
+
+
 def registry_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _registry(spark, source_dir)
 
@@ -136,3 +159,24 @@ places AS (
 )
 SELECT g.id AS person_id, g.group_id, g.ids, coalesce(p.practices, 0) AS practices
 FROM grouped g LEFT JOIN places p USING (group_id)"""
+
+# Every person and day is listed and counted by itself.
+REGISTRATION_AGREEMENT_SQL = """WITH registered AS (
+  SELECT DISTINCT practice_code, person_id, unnest(generate_series(
+    date_trunc('day', effective_from), least(coalesce(effective_to, TIMESTAMP '2025-11-04'), TIMESTAMP '2025-11-04'),
+    INTERVAL 1 DAY)) AS day, effective_from AS start
+  FROM registry WHERE person_id IS NOT NULL AND practice_code IS NOT NULL AND effective_from IS NOT NULL
+), r AS (SELECT DISTINCT practice_code, person_id, day FROM registered WHERE day >= start),
+attended AS (
+  SELECT organisation_code_publisher AS practice_code, person_id, episode_of_care_start_date AS start,
+    episode_of_care_end_date AS stop, unnest(generate_series(date_trunc('day', episode_of_care_start_date),
+      least(coalesce(episode_of_care_end_date, TIMESTAMP '2025-11-04'), TIMESTAMP '2025-11-04'), INTERVAL 1 DAY)) AS day
+  FROM episode_of_care
+  WHERE episode_type_source_concept_id IN (SELECT id FROM concept WHERE display = 'Regular')
+    AND person_id IS NOT NULL AND organisation_code_publisher IS NOT NULL AND episode_of_care_start_date IS NOT NULL
+), e AS (
+  SELECT DISTINCT practice_code, person_id, day FROM attended WHERE day >= start AND (stop IS NULL OR day < stop)
+)
+SELECT practice_code, count(r.day) FILTER (e.day IS NOT NULL) AS both_days,
+  count(r.day) FILTER (e.day IS NULL) AS registry_only_days, count(e.day) FILTER (r.day IS NULL) AS episode_only_days
+FROM r FULL JOIN e USING (practice_code, person_id, day) GROUP BY practice_code"""

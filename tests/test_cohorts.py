@@ -166,3 +166,38 @@ def test_selection_by_cluster_and_drug_class(spark):
     sel = C.medication_orders_in_class(orders, ["0302"], cl, ["X"])
     assert sorted(r.id for r in sel.collect()) == ["m1", "m2"]
     assert sorted(r.id for r in C.medication_orders_in_class(orders, ["03"]).collect()) == ["m1", "m2"]
+
+
+def test_every_window_bound(spark):
+    """The first and last day that counts, and the days just outside, for each bounded field."""
+    run = CAMPAIGN.run
+    bounds = {
+        "ASTADM": (D(2023, 9, 1), run), "ASTRXM1": (D(2024, 8, 31), run), "IMMRX": (D(2025, 3, 1), run),
+        "DXT_CHEMO": (D(2025, 3, 1), run), "IMMADM": (D(2022, 9, 1), run), "GDIAB": (D(2025, 1, 14), run),
+        "ASTRXM2_1": (D(2023, 9, 1), D(2025, 9, 1)), "ASTRXM2_2": (D(2024, 4, 1), run), "ASTRXM2_3": (D(2024, 7, 1), run),
+        "PREG_B": (D(2025, 9, 1), run), "PREG_A": (D(2025, 1, 1), D(2025, 8, 31)),
+        "PREGDEL": (D(2025, 1, 1), D(2025, 8, 31)), "COVADM": (D(2025, 9, 1), run), "COVDECL": (D(2025, 8, 1), run),
+    }
+    clusters = {f.name: f.cluster for f in C.FIELDS}
+    day = dt.timedelta(1)
+    dates, _ = _wide(spark, [ev(name, clusters[name], d) for name, (first, last) in bounds.items()
+                             for d in (first - day, first, last, last + day)], CLUSTERS)
+    got = {r.field: (r.earliest, r.latest) for r in dates.collect() if r.field == r.patient_id}
+    assert got == bounds
+
+
+def test_drugs_after_the_start_count_and_old_or_empty_records_do_not(spark):
+    people = spark.createDataFrame([("weighed", 1980, 5), ("expecting", 1995, 1)], "id string, birth_year long, birth_month long")
+    _, wide = _wide(spark, [
+        ev("treated", "IMMRX_COD", D(2025, 9, 20)), ev("admitted", "ASTADM_COD", D(2025, 10, 1)),
+        ev("weighed", "BMI_COD", D(2024, 1, 1), 45.0), ev("weighed", "BMI_COD", D(2025, 1, 1)),
+        ev("weighed", "BMI_COD", D(2025, 2, 1), float("nan")),
+        ev("expecting", "PREG_COD", D(2025, 10, 1)), ev("expecting", "GDIAB_COD", D(2010, 1, 1)),
+    ], CLUSTERS)
+    assert by_patient(C.immunosuppressed(wide))["treated"].immunosuppressed
+    assert by_patient(C.respiratory_group(wide))["admitted"].asthma
+    weighed = by_patient(C.obesity_group(wide, people, [CAMPAIGN]))["weighed"]
+    assert weighed.severe_obesity and weighed.latest_bmi == 45.0
+    assert not by_patient(C.pregnancy_group(wide))["expecting"].gestational_diabetes
+    assert not by_patient(C.active_conditions(wide))["expecting"].diabetes
+    assert not by_patient(C.campaign_eligibility(people, wide, [CAMPAIGN]))["expecting"].eligible

@@ -11,6 +11,7 @@ import os
 import duckdb
 import pytest
 
+from carelake.plans import care_use as use
 from carelake.plans import cohorts as coh
 from carelake.plans import curation as cur
 from carelake.plans import quality as qual
@@ -29,6 +30,12 @@ CASES = {
                                     reg.REGISTRATIONS_BY_LIFE_STAGE_SQL),
     "registration_flow": (reg.registration_flow, reg.REGISTRATION_FLOW_SQL),
     "linked_people": (nat.linked_people, nat.LINKED_PEOPLE_SQL),
+    "registration_agreement": (nat.registration_agreement, nat.REGISTRATION_AGREEMENT_SQL),
+    "snapshot_changes": (qual.snapshot_changes, qual.SNAPSHOT_CHANGES_SQL),
+    "value_references": (qual.value_references, qual.VALUE_REFERENCES_SQL),
+    "drug_classes": (use.drug_classes, use.DRUG_CLASSES_SQL),
+    "polypharmacy_peak": (use.polypharmacy_peak, use.POLYPHARMACY_PEAK_SQL),
+    "people_seen": (use.people_seen, use.PEOPLE_SEEN_SQL),
     "cluster_incidence": (coh.cluster_incidence, coh.CLUSTER_INCIDENCE_SQL),
     "rejected_rows": (cur.rejected_rows, cur.REJECTED_ROWS_SQL),
     "prescribing_by_chapter": (cur.prescribing_by_chapter, cur.PRESCRIBING_BY_CHAPTER_SQL),
@@ -113,6 +120,7 @@ def _duck(spark, folder: str) -> duckdb.DuckDBPyConnection:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
         repaired = cur.enriched_concept_map(spark, folder).toArrow()
         con.register("enriched_concept_map", repaired)
+        con.register("curated_observation", cur.curate_observation(spark, folder).toArrow())
         _CONNECTIONS[folder] = con
     return _CONNECTIONS[folder]
 
