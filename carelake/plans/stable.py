@@ -8,8 +8,11 @@ Every run writes the merged table to a new location under the session's shared w
 folder and returns that location, so a reader of the previous version is never
 disturbed and a failed run leaves the previous version intact.
 
-The ``refresh_stable_*`` jobs show the incremental path in two runs: a first run over
-the feed rows loaded before a cutoff, then a regular run over the whole feed. Because
+:func:`refresh_in_place` loads into a table that is kept in buckets and rewrites only the
+buckets with changes, which suits large tables with small loads.
+
+The ``refresh_stable_*`` jobs show that path in two runs: a first run over the feed rows
+loaded before a cutoff, then a regular run over the whole feed. Because
 rows after the cutoff are newer than anything loaded first, the result equals a full
 refresh.
 """
@@ -27,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.expressions import ts_ntz
+from carelake.operators import buckets
 from carelake.operators import curation as cur
 from carelake.operators import incremental as inc
 from carelake.plans.curation import (
@@ -208,16 +212,31 @@ def refresh_stable_table(spark: SparkSession, source_dir: str, name: str,
     return spark.read.parquet(path)
 
 
+def refresh_in_place(spark: SparkSession, spec: StableSpec, src: SourceTables, lk: Lookups, feed: DataFrame,
+                     root: str, full: bool = False) -> int:
+    """One load of the stable table at ``root``; only buckets with changed rows are rewritten.
+
+    A first run or a full refresh loads all. Returns the number of buckets written.
+    """
+    loaded = None if full else buckets.loaded_until(spark, root)
+    since = loaded or inc.EMPTY_TARGET_FLOOR
+    changes = inc.newest_per_key(spec.curate(src, lk, inc.changes_since(feed, since)), spec.key)
+    if loaded is None:
+        buckets.write_buckets(changes, root, spec.cluster_by, spec.key)
+        return buckets.BUCKETS
+    changes = spark.read.parquet(write_table(changes, new_work_location(spark, f"changes/{spec.name}")))
+    return buckets.upsert_buckets(changes, root, spec.cluster_by, spec.key)
+
+
 def _two_runs(spark: SparkSession, source_dir: str, name: str,
               split_at: dt.datetime = SPLIT_AT) -> DataFrame:
     spec = STABLE_TABLES[name]
     src = SourceTables(spark, source_dir)
     lk = build_lookups(spark, src)
-    feed = spec.feed(src, lk)
-    early = feed.filter(F.col(inc.LOAD_TIME) < ts_ntz(split_at))
-    first = refresh_stable(spark, spec, spec.curate(src, lk, early))
-    second = refresh_from_feed(spark, spec, src, lk, feed, target=first)
-    return spark.read.parquet(second)
+    feed, root = spec.feed(src, lk), new_work_location(spark, f"stable/{name}")
+    refresh_in_place(spark, spec, src, lk, feed.filter(F.col(inc.LOAD_TIME) < ts_ntz(split_at)), root)
+    refresh_in_place(spark, spec, src, lk, feed, root)
+    return buckets.read_buckets(spark, root)
 
 
 def refresh_stable_observation(spark: SparkSession, source_dir: str) -> DataFrame:
