@@ -32,7 +32,7 @@ def token_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
-    mix = source_mix.mix_sources(_table(spark, source_dir, "documents"))
+    mix = source_mix.mix_sources(_table(spark, source_dir, "documents"), preference=source_mix.fuller_texts())
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 

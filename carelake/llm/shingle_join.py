@@ -160,10 +160,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
         groups = near_duplicate_groups(docs)
         return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    rows = stored(docs.where(has_words).dropDuplicates(["doc_id", "text"])
-                  .withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
-    groups = near_duplicate_groups(rows.select(F.col("row_number").alias("doc_id"), "text"))
-    first = (rows.select("row_number", "doc_id").join(groups.withColumnRenamed("doc_id", "row_number"), "row_number")
+    rows = stored(docs.where(has_words).dropDuplicates(["doc_id", "text"]).select(
+        F.monotonically_increasing_id().alias("row_number"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")),
+        "numbered-rows")
+    groups = near_duplicate_groups(rows.select(F.col("row_number").alias("doc_id"), "row.text"))
+    first = (rows.select("row_number", "row.doc_id").join(groups.withColumnRenamed("doc_id", "row_number"), "row_number")
              .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first"))
              .select("first.row_number"))
-    return rows.join(first, "row_number", "left_semi").select(*docs.columns).unionByName(docs.where(~has_words))
+    return rows.join(first, "row_number", "left_semi").select("row.*").unionByName(docs.where(~has_words))

@@ -104,11 +104,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_rat
 
 
 def _filled(pool: DataFrame) -> DataFrame:
-    """One more copy of the lowest-ranked documents, up to what each source still lacks."""
+    """One more copy of the lowest-ranked documents, up to what each source still lacks.
+
+    A document that is longer than the rest is taken if that brings the source nearer to it.
+    """
     lacks = stored(pool.groupBy("source").agg(
         (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("lack")), "mix-lacks")
     pool = _by_source(pool, lacks)
-    free = F.col("rank").isNotNull() & (F.col("size") <= F.col("lack"))
+    free = F.col("rank").isNotNull() & (F.col("size") / 2 <= F.col("lack"))
     running = Window.partitionBy("source").orderBy("band")
     cuts = stored(pool.where(free).groupBy("source", "band")
                   .agg(F.sum("size").alias("words"), F.first("lack").alias("lack"))
@@ -136,6 +139,11 @@ def _by_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.join(facts, rows["source"].eqNullSafe(facts["fact_source"]), "left").drop("fact_source")
 
 
+def fuller_texts() -> Column:
+    """A preference for longer documents, which rises with the logarithm of their length."""
+    return F.log2(F.coalesce(F.length("text"), F.lit(0)) + 2)
+
+
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it was taken, with the columns of ``docs``.
 
@@ -144,11 +152,11 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     taken = stored(mix.groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
                    .where("copies > 0").select("row_key", F.expr("copies div n_rows").alias("each"),
                                                F.expr("copies % n_rows").alias("rest")), "mix-copies")
-    keyed = docs.withColumn("row_key", row_key())
+    keyed = docs.select(row_key().alias("row_key"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))
 
     def repeated(rows: DataFrame, times: str) -> DataFrame:
-        return rows.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+        return rows.select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
 
-    evenly = keyed.join(taken.where("each > 0").select("row_key", "each"), "row_key")
-    left_over = keyed.join(taken.where("rest > 0").select("row_key", "rest"), "row_key").dropDuplicates(["row_key"])
+    evenly = keyed.join(taken.where("each > 0"), "row_key")
+    left_over = keyed.join(taken.where("rest > 0"), "row_key").dropDuplicates(["row_key"])
     return repeated(evenly, "each").unionByName(repeated(left_over, "rest"))

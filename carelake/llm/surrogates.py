@@ -194,7 +194,8 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
 
 def replace_identifiers(docs: DataFrame, key: str) -> DataFrame:
     """All documents with surrogates for personal data, and the number of replacements."""
-    docs = docs.drop("n_replaced")
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    docs = docs.select("doc_id", "text", F.struct(*(docs[f"`{c}`"] for c in columns)).alias("row"))
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     hit = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
     places = stored(docs.where(hit).select("doc_id", F.explode(F.array_distinct(found)).alias("value")), "findings")
@@ -212,5 +213,6 @@ def replace_identifiers(docs: DataFrame, key: str) -> DataFrame:
         gap, mention(F.array_join("names.word", "|"))))).otherwise(0)
     pieces = F.transform(gaps, lambda gap, i: F.concat(
         F.aggregate("names", gap, lambda text, name: F.regexp_replace(text, mention(name["word"]), name["surrogate"])), F.coalesce(F.element_at("other", F.coalesce(F.get("found", i), F.lit(""))), F.lit(""))))
-    changed = changed.withColumn("n_replaced", F.size("found") + again).withColumn("text", F.array_join(pieces, ""))
-    return docs.where(~hit).withColumn("n_replaced", F.lit(0)).unionByName(changed.select(*docs.columns, "n_replaced"))
+    changed = changed.select(F.col("row").withField("text", F.array_join(pieces, "")).alias("row"),
+                             (F.size("found") + again).alias("n_replaced"))
+    return docs.where(~hit).select("row", F.lit(0).alias("n_replaced")).unionByName(changed).select("row.*", "n_replaced")

@@ -32,7 +32,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of words."""
-    return source_mix.repeat_documents(docs, source_mix.mix_sources(docs))
+    return source_mix.repeat_documents(docs, source_mix.mix_sources(docs, preference=source_mix.fuller_texts()))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carelake.llm import (
@@ -363,3 +364,38 @@ def test_bands_drop_text_that_nobody_wrote(spark):
     docs = spark.createDataFrame([*junk.items(), *good.items()], "doc_id string, text string")
     kept = {r.doc_id for r in quality_rules.judge_documents(docs).where("kept").collect()}
     assert kept == set(good)
+
+
+def test_a_source_with_one_long_document_comes_near_its_target(spark):
+    rows = [(1, "word " * 1000, "single")] + [(n, "word " * 10, "many") for n in range(2, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = source_mix.mix_sources(docs, weights=(4, 1), total_ratio=0.999)
+    sums = {r.source: (r.taken, r.target) for r in mix.groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    assert 990 < sums["single"][1] < 1000 and sums["single"][0] == 1000
+    assert abs(sums["many"][0] - sums["many"][1]) <= 10
+
+
+def test_preferred_documents_are_taken_more_often(spark):
+    docs = spark.createDataFrame([(n, "word " * (2 if n % 2 else 200), "s") for n in range(2000)],
+                                 "doc_id long, text string, source string")
+    mix = source_mix.mix_sources(docs, total_ratio=0.5, preference=source_mix.fuller_texts())
+    taken = {r.size: r.share for r in mix.groupBy("size").agg(F.avg("copies").alias("share")).collect()}
+    assert taken[200] > 1.5 * taken[2] > 0
+
+
+def test_columns_of_any_name_pass_through(spark):
+    extra = ["row", "row_key", "each", "rest", "row_number", "names", "other", "found", "found_in", "col"]
+    rows = [(1, "Mr John Smith wrote a few more words here today", "s", 5), (None, "two words", None, 6), (3, "two words", "s", 7),
+            (3, "other words", "s", 8)]
+    docs = spark.createDataFrame([(*row, *row[-1:] * (len(extra) - 1)) for row in rows],
+                                 "doc_id long, text string, source string, " + ", ".join(f"`{c}` int" for c in extra))
+    replaced = surrogates.replace_identifiers(docs, "key")
+    single = shingle_join.without_near_duplicates(docs)
+    repeated = source_mix.repeat_documents(docs, source_mix.mix_sources(docs, total_ratio=2.0))
+    assert replaced.columns == [*docs.columns, "n_replaced"]
+    assert single.columns == repeated.columns == docs.columns
+    for result, expected in ((replaced, [5, 6, 7, 8]), (single, [5, 7, 8]), (repeated, None)):
+        found = result.collect()
+        assert all(len({r[c] for c in extra}) == 1 for r in found)
+        assert expected is None or sorted(r["each"] for r in found) == expected
