@@ -15,6 +15,7 @@ input gives an empty index. Columns other than ``doc_id`` and ``text`` are not r
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ END_ID = 1
 _SKIPPABLE_MAGIC = 0x184D2A5E
 _SEEKABLE_MAGIC = 0x8F92EAB1
 _CHECKSUMS = 0x80
+_WORD_END = re.compile(rb"[.,](?<=[a-z0-9].)(?!\S)")
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
 
@@ -72,15 +74,26 @@ class TokenFile:
         self._file.close()
 
 
+def encoded_words(text: bytes) -> list[bytes]:
+    """The words of a text as the vocabulary sees them, in a form that recurs often.
+
+    It ignores case and never joins a letter or digit with punctuation, so a comma or full
+    stop that ends a word is a word of its own.
+    """
+    return _WORD_END.sub(rb" \g<0>", text.lower()).split()
+
+
 @cache
 def word_encoder(tokenizer_file: str) -> BatchMemo:
-    """Ids per word, as bytes, for a vocabulary that drops white space.
+    """Ids per word, as bytes, for a vocabulary that drops white space and case.
 
     Such a vocabulary never merges across white space, so the ids of a text are those of
     its words in a row, and a word needs encoding only once in all tasks of a worker.
     """
     from tokenizers import Tokenizer
 
+    # A task has one core; a pool of threads in each worker only costs time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(words: list[bytes]) -> Iterator[bytes]:
@@ -117,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
                 out = filesystem.open_output_stream(path, compression=None)
             first, starts, counts = len(entries), [], []
             for text in texts(batch):
-                ids = b"".join(encoder.values_of(text.split())) + end
+                ids = b"".join(encoder.values_of(encoded_words(text))) + end
                 packed = packer.compress(ids)
                 out.write(packed)
                 entries.append((len(packed), len(ids), xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF))

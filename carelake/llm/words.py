@@ -45,16 +45,17 @@ class BatchMemo(dict):
         self._make_all = make_all
         self._bound = bound
 
-    def values_of(self, words: list[bytes]) -> Iterator:
+    def values_of(self, words: list[bytes]) -> list:
         """The value of each word in text order."""
-        new = set(words).difference(self)
-        if new:
+        values = list(map(self.get, words))
+        if None in values:
+            new = list({word for word, value in zip(words, values) if value is None})
             if len(self) + len(new) > self._bound:
                 self.clear()
-                new = set(words)
-            new = list(new)
+                new = list(set(words))
             self.update(zip(new, self._make_all(new)))
-        return map(self.__getitem__, words)
+            values = list(map(self.__getitem__, words))
+        return values
 
 
 def hash_memo() -> WordMemo:
