@@ -10,10 +10,11 @@ repeats itself uses few distinct tokens. Two public vocabularies measure this:
 * ``token_entropy``: bits per token of the text's own token distribution, divided by the
   most that its number of tokens allows (1 for a text that never repeats a token).
 
-``BANDS`` has the limits for each script; a text passes on length if either vocabulary fits it. The script is that of most letters, so it needs
-no language label. Besides, a text fails when it has fewer than ten words or when over a
-fifth of its words lie in repeated five-word windows. Symbols are counted but decide
-nothing, so tables, markup, source code and text in capitals are judged like any other.
+``BANDS`` has the limits for each script; a text passes on length if either vocabulary fits
+it. The script is that of most letters, so it needs no language label. Besides, a text fails
+when it has fewer than ten words or when over a fifth of its words lie in repeated five-word
+windows. Symbols are counted but decide nothing, so tables, markup, source code and text in
+capitals are judged like any other.
 
 Null and empty texts have no words, so they fail. Repeated rows are judged one by one.
 Other columns of the input pass through unread unless a column has the name of a measure;
@@ -31,9 +32,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
-from carelake.llm.words import BatchMemo, hash_memo, mixed, shingle_hashes, texts, slices, word_hashes
+from carelake.llm.words import BatchMemo, shingle_hashes, slices, texts
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -56,9 +58,10 @@ class Band:
     min_entropy: float
 
 
-#: Limits per script. Below the least length lie random letters (1.6 characters a token in Latin
-#: script), digests and base64 (under 1.5); invented but regular words have 2 or more. Alphabets outside the vocabularies' main languages split finer, and
-#: logographic text has about one character a token and more single-byte tokens.
+#: Limits per script. Below the least length lie random letters (1.6 characters a token in
+#: Latin script), digests and base64 (under 1.5); invented but regular words have 2 or more.
+#: Alphabets outside the vocabularies' main languages split finer, and logographic text has
+#: about one character a token and more single-byte tokens.
 BANDS = {
     "latin": Band(1.8, 9.0, 0.10, 0.35),
     "cyrillic": Band(1.5, 8.0, 0.15, 0.35),
@@ -120,44 +123,40 @@ def _entropy(tokens: np.ndarray) -> float:
     return float(-(shares * np.log2(shares)).sum() / np.log2(len(tokens)))
 
 
-class _Vocabularies:
-    """Token ids per word of both vocabularies, remembered per worker."""
-
-    def __init__(self, folder: str):
-        import sentencepiece
-        import tiktoken
-
-        pieces = sentencepiece.SentencePieceProcessor(
-            model_file=os.path.join(folder, "piece_bpe_32k.model"))
-        with open(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        several = tiktoken.Encoding("several_languages", pat_str=SPLIT_PATTERN,
-                                    mergeable_ranks=ranks, special_tokens={})
+@cache
+def word_facts(folder: str) -> BatchMemo:
+    """Per word its hash, its number of tokens in one vocabulary and its token ids in the other.
 
-        def encode(words: list[bytes]) -> Iterator[bytes]:
-            found = pieces.encode([w.decode("utf-8", "replace") for w in words], num_threads=1)
-            return (struct.pack(f"{len(ids)}H", *ids) for ids in found)
+    One lookup gives all three, and all tasks of a worker share what it has seen.
+    """
+    import sentencepiece
+    import tiktoken
 
-        self.pieces = BatchMemo(encode, 500_000)
-        self.alt_counts = BatchMemo(
-            lambda words: [len(several.encode_ordinary(" " + w.decode("utf-8", "replace"))) for w in words], 500_000)
+    pieces = sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(folder, "piece_bpe_32k.model"))
+    with open(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    several = tiktoken.Encoding("several_languages", pat_str=SPLIT_PATTERN,
+                                mergeable_ranks=ranks, special_tokens={})
 
+    def facts(words: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+        readable = [w.decode("utf-8", "replace") for w in words]
+        for word, text, ids in zip(words, readable, pieces.encode(readable, num_threads=1)):
+            yield xxhash.xxh3_64_intdigest(word), len(several.encode_ordinary(" " + text)), struct.pack(f"{len(ids)}H", *ids)
 
-@cache
-def _vocabularies(folder: str) -> _Vocabularies:
-    """One pair of vocabularies for all tasks of a worker."""
-    return _Vocabularies(folder)
+    return BatchMemo(facts, 600_000)
 
 
-def _judge(text: bytes, vocabularies: _Vocabularies, memo: WordMemo) -> tuple:
+def _judge(text: bytes, facts: BatchMemo) -> tuple:
     words = text.split()
     n_words = len(words)
+    hashes, alt_counts, pieces = zip(*facts.values_of(words)) if words else ((), (), ())
     word_chars = len(text.translate(None, _SPACES + _CONTINUATION))
     n_symbols = len(text) - len(text.translate(None, SYMBOLS))
-    repeated = repeat_words(word_hashes(text, memo))
+    repeated = repeat_words(np.array(hashes, np.uint64))
     failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * n_words
-    tokens = np.frombuffer(b"".join(vocabularies.pieces.values_of(words)), np.uint16)
-    alt_tokens = sum(vocabularies.alt_counts.values_of(words))
+    tokens = np.frombuffer(b"".join(pieces), np.uint16)
+    alt_tokens = sum(alt_counts)
     per_token = word_chars / max(1, len(tokens))
     alt_per_token = word_chars / max(1, alt_tokens)
     in_bytes = (tokens >= _BYTE_TOKEN_IDS.start) & (tokens < _BYTE_TOKEN_IDS.stop)
@@ -187,9 +186,9 @@ def judge_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
                        + [f"{name} {kind}" for name, kind in MEASURES.items()])
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies, memo = _vocabularies(folder), hash_memo()
+        facts = word_facts(folder)
         for batch in slices(batches):
-            rows = [_judge(text, vocabularies, memo) for text in texts(batch)]
+            rows = [_judge(text, facts) for text in texts(batch)]
             columns = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(list(c)) for c in columns)], [*names, *MEASURES])
