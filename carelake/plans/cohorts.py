@@ -2,20 +2,23 @@
 
 Each job takes ``(spark, source_dir)``. Events are the curated observations and medication
 orders, and ``code_clusters`` names the codes that stand for a condition, drug or
-procedure. ``CLUSTER_INCIDENCE_SQL`` states its job's result in DuckDB SQL.
+procedure. ``CLUSTER_INCIDENCE_SQL`` and ``DIABETES_WEIGHT_INDICATOR_SQL`` state their jobs'
+results in DuckDB SQL.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.expressions import life_stage
+from carelake.functions.expressions import life_stage, ts_ntz
 from carelake.operators import cohorts as C
 from carelake.operators.curation import (
     curate_medication_order, curate_observation, kept_patient_ids, kept_patients, practices_in_scope)
-from carelake.operators.relational import latest_per_key
-from carelake.plans import curation
+from carelake.operators.relational import latest_per_key, scope_to_patients
+from carelake.plans import curation, registration
 from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables
 from carelake.sources.sinks import read_table, write_table
@@ -110,6 +113,32 @@ def vaccination_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.vaccination_status(C.campaign_eligibility(_people(spark, source_dir), wide), wide)
 
 
+def diabetes_weight_indicator(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 11, 4)) -> DataFrame:
+    """Per practice: regular patients, those with diabetes, and those measured, overweight and obese.
+
+    Diabetes counts unless resolved since. The newest body mass index with a value decides;
+    of several at one time the greatest.
+    """
+    src = SourceTables(spark, source_dir)
+    kept = kept_patient_ids(src.patient, practices_in_scope(src.practice_dictionary))
+    population = scope_to_patients(
+        registration.active_registrations(spark, source_dir).where("episode_type_display = 'Regular'"), kept)
+    events = C.observations_in_clusters(
+        curation.curate_observation(spark, source_dir).where(F.col("clinical_effective_date") <= ts_ntz(as_of)),
+        clusters(spark, source_dir), ["DIAB_COD", "DMRES_COD", "BMI_COD"])
+    time, cluster = F.col("clinical_effective_date"), F.col("cluster_id")
+    valued = (cluster == "BMI_COD") & F.col("result_value").isNotNull() & ~F.isnan("result_value")
+    newest = events.groupBy("patient_id").agg(
+        F.max(F.when(cluster == "DIAB_COD", time)).alias("found"), F.max(F.when(cluster == "DMRES_COD", time)).alias("resolved"),
+        F.max(F.when(valued, F.struct(time.alias("at"), F.col("result_value").alias("bmi")))).alias("weight"))
+    diabetic = F.col("found").isNotNull() & (F.col("resolved").isNull() | (F.col("found") > F.col("resolved")))
+    bmi = F.col("weight.bmi")
+    return population.join(newest, "patient_id", "left").groupBy("organisation_id_publisher").agg(
+        F.count("*").alias("registered"), F.count_if(diabetic).alias("diabetic"),
+        F.count_if(diabetic & bmi.isNotNull()).alias("measured"),
+        F.count_if(diabetic & (bmi >= 25) & (bmi < 30)).alias("overweight"), F.count_if(diabetic & (bmi >= 30)).alias("obese"))
+
+
 def apply_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
     obs = C.observations_in_clusters(curation.curate_observation(spark, source_dir),
                                      clusters(spark, source_dir), ["BMI_COD"])
@@ -142,3 +171,23 @@ SELECT y.cluster_id, y.year,
   (SELECT count(DISTINCT person_id) FROM found f WHERE f.cluster_id = y.cluster_id AND f.year <= y.year)
     AS people_so_far
 FROM years y"""
+
+# Reads the curated observations as a view; each figure is looked up for each patient by itself.
+DIABETES_WEIGHT_INDICATOR_SQL = f"""WITH events AS (
+  SELECT DISTINCT o.id, o.patient_id, c.cluster_id, o.clinical_effective_date AS noted, o.result_value AS bmi
+  FROM curated_observation o JOIN code_clusters c ON c.snomed_code = o.mapped_concept_code
+  WHERE o.clinical_effective_date <= TIMESTAMP '2025-11-04'
+), people AS (
+  SELECT r.organisation_id_publisher,
+    (SELECT max(noted) FROM events e WHERE e.patient_id = r.patient_id AND cluster_id = 'DIAB_COD')
+      > coalesce((SELECT max(noted) FROM events e WHERE e.patient_id = r.patient_id AND cluster_id = 'DMRES_COD'),
+                 TIMESTAMP '0001-01-01') AS diabetic,
+    (SELECT arg_max(bmi, (noted, bmi)) FROM events e
+     WHERE e.patient_id = r.patient_id AND cluster_id = 'BMI_COD' AND NOT isnan(bmi)) AS bmi
+  FROM ({registration.ACTIVE_REGISTRATIONS_SQL}) r
+  WHERE r.episode_type_display = 'Regular' AND r.patient_id IN (SELECT id FROM ({curation.KEPT_PATIENT_ROWS_SQL}))
+)
+SELECT organisation_id_publisher, count(*) AS registered, count(*) FILTER (diabetic) AS diabetic,
+  count(*) FILTER (diabetic AND bmi IS NOT NULL) AS measured,
+  count(*) FILTER (diabetic AND bmi >= 25 AND bmi < 30) AS overweight, count(*) FILTER (diabetic AND bmi >= 30) AS obese
+FROM people GROUP BY organisation_id_publisher"""

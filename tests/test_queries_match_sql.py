@@ -37,6 +37,7 @@ CASES = {
     "polypharmacy_peak": (use.polypharmacy_peak, use.POLYPHARMACY_PEAK_SQL),
     "people_seen": (use.people_seen, use.PEOPLE_SEEN_SQL),
     "cluster_incidence": (coh.cluster_incidence, coh.CLUSTER_INCIDENCE_SQL),
+    "diabetes_weight_indicator": (coh.diabetes_weight_indicator, coh.DIABETES_WEIGHT_INDICATOR_SQL),
     "rejected_rows": (cur.rejected_rows, cur.REJECTED_ROWS_SQL),
     "prescribing_by_chapter": (cur.prescribing_by_chapter, cur.PRESCRIBING_BY_CHAPTER_SQL),
     "death_date_estimates": (reg.death_date_estimates, reg.DEATH_DATE_ESTIMATES_SQL),
