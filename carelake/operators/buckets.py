@@ -97,3 +97,22 @@ def upsert_buckets(changes: DataFrame, root: str, cluster_by: Sequence[str], key
         _write(upsert(old, changes, key), root, bucket, cluster_by, "dynamic")
         _note_load(spark, root, max(r.newest for r in touched), rows.schema, "append")
     return len(touched)
+
+
+def delete_from_buckets(spark: SparkSession, root: str, column: str, values: DataFrame, cluster_by: Sequence[str]) -> int:
+    """Delete the rows whose ``column`` is among the ids ``values``; returns how many buckets were rewritten.
+
+    A bucket that loses all its rows is replaced by an empty file. A run that stops halfway can
+    simply be repeated.
+    """
+    rows, bucket = _stored(spark, root)
+    listed = values.toDF(column).distinct()
+    counts = rows.join(listed.withColumn("__listed", F.lit(True)), column, "left").groupBy(bucket).agg(
+        F.count("*").alias("rows"), F.count("__listed").alias("listed")).where("listed > 0").collect()
+    shrunk = [r[bucket] for r in counts if r.listed < r.rows]
+    if shrunk:
+        left = rows.where(F.col(bucket).isin(shrunk)).join(listed, column, "left_anti").select(*rows.columns)
+        _write(left, root, bucket, cluster_by, "dynamic")
+    for emptied in (r[bucket] for r in counts if r.listed == r.rows):
+        spark.createDataFrame([], rows.drop(bucket).schema).write.mode("overwrite").parquet(f"{root}/rows/{bucket}={emptied}")
+    return len(counts)

@@ -3,7 +3,7 @@
 Each job takes ``(spark, source_dir)``. Events are the curated observations and medication
 orders, and ``code_clusters`` names the codes that stand for a condition, drug or
 procedure. ``CLUSTER_INCIDENCE_SQL`` and ``DIABETES_WEIGHT_INDICATOR_SQL`` state their jobs'
-results in DuckDB SQL.
+results in DuckDB SQL, as does ``STANDARDISED_PREVALENCE_SQL``.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.expressions import life_stage, ts_ntz
+from carelake.functions.expressions import calendar_age, life_stage, ts_ntz
 from carelake.operators import cohorts as C
 from carelake.operators.curation import (
     curate_medication_order, curate_observation, kept_patient_ids, kept_patients, practices_in_scope)
+from carelake.operators.prevalence import standardised_prevalence as compare_prevalence
+from carelake.operators.quality import latest_patient_version
 from carelake.operators.relational import latest_per_key, scope_to_patients
 from carelake.plans import curation, registration
+from carelake.plans.quality import LATEST_PATIENT_VERSION_SQL
 from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables
 from carelake.sources.sinks import read_table, write_table
@@ -139,6 +142,21 @@ def diabetes_weight_indicator(spark: SparkSession, source_dir: str, as_of: dt.da
         F.count_if(diabetic & (bmi >= 25) & (bmi < 30)).alias("overweight"), F.count_if(diabetic & (bmi >= 30)).alias("obese"))
 
 
+def standardised_prevalence(spark: SparkSession, source_dir: str, as_of: dt.date = registration.AS_OF) -> DataFrame:
+    """Per practice and code cluster: regular patients with it, and how many their ages would lead one to expect."""
+    src = SourceTables(spark, source_dir)
+    kept = kept_patient_ids(src.patient, practices_in_scope(src.practice_dictionary))
+    ages = latest_patient_version(src.patient).select(
+        F.col("id").alias("patient_id"), life_stage(calendar_age("birth_year", as_of)).alias("life_stage"))
+    regular = registration.active_registrations(spark, source_dir, as_of).where("episode_type_display = 'Regular'")
+    population = scope_to_patients(regular, kept).join(ages, "patient_id").select(
+        "organisation_id_publisher", "patient_id", "life_stage")
+    population = read_table(spark, write_table(population, new_work_location(spark, "population")))
+    codes = clusters(spark, source_dir).distinct().withColumnRenamed("code", "mapped_concept_code")
+    cases = curation.curate_observation(spark, source_dir).join(codes, "mapped_concept_code").select("patient_id", "cluster_id")
+    return compare_prevalence(population, cases, "organisation_id_publisher", "cluster_id")
+
+
 def apply_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
     obs = C.observations_in_clusters(curation.curate_observation(spark, source_dir),
                                      clusters(spark, source_dir), ["BMI_COD"])
@@ -191,3 +209,21 @@ SELECT organisation_id_publisher, count(*) AS registered, count(*) FILTER (diabe
   count(*) FILTER (diabetic AND bmi IS NOT NULL) AS measured,
   count(*) FILTER (diabetic AND bmi >= 25 AND bmi < 30) AS overweight, count(*) FILTER (diabetic AND bmi >= 30) AS obese
 FROM people GROUP BY organisation_id_publisher"""
+
+# Also reads the curated observations as a view.
+STANDARDISED_PREVALENCE_SQL = f"""WITH population AS (
+  SELECT r.organisation_id_publisher, r.patient_id, s.life_stage
+  FROM ({registration.ACTIVE_REGISTRATIONS_SQL}) r JOIN ({LATEST_PATIENT_VERSION_SQL}) p ON p.id = r.patient_id
+  JOIN ({registration.PATIENT_LIFE_STAGE_SQL}) s ON s.id = p.id AND s.birth_year IS NOT DISTINCT FROM p.birth_year
+  WHERE r.episode_type_display = 'Regular' AND r.patient_id IN (SELECT id FROM ({curation.KEPT_PATIENT_ROWS_SQL}))
+), judged AS (
+  SELECT p.*, c.cluster_id, EXISTS (
+    FROM curated_observation o JOIN code_clusters k ON k.snomed_code = o.mapped_concept_code
+    WHERE o.patient_id = p.patient_id AND k.cluster_id = c.cluster_id) AS is_case
+  FROM population p, (SELECT DISTINCT cluster_id FROM code_clusters) c
+), rated AS (
+  SELECT *, avg(is_case::INT) OVER (PARTITION BY cluster_id, life_stage) AS share FROM judged
+)
+SELECT organisation_id_publisher, cluster_id, count(*) AS patients, count(*) FILTER (is_case) AS cases,
+  sum(share) AS expected, CASE WHEN sum(share) > 0 THEN count(*) FILTER (is_case) / sum(share) END AS ratio
+FROM rated WHERE cluster_id IN (SELECT cluster_id FROM judged WHERE is_case) GROUP BY ALL"""

@@ -11,13 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import curation as cur
+from carelake.operators import label_matching as match
 from carelake.operators import terminology as term
 from carelake.operators.relational import stack_tagged
 from carelake.session import new_work_location
 from carelake.sources.reader import SourceTables
-from carelake.sources.sinks import publish_view, store_failures, write_clustered, write_table
+from carelake.sources.sinks import publish_view, read_table, store_failures, write_clustered, write_table
 
 
 @dataclass(frozen=True)
@@ -125,6 +127,19 @@ def numeric_person_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return cur.numeric_person_keys(SourceTables(spark, source_dir).observation)
 
 
+def mapping_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five targets for each code in use that lacks an active one, for terminologists to review."""
+    src = SourceTables(spark, source_dir)
+    usable = match.usable_mappings(build_lookups(spark, src).concept_map, src.snomed_concept)
+    uses = [src.table(name).groupBy(F.col(f"{name}_source_concept_id").alias("concept_id")).agg(F.count("*").alias("uses"))
+            for name in ("observation", "medication_order")]
+    location = new_work_location(spark, "suggestions")
+    codes, labels = [read_table(spark, write_table(df, f"{location}/{name}")) for name, df in (
+        ("codes", match.codes_without_target(uses[0].unionByName(uses[1]), src.concept, usable)),
+        ("labels", match.target_labels(usable)))]
+    return match.mapping_suggestions(codes, labels)
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------------
 
 PERSON_KEY_SQL = ("(('0x' || substr(md5({c}), 17, 16))::UBIGINT % 90000000000000 "
@@ -234,3 +249,26 @@ SELECT record_owner_organisation_code AS practice_code,
        CASE WHEN coalesce(bnf_reference, '') = '' THEN 'none' ELSE left(bnf_reference, 2) END AS chapter,
        count(*) AS orders, count(DISTINCT patient_id) AS patients, sum(estimated_cost) AS cost
 FROM kept GROUP BY ALL"""
+
+# Compares every code with every label. Reads the repaired map as a view.
+MAPPING_SUGGESTIONS_SQL = r"""WITH usable AS (
+  FROM enriched_concept_map WHERE target_code IN (SELECT id::VARCHAR FROM snomed_concept WHERE active)
+), used AS (
+  SELECT observation_source_concept_id AS concept_id FROM observation
+  UNION ALL SELECT medication_order_source_concept_id FROM medication_order
+), codes AS (
+  SELECT u.concept_id, count(*) AS uses, list_distinct(regexp_extract_all(lower(any_value(c.display)), '[\p{L}\p{Nd}]+')) AS ours
+  FROM used u JOIN concept c ON c.id = u.concept_id
+  WHERE u.concept_id NOT IN (SELECT source_code_id FROM usable) GROUP BY u.concept_id
+), labels AS (
+  SELECT target_code, list_distinct(regexp_extract_all(lower(label), '[\p{L}\p{Nd}]+')) AS theirs
+  FROM (SELECT target_code, source_display AS label FROM usable UNION SELECT target_code, target_display FROM usable)
+), liked AS (
+  SELECT concept_id, target_code, max(len(list_intersect(ours, theirs)) /
+    len(list_distinct(list_concat(ours, theirs)))) AS likeness
+  FROM codes, labels WHERE len(list_intersect(ours, theirs)) > 0 GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY concept_id ORDER BY likeness DESC, target_code) AS rank FROM liked
+)
+SELECT c.concept_id, c.uses, coalesce(r.rank, 1) AS rank, r.target_code, r.likeness
+FROM codes c LEFT JOIN ranked r ON r.concept_id = c.concept_id AND r.rank <= 5"""

@@ -16,6 +16,7 @@ from carelake.plans import cohorts as coh
 from carelake.plans import curation as cur
 from carelake.plans import quality as qual
 from carelake.plans import reconciliation as rec
+from carelake.plans import record_keeping as keep
 from carelake.plans import registration as reg
 from carelake.plans import registry as nat
 from carelake.plans import stable as stb
@@ -38,6 +39,10 @@ CASES = {
     "people_seen": (use.people_seen, use.PEOPLE_SEEN_SQL),
     "cluster_incidence": (coh.cluster_incidence, coh.CLUSTER_INCIDENCE_SQL),
     "diabetes_weight_indicator": (coh.diabetes_weight_indicator, coh.DIABETES_WEIGHT_INDICATOR_SQL),
+    "standardised_prevalence": (coh.standardised_prevalence, coh.STANDARDISED_PREVALENCE_SQL),
+    "mapping_suggestions": (cur.mapping_suggestions, cur.MAPPING_SUGGESTIONS_SQL),
+    "record_history": (keep.record_history, keep.RECORD_HISTORY_SQL),
+    "withdraw_excluded_patients": (keep.withdraw_excluded_patients, keep.WITHDRAW_EXCLUDED_PATIENTS_SQL),
     "rejected_rows": (cur.rejected_rows, cur.REJECTED_ROWS_SQL),
     "prescribing_by_chapter": (cur.prescribing_by_chapter, cur.PRESCRIBING_BY_CHAPTER_SQL),
     "death_date_estimates": (reg.death_date_estimates, reg.DEATH_DATE_ESTIMATES_SQL),
