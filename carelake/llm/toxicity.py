@@ -1,177 +1,219 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that tell toxic examples from others: the
-chi-squared test says so, and the word is ``MIN_LIFT`` times as common in one class. A document's score is the vote of its ``NEIGHBOURS`` most similar
-examples by cosine, each with its similarity as weight, together with ``PRIOR_WEIGHT``
-votes at the general share of toxic documents; so a faint likeness moves the score little.
-The neighbours are returned as evidence.
+Texts are TF-IDF vectors over all words that any example holds. How many documents hold a
+word is counted over the whole corpus. Words that tell toxic examples from others weigh more,
+in steps as fine as the chi-squared test gives, but no word is left out. A document's score
+is the vote of its ``NEIGHBOURS`` most similar examples by cosine, each with its similarity as
+weight, together with ``PRIOR_WEIGHT`` votes at the general share of toxic texts; so a
+faint likeness moves the score little. The neighbours are returned as evidence.
 
 The search is exact. Examples lie in blocks, and an inverted index knows for each word the
 largest weight in each block. That bounds the similarity any example of a block can have;
 blocks are visited from the highest bound down, until no bound beats the worst neighbour.
 
-The index holds at most ``MAX_EXAMPLES`` examples of each class; every document is scored.
-Null texts count as empty. A text with none of the words has no neighbour and gets the
-share of toxic documents among examples of that kind. Repeated ids each get a score. Equally similar
-examples count in order of id. Without examples all scores are 0.
+The index is fitted on at most ``MAX_EXAMPLES`` different texts of each class, chosen by a hash
+of the text; every document is scored. Null texts count as empty. A text without any word of an
+example has no neighbour and gets the share of toxic texts among examples of that kind.
+Repeated ids each get a score. Equally similar examples count in order of a hash of their
+words, so ids don't matter. Without examples all scores are 0.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.storage import stored
 from carelake.llm.words import WordMemo, slices, texts
 
 NEIGHBOURS = 15
-PRIOR_WEIGHT = 0.5
-MAX_EXAMPLES = 10_000
-MAX_WORDS = 4096
-MIN_CHI_SQUARED = 15.0
-MIN_LIFT = 4.0
-BLOCK = 64
+PRIOR_WEIGHT = 0.2
+MAX_EXAMPLES = 2500
+PLAIN_WEIGHT = 0.1
+TELLING_CHI_SQUARED = 15.0
+BLOCK = 4
+_VISIT = 64
 _EDGES = b".,;:!?\"'()[]"
 
 
-def terms(text: bytes) -> Counter:
-    """How often each word occurs, in lower case and without punctuation at its ends."""
-    return Counter(word.strip(_EDGES) for word in text.lower().split())
+class Vocabulary:
+    """The words of the examples, numbered. Words lose their case and punctuation at their ends."""
+
+    def __init__(self, example_texts: list[bytes]):
+        found = {word.strip(_EDGES) for text in example_texts for word in text.lower().split()}
+        self.words = sorted(found - {b""})
+
+    def counter(self):
+        """A function that gives a text's sorted word numbers and how often each occurs."""
+        numbers = {word: n for n, word in enumerate(self.words)}
+        memo = WordMemo(lambda word: numbers.get(word.strip(_EDGES), -1))
+
+        def count(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+            words = text.lower().split()
+            held, times = np.unique(np.fromiter(map(memo.__getitem__, words), np.int32, len(words)), return_counts=True)
+            known = int(len(held) > 0 and held[0] < 0)
+            return held[known:], times[known:]
+
+        return count
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers of several ranges, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class ExampleIndex:
-    """Block-max inverted index over the TF-IDF vectors of labelled examples."""
-
-    def __init__(self, ids: list, labels: np.ndarray, counts: list[Counter], class_weights: tuple[float, float]):
-        class_totals = np.bincount(labels, minlength=2)
-        held = [Counter(), Counter()]
-        for label, words in zip(labels, counts):
-            held[label].update(words.keys())
-        self.vocabulary = self._telling(held, class_totals)
-        documents = np.array([held[0][w] + held[1][w] for w in self.vocabulary], float)
-        self.idf = np.log((1 + len(ids)) / (1 + documents)) + 1
-        weights = np.array(class_weights)[labels]
-        vectors = [self.vector(words) for words in counts]
-        empty = np.array([not len(v[0]) for v in vectors], bool)
+    """Block-max inverted index over the TF-IDF vectors of labelled examples.
+
+    ``counts`` are the examples' word numbers and times, ``held_by`` tells how many of
+    ``n_documents`` hold each word, and ``stand_for`` how many texts an example of each class
+    stands for.
+    """
+
+    def __init__(self, ids: list, labels: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]],
+                 held_by: np.ndarray, n_documents: int, stand_for: tuple[float, float] = (1.0, 1.0)):
+        weights = np.array(stand_for)[labels]
         share = lambda rows: float((weights * labels)[rows].sum() / max(1e-9, weights[rows].sum()))
+        empty = np.array([not len(words) for words, _ in counts], bool)
         self.prior = share(np.ones(len(ids), bool)) if len(ids) else 0.0
         self.empty_score = share(empty) if empty.any() else self.prior
-        kept = sorted(np.flatnonzero(~empty), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])], ids[i]))
-        self.ids = [ids[i] for i in kept]
-        self.labels, self.class_weights = labels[kept], weights[kept]
-        self.blocks, postings = [], [[] for _ in self.vocabulary]
-        for start in range(0, len(kept), BLOCK):
-            rows = [vectors[i] for i in kept[start:start + BLOCK]]
-            words = np.unique(np.concatenate([r[0] for r in rows]))
-            table = np.zeros((len(words), len(rows)))
-            for column, (places, values) in enumerate(rows):
-                table[np.searchsorted(words, places), column] = values
-            for word, largest in zip(words, table.max(1)):
-                postings[word].append((len(self.blocks), largest))
-            self.blocks.append((start, words, table))
-        self.postings = [(np.array([b for b, _ in p], int), np.array([m for _, m in p])) for p in postings]
+        self.word_weights = (np.log((1 + n_documents) / (1 + held_by)) + 1) * self._telling(labels, counts, len(held_by))
+        vectors = [self.vector(*c) for c in counts]
+        digest = [xxhash.xxh3_64_intdigest(words.tobytes() + times.tobytes()) for words, times in counts]
+        main = [words[np.argmax(v)] if len(v) else -1 for (words, _), v in zip(counts, vectors)]
+        kept = sorted(np.flatnonzero(~empty), key=lambda i: (main[i], digest[i], labels[i]))
+        self.ids, self.labels = [ids[i] for i in kept], labels[kept]
+        self.order = np.argsort(np.argsort([digest[i] for i in kept], kind="stable")) if kept else np.empty(0, int)
+        self.starts = np.cumsum([0] + [len(vectors[i]) for i in kept])
+        self.words = np.concatenate([counts[i][0] for i in kept] or [np.empty(0, np.int32)])
+        self.values = np.concatenate([vectors[i] for i in kept] or [np.empty(0)])
+        self.n_blocks = -(-len(kept) // BLOCK)
+        blocks = np.repeat(np.arange(len(kept)) // BLOCK, np.diff(self.starts))
+        pairs, at = np.unique(self.words.astype(np.int64) * max(1, self.n_blocks) + blocks, return_inverse=True)
+        self.largest = np.zeros(len(pairs))
+        np.maximum.at(self.largest, at, self.values)
+        self.in_block = pairs % max(1, self.n_blocks)
+        self.lists = np.searchsorted(pairs, np.arange(len(held_by) + 1) * max(1, self.n_blocks))
+        self._asked = np.zeros(len(held_by))
 
     @staticmethod
-    def _telling(held: list[Counter], totals: np.ndarray) -> dict[bytes, int]:
-        """The words whose presence depends most on the label."""
-        scores = {}
-        n = totals.sum()
-        for word in held[0].keys() | held[1].keys():
-            a, b = held[1][word], held[0][word]
-            c, d = totals[1] - a, totals[0] - b
-            spread = (a + b) * (c + d) * float(totals[0]) * totals[1]
-            shares = (a + 0.5) / (totals[1] + 1), (b + 0.5) / (totals[0] + 1)
-            if spread and word and max(shares) >= MIN_LIFT * min(shares):
-                scores[word] = n * float(a * d - b * c) ** 2 / spread
-        best = sorted((w for w, s in scores.items() if s >= MIN_CHI_SQUARED), key=lambda w: (-scores[w], w))
-        return {word: place for place, word in enumerate(best[:MAX_WORDS])}
-
-    def vector(self, words: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted word numbers and weights of a unit vector."""
-        found = sorted((self.vocabulary[w], n) for w, n in words.items() if w in self.vocabulary)
-        places = np.array([p for p, _ in found], int)
-        values = (1 + np.log([n for _, n in found])) * self.idf[places] if found else np.empty(0)
-        return places, values / max(1e-12, np.sqrt((values ** 2).sum()))
-
-    def nearest(self, words: Counter, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The ``k`` most similar examples as (similarity, number), best first."""
-        places, values = self.vector(words)
-        bounds = np.zeros(len(self.blocks))
-        for place, value in zip(places, values):
-            blocks, largest = self.postings[place]
-            bounds[blocks] += value * largest
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
+    def _telling(labels: np.ndarray, counts: list, n_words: int) -> np.ndarray:
+        """How much more a word weighs because of what its presence says about the label."""
+        held = np.zeros((2, n_words))
+        for label, (words, _) in zip(labels, counts):
+            held[label, words] += 1
+        totals = np.bincount(labels, minlength=2).astype(float)
+        (b, a), (d, c) = held, totals[:, None] - held
+        spread = (a + b) * (c + d) * totals[0] * totals[1]
+        chi = totals.sum() * (a * d - b * c) ** 2 / np.maximum(spread, 1)
+        lift = np.abs(np.log2((a + 0.5) / (totals[1] + 1)) - np.log2((b + 0.5) / (totals[0] + 1)))
+        return PLAIN_WEIGHT + lift * chi / (chi + TELLING_CHI_SQUARED)
+
+    def vector(self, words: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The weights of a text's words, as a unit vector."""
+        values = (1 + np.log(times)) * self.word_weights[words]
+        return values / max(1e-12, np.sqrt((values ** 2).sum()))
+
+    def nearest(self, words: np.ndarray, times: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and similarities of the ``k`` most similar examples, best first."""
+        values = self.vector(words, times)
+        first, last = self.lists[words], self.lists[words + 1]
+        listed = _ranges(first, last)
+        bounds = np.bincount(self.in_block[listed], np.repeat(values, last - first) * self.largest[listed], self.n_blocks)
+        self._asked[words] = values
+        best, similar = np.empty(0, np.int64), np.empty(0)
+        visits = np.argsort(-bounds, kind="stable")
+        for at in range(0, len(visits), _VISIT):
+            worst = similar[-1] if len(best) == k else 0.0
+            blocks = visits[at:at + _VISIT]
+            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= worst - 1e-9)]
+            if not len(blocks):
                 break
-            start, held, table = self.blocks[block]
-            at = np.minimum(np.searchsorted(held, places), len(held) - 1)
-            hit = held[at] == places
-            similar = values[hit] @ table[at[hit]]
-            best = sorted(best + [(-round(float(s), 12), start + i) for i, s in enumerate(similar) if s > 0],
-                          key=lambda x: (x[0], self.ids[x[1]]))[:k]
-        return [(-s, i) for s, i in best]
-
-    def score(self, words: Counter) -> tuple[float, list[tuple[float, int]]]:
+            examples = _ranges(blocks * BLOCK, np.minimum(blocks * BLOCK + BLOCK, len(self.ids)))
+            entries = _ranges(self.starts[examples], self.starts[examples + 1])
+            offsets = np.cumsum(self.starts[examples + 1] - self.starts[examples])
+            products = np.add.reduceat(self._asked[self.words[entries]] * self.values[entries], np.concatenate(([0], offsets[:-1])))
+            best, similar = np.concatenate((best, examples)), np.concatenate((similar, products.round(12)))
+            kept = np.flatnonzero(similar > 0)
+            kept = kept[np.lexsort((self.labels[best[kept]], self.order[best[kept]], -similar[kept]))][:k]
+            best, similar = best[kept], similar[kept]
+        self._asked[words] = 0
+        return best, similar
+
+    def score(self, words: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The weighted vote of the nearest examples, and those examples."""
-        near = self.nearest(words)
-        if not near:
-            return self.empty_score, near
-        similar = np.array([s for s, _ in near]) * self.class_weights[[i for _, i in near]]
-        votes = similar @ self.labels[[i for _, i in near]]
-        return float((votes + PRIOR_WEIGHT * self.prior) / (similar.sum() + PRIOR_WEIGHT)), near
+        near, similar = self.nearest(words, times)
+        if not len(near):
+            return self.empty_score, near, similar
+        votes = similar @ self.labels[near] + PRIOR_WEIGHT * self.prior
+        return float(votes / (similar.sum() + PRIOR_WEIGHT)), near, similar
 
 
-def example_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
-    """Index the labelled documents; ``labels`` has ``doc_id`` and ``label`` (1 is toxic)."""
+def _examples(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """A bounded choice of different labelled texts, and how many there are of each class."""
     labels = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("int"))
-    totals = {row.label: row["count"] for row in labels.groupBy("label").count().collect()}
-    picked = [labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
-              for label in (0, 1)]
+    different = stored(docs.select("doc_id", F.xxhash64("text").alias("content")).join(labels, "doc_id")
+                       .groupBy("content", "label").agg(F.min("doc_id").alias("doc_id")), "labelled-texts")
+    totals = {row.label: row["count"] for row in different.groupBy("label").count().collect()}
+    picked = [different.where(F.col("label") == label).orderBy("content").limit(MAX_EXAMPLES) for label in (0, 1)]
+    chosen = F.broadcast(picked[0].unionByName(picked[1]))
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("content")).join(chosen, ["doc_id", "content"])
+            .dropDuplicates(["content", "label"])), totals
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [terms(t) for t in texts(batch)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("label"),
-                 pa.array([b"\n".join(c.keys()) for c in found], pa.binary()),
-                 pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))],
-                ["doc_id", "label", "words", "counts"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-            .mapInArrow(counted, f"doc_id {kind}, label int, words binary, counts array<int>"))
-    ids, kinds, counts = [], [], []
-    for row in rows.toLocalIterator():
-        ids.append(row.doc_id)
-        kinds.append(row.label)
-        counts.append(Counter(dict(zip(bytes(row.words).split(b"\n"), row.counts))))
-    taken = np.bincount(np.array(kinds, int), minlength=2)
-    weights = tuple(totals.get(label, 0) / max(1, taken[label]) for label in (0, 1))
-    largest = max(weights) or 1.0
-    return ExampleIndex(ids, np.array(kinds, int), counts, tuple(w / largest for w in weights))
+def _documents_with(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
+    """How many documents hold each word, and how many documents there are."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, held = shared.value.counter(), np.zeros(len(shared.value.words) + 1, np.int64)
+        for batch in slices(batches):
+            for text in texts(batch):
+                held[counter(text)[0]] += 1
+            held[-1] += batch.num_rows
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["word", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(len(vocabulary.words) + 1, np.int64)
+    held[counts["word"].to_numpy()] = counts["n"].to_numpy()
+    return held[:-1], int(held[-1])
+
+
+def example_index(docs: DataFrame, labels: DataFrame) -> tuple[Vocabulary, ExampleIndex]:
+    """Index labelled documents; ``labels`` has ``doc_id`` and ``label`` (1 is toxic)."""
+    examples, totals = _examples(docs, labels)
+    rows = examples.select("doc_id", "label", "text").collect()
+    kinds = np.array([r.label for r in rows], int)
+    contents = [(r.text or "").encode() for r in rows]
+    vocabulary = Vocabulary(contents)
+    taken = np.bincount(kinds, minlength=2)
+    return vocabulary, ExampleIndex(
+        [r.doc_id for r in rows], kinds, list(map(vocabulary.counter(), contents)), *_documents_with(docs, vocabulary),
+        tuple(totals.get(label, 0) / max(1, taken[label]) for label in (0, 1)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The toxicity (``score``, 0 to 1) of each document with its nearest examples."""
-    index = docs.sparkSession.sparkContext.broadcast(example_index(docs, labels))
+    shared = docs.sparkSession.sparkContext.broadcast(example_index(docs, labels))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = index.value
-        telling = WordMemo(lambda w: w.strip(_EDGES) if w.strip(_EDGES) in examples.vocabulary else None)
+        vocabulary, examples = shared.value
+        counter = vocabulary.counter()
         for batch in slices(batches):
-            found = [examples.score(Counter(filter(None, map(telling.__getitem__, text.lower().split()))))
-                     for text in texts(batch)]
+            found = [examples.score(*counter(text)) for text in texts(batch)]
             near = [[{"doc_id": examples.ids[i], "similarity": s, "label": int(examples.labels[i])}
-                     for s, i in neighbours] for _, neighbours in found]
+                     for i, s in zip(numbers, similar.tolist())] for _, numbers, similar in found]
             evidence = pa.list_(pa.struct([
                 ("doc_id", batch.schema.field("doc_id").type), ("similarity", pa.float64()), ("label", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s for s, _ in found], pa.float64()), pa.array(near, evidence)],
+                [batch.column("doc_id"), pa.array([s for s, _, _ in found], pa.float64()), pa.array(near, evidence)],
                 ["doc_id", "score", "evidence"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -242,18 +242,34 @@ def test_clean_tables_code_and_capitals_are_kept(spark):
 
 def test_nearest_examples_equal_a_full_scan():
     draw = random.Random(2)
-    vocabulary = [f"w{k}" for k in range(40)]
-    examples = [Counter(draw.choices(vocabulary[20 * y:20 * y + 24][:20 + 4 * (1 - y)], k=6)) for y in (0, 1) * 200]
-    texts = [Counter({w.encode(): n for w, n in e.items()}) for e in examples]
-    index = toxicity.ExampleIndex(list(range(400)), np.array([0, 1] * 200), texts, (1.0, 1.0))
-    assert index.blocks
-    vectors = {index.ids.index(i): index.vector(t) for i, t in enumerate(texts) if i in index.ids}
-    for query in texts[:40]:
-        mine = dict(zip(*index.vector(query)))
-        full = sorted((-round(sum(mine.get(p, 0) * v for p, v in zip(*vector)), 12), index.ids[i])
-                      for i, vector in vectors.items())
-        full = [x for x in full if x[0] < 0][:toxicity.NEIGHBOURS]
-        assert [(index.ids[i]) for _, i in index.nearest(query)] == [i for _, i in full]
+    texts = [" ".join(draw.choices(WORDS[(n % 2) * 4:][:24 + n % 9], k=draw.randrange(1, 60))).encode() for n in range(400)]
+    texts[7] = texts[8] = b"Rare, words; only"
+    vocabulary = toxicity.Vocabulary(texts)
+    counts = list(map(vocabulary.counter(), texts))
+    held = np.bincount(np.concatenate([words for words, _ in counts]), minlength=len(vocabulary.words))
+    index = toxicity.ExampleIndex(list(range(400)), np.array([0, 1] * 200), counts, held, 400)
+    vectors = [dict(zip(words.tolist(), index.vector(words, times))) for words, times in counts]
+    for n, mine in enumerate(vectors[:60]):
+        near, similar = index.nearest(*counts[n])
+        full = {i: sum(mine[w] * v for w, v in vector.items() if w in mine) for i, vector in enumerate(vectors)}
+        best = sorted((v for v in full.values() if v > 0), reverse=True)[:toxicity.NEIGHBOURS]
+        assert np.allclose(similar, best) and np.allclose(similar, [full[index.ids[i]] for i in near])
+
+
+def test_toxicity_of_odd_texts_and_without_examples(spark):
+    # The texts and labels are made up for the test.
+    rows = [(n, f"{'vile grim' if n % 2 else 'calm mild'} word{n % 7} other{n % 5}", n % 2) for n in range(80)]
+    docs = spark.createDataFrame([(n, text) for n, text, _ in rows] + [(900, None), (901, ""), (902, "unseen"), (None, "VILE grim!"),
+                                                                       (3, "calm mild"), (904, "vile " * 30_000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(n, label) for n, _, label in rows] + [(900, 0), (None, 1), (5, None)], "doc_id long, label int")
+    got = sorted((r.doc_id or -1, r.score, len(r.evidence)) for r in toxicity.score_toxicity(docs, labels).collect())
+    scores = {i: s for i, s, _ in got}
+    assert len(got) == 86 and all(0 <= s <= 1 for _, s, _ in got)
+    assert min(scores[-1], scores[904], scores[1]) > 0.7 > 0.3 > max(scores[900], scores[901], scores[2])
+    renumbered = toxicity.score_toxicity(docs.selectExpr("1000 - doc_id as doc_id", "text"), labels.selectExpr("1000 - doc_id as doc_id", "label"))
+    assert sorted(r.score for r in renumbered.collect()) == pytest.approx(sorted(s for _, s, _ in got))
+    for some, known in ((docs, labels.limit(0)), (docs.limit(0), labels)):
+        assert all(r.score == 0 for r in toxicity.score_toxicity(some, known).collect())
 
 
 def test_classifiers_hold_on_held_out_documents(spark, data_root):
