@@ -19,6 +19,7 @@ training text every token has the same probability. Only ``doc_id`` and ``text``
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -26,22 +27,38 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.words import WordMemo, hash_memo, slices, texts, word_hashes
+from carelake.llm.words import WordMemo, hash_memo, texts, word_hashes
 from carelake.session import new_work_location
 
 END = np.uint64(1)
 SLICE_DOCS = 4000
+SLICE_BYTES = 16_000_000
+REMEMBERED_WORDS = 1_000_000
 PART_DOCS = 10_000
 ORDER = 3
 _LOW = np.uint64(32)
 _BLOCKS = "part int, keys binary, counts binary"
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of few documents and few bytes; only a single text may be longer."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            size = min(SLICE_DOCS, max(1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")) - at))
+            yield batch.slice(at, size)
+            at += size
+
+
 def _tokens(batch: pa.RecordBatch, memo: WordMemo) -> tuple[np.ndarray, np.ndarray]:
     """The token hashes of all texts in a row, and the number of tokens of each text."""
     parts, lengths = [], []
@@ -70,23 +87,23 @@ def _dealt(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> pa.Record
     return pa.RecordBatch.from_arrays(
         [pa.array(names.astype(np.int32)),
          pa.array([_packed(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-         pa.array([zstandard.compress(counts[a:b].astype(np.uint32).tobytes(), 1) for a, b in zip(cuts, cuts[1:])],
+         pa.array([zstandard.compress(counts[a:b].astype(np.uint64).tobytes(), 1) for a, b in zip(cuts, cuts[1:])],
                   pa.binary())], ["part", "keys", "counts"])
 
 
 def _summed(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All keys of a part, sorted, with the sums of their counts."""
     keys = np.concatenate([_unpacked(k) for k in blocks["keys"]])
-    counts = np.concatenate([np.frombuffer(zstandard.decompress(c), np.uint32) for c in blocks["counts"]])
+    counts = np.concatenate([np.frombuffer(zstandard.decompress(c), np.uint64) for c in blocks["counts"]])
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[starts], np.add.reduceat(counts, starts, dtype=np.uint64).astype(np.uint32)
+    return keys[starts], np.add.reduceat(counts, starts)
 
 
-def _save(folder: str, kind: str, array: np.ndarray) -> str:
-    """Write one array under a name of its own and return that name."""
-    name = f"{uuid.uuid4().hex}.{kind}"
+def _save(folder: str, array: np.ndarray) -> str:
+    """Write one array under a name of its own, which ends with its type, and return that name."""
+    name = f"{uuid.uuid4().hex}.{array.dtype}"
     filesystem, path = fs.FileSystem.from_uri(folder)
     filesystem.create_dir(path, recursive=True)
     with filesystem.open_output_stream(f"{path}/{name}", compression=None) as out:
@@ -94,6 +111,11 @@ def _save(folder: str, kind: str, array: np.ndarray) -> str:
     return name
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest type that holds them all."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 @dataclass
 class SortedTable:
     """Memory-mapped parts of one table, in key order; ``sizes`` are rows per part.
@@ -117,9 +139,9 @@ class SortedTable:
     def _parts(self) -> list:
         if not self._open:
             _, path = fs.FileSystem.from_uri(self.folder)
-            read = lambda name, kind: np.memmap(f"{path}/{name}", kind, "r")
-            held = [read(n, np.uint32).reshape(-1, self.width) for n in self.values] or [None] * len(self.names)
-            self._open = list(zip([read(n, np.uint64) for n in self.names], held))
+            read = lambda name: np.memmap(f"{path}/{name}", name.rsplit(".")[-1], "r")
+            held = [read(n).reshape(-1, self.width) for n in self.values] or [None] * len(self.names)
+            self._open = list(zip(map(read, self.names), held))
             self._firsts = np.array([keys[0] for keys, _ in self._open], np.uint64)
             self._offsets = np.concatenate(([0], np.cumsum(self.sizes)))
         return self._open
@@ -127,7 +149,7 @@ class SortedTable:
     def find(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each query in the table, or -1, and its values, or zeros."""
         wanted, back = np.unique(queries, return_inverse=True)
-        ranks, values = np.full(len(wanted), -1, np.int64), np.zeros((len(wanted), self.width), np.uint32)
+        ranks, values = np.full(len(wanted), -1, np.int64), np.zeros((len(wanted), self.width), np.int64)
         parts = self._parts()
         if parts:
             cuts = [0, *np.searchsorted(wanted, self._firsts[1:]), len(wanted)]
@@ -150,6 +172,46 @@ class SortedTable:
         return found
 
 
+class KnownWords(dict):
+    """What tables tell about words, looked up once for each word that a task meets.
+
+    ``facts`` has a row for each word, with its number in the vocabulary (-1 if it has none),
+    its count and, with ``follows``, after how many words it occurs. The end token comes first.
+    """
+
+    def __init__(self, words: SortedTable, follows: SortedTable | None = None):
+        super().__init__()
+        self._words, self._follows = words, follows
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        self[None] = 0
+        self.facts = self._look_up(np.array([END]))
+
+    def _look_up(self, hashes: np.ndarray) -> np.ndarray:
+        ids, counts = self._words.find(hashes)
+        after = np.zeros(len(ids), np.int64)
+        if self._follows:
+            after[ids >= 0] = self._follows.find(ids[ids >= 0].astype(np.uint64))[1][:, 0]
+        return np.stack([ids, counts[:, 0], after], 1)
+
+    def tokens(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The facts of all texts' tokens in a row, and the number of tokens of each text."""
+        split = [[*text.lower().split(), None] for text in texts(batch)]
+        met = set(itertools.chain.from_iterable(split))
+        if len(self) + len(met) > REMEMBERED_WORDS:
+            self._forget()
+        new = list(met.difference(self))
+        if new:
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new))
+            self.update(zip(new, range(len(self), len(self) + len(new))))
+            self.facts = np.concatenate((self.facts, self._look_up(hashes)))
+        lengths = np.array(list(map(len, split)))
+        rows = np.fromiter(map(self.__getitem__, itertools.chain.from_iterable(split)), np.int64, lengths.sum())
+        return self.facts[rows], lengths
+
+
 def _discounts(n: np.ndarray) -> np.ndarray:
     """What to take from counts of 0, 1, 2 and more, given how many counts are 1, 2, 3 and 4."""
     if min(n) <= 0:
@@ -183,28 +245,31 @@ class LanguageModel:
     follow_discounts: np.ndarray
     spread: float
 
-    def score(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per text: known tokens, log10 probability by word counts alone, and by the model."""
+    def score(self, facts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per text: known tokens, log10 probability by word counts alone, and by the model.
+
+        ``facts`` are those that :class:`KnownWords` gives for the tokens.
+        """
         vocabulary = len(self.words)
-        ids, counts = self.words.find(tokens)
-        follows = self.follows.find(ids[ids >= 0].astype(np.uint64))[1][:, 0]
-        p = np.full(len(tokens), self.spread / (vocabulary + 1))
+        ids, counts, follows = facts.T
+        follows = follows[ids >= 0]
+        p = np.full(len(ids), self.spread / (vocabulary + 1))
         p[ids >= 0] += (follows - self.follow_discounts[np.minimum(follows, 3)]) / max(1, len(self.levels[0].grams))
         ranks, shorter = ids, self.words
         for level in self.levels:
             before = _previous(ranks, lengths, len(shorter))
-            kinds = np.zeros((len(tokens), 4))
+            kinds = np.zeros((len(ids), 4))
             if len(level.grams):
                 places, held = level.contexts.find(before[before >= 0].astype(np.uint64))
                 kinds[before >= 0] = np.where(places[:, None] >= 0, held, [1, 0, 0, 1])
             total = np.maximum(kinds[:, 3], 1)
             p *= np.where(kinds[:, 3] > 0, kinds[:, :3] @ level.discounts[1:] / total, 1)
             known = np.flatnonzero((ids >= 0) & (before >= 0))
-            ranks, shorter = np.full(len(tokens), -1, np.int64), level.grams
+            ranks, shorter = np.full(len(ids), -1, np.int64), level.grams
             ranks[known], times = level.grams.find(_keys(before[known], ids[known], self.bits))
             p[known] += (times[:, 0] - level.discounts[np.minimum(times[:, 0], 3)]) / total[known]
         starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        base = np.log10((counts[:, 0].astype(float) + 1) / (self.n_tokens + vocabulary + 1))
+        base = np.log10((counts + 1.0) / (self.n_tokens + vocabulary + 1))
         return tuple(np.add.reduceat(x, starts) for x in ((ids >= 0).astype(np.int64), base, np.log10(p)))
 
 
@@ -238,11 +303,11 @@ def _save_counts(folder: str, keys: np.ndarray, counts: np.ndarray, bits: np.uin
     """Write the counts of sorted n-grams and what each context holds; return names and sizes."""
     contexts, starts = np.unique(keys >> bits, return_index=True)
     kinds = np.stack([np.add.reduceat(x, starts, dtype=np.int64) for x in
-                      (counts == 1, counts == 2, counts > 2, counts)], 1).astype(np.uint32)
+                      (counts == 1, counts == 2, counts > 2, counts)], 1)
     contexts, kinds = contexts[kinds[:, 3] > 1], kinds[kinds[:, 3] > 1]
-    return {"value_name": _save(folder, "values", counts), "context_name": _save(folder, "keys", contexts),
-            "kinds_name": _save(folder, "values", kinds), "n_contexts": len(contexts),
-            "tally": np.bincount(np.minimum(counts, 5), minlength=6)[1:]}
+    return {"value_name": _save(folder, _narrow(counts)), "context_name": _save(folder, contexts),
+            "kinds_name": _save(folder, _narrow(kinds)), "n_contexts": len(contexts),
+            "tally": np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:]}
 
 
 _SAVED = ("part int, name string, n long, value_name string, context_name string, kinds_name string, "
@@ -273,15 +338,15 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = hash_memo()
-        for batch in slices(batches, SLICE_DOCS):
+        for batch in _slices(batches):
             if batch.num_rows:
                 keys, counts = np.unique(_tokens(batch, memo)[0], return_counts=True)
                 yield _dealt(keys, counts, (keys >> _LOW) * np.uint64(parts) >> _LOW)
 
     def save_words(blocks: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _summed(blocks)
-        return pd.DataFrame({"part": [blocks["part"][0]], "name": [_save(folder, "keys", keys)],
-                             "value_name": [_save(folder, "values", counts)],
+        return pd.DataFrame({"part": [blocks["part"][0]], "name": [_save(folder, keys)],
+                             "value_name": [_save(folder, _narrow(counts))],
                              "n": [len(keys)], "total": [int(counts.sum(dtype=np.int64))]})
 
     rows = sorted(texts_only.mapInArrow(count_words, _BLOCKS).groupBy("part").applyInPandas(
@@ -326,11 +391,11 @@ def _count_grams(docs: DataFrame, tables: list[SortedTable], parts: int, bits: n
         return (keys >> bits) * np.uint64(parts) // np.uint64(contexts + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = hash_memo()
-        for batch in slices(batches, SLICE_DOCS):
+        known = KnownWords(tables[0])
+        for batch in _slices(batches):
             if batch.num_rows:
-                tokens, lengths = _tokens(batch, memo)
-                ids = ranks = tables[0].find(tokens)[0]
+                facts, lengths = known.tokens(batch)
+                ids = ranks = facts[:, 0]
                 for size, table in zip(sizes[1:], tables[1:]):
                     ranks = table.find(_keys(_previous(ranks, lengths, size), ids, bits))[0]
                 keys, counts = np.unique(_keys(_previous(ranks, lengths, sizes[-1]), ids, bits), return_counts=True)
@@ -338,7 +403,7 @@ def _count_grams(docs: DataFrame, tables: list[SortedTable], parts: int, bits: n
 
     def save(blocks: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _summed(blocks)
-        own = {"part": blocks["part"][0], "name": _save(folder, "keys", keys), "n": len(keys)}
+        own = {"part": blocks["part"][0], "name": _save(folder, keys), "n": len(keys)}
         if longest:
             own |= _save_counts(folder, keys, counts, bits)
         contexts, where = np.unique(keys >> bits, return_inverse=True)
@@ -359,7 +424,7 @@ def _count_followed(blocks: DataFrame, folder: str, bits: np.uint64, single: boo
     """
     def save(blocks: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _summed(blocks)
-        return pd.DataFrame([{"part": blocks["part"][0], "name": _save(folder, "keys", keys) if single else None,
+        return pd.DataFrame([{"part": blocks["part"][0], "name": _save(folder, keys) if single else None,
                               "n": len(keys)} | _save_counts(folder, keys, counts, bits)])
 
     return blocks.select("part", "keys", "counts").groupBy("part").applyInPandas(save, _SAVED)
@@ -374,11 +439,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = hash_memo()
-        for batch in slices(batches, SLICE_DOCS):
+        words = KnownWords(shared.value.words, shared.value.follows)
+        for batch in _slices(batches):
             if batch.num_rows:
-                tokens, lengths = _tokens(batch, memo)
-                known, base, score = shared.value.score(tokens, lengths)
+                facts, lengths = words.tokens(batch)
+                known, base, score = shared.value.score(facts, lengths)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), *map(pa.array, (lengths, known, base, score))],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score"])

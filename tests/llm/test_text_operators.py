@@ -12,6 +12,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -139,14 +141,29 @@ def test_language_model_sums_to_one_and_counts_exactly(spark):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), len(words), n)
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words))
     small = language_model.train(spark.createDataFrame([(1, "a b a b c"), (2, "b c a")], "doc_id int, text string"))
-    memo = language_model.hash_memo()
-    hashed = {w: np.uint64(memo[w.encode()]) for w in "abcxy"} | {"end": language_model.END}
+    facts, _ = language_model.KnownWords(small.words, small.follows).tokens(pa.RecordBatch.from_pydict({"text": ["a b c x y"]}))
+    known = dict(zip([*"abcxy", "end"], facts))
     for before in "abx":
-        pairs = [np.array([hashed[before], hashed[w]], np.uint64) for w in ("a", "b", "c", "end", "y")]
+        pairs = [np.stack([known[before], known[w]]) for w in ("a", "b", "c", "end", "y")]
         first = small.score(pairs[0][:1], np.array([1]))[2][0]
         assert sum(10 ** (small.score(p, np.array([2]))[2][0] - first) for p in pairs) == pytest.approx(1)
 
 
+def test_counts_beyond_32_bits_stay_exact(scratch):
+    keys, counts = np.array([3, 9, 2**63], np.uint64), np.array([3_000_000_000, 7, 1], np.uint64)
+    blocks = language_model._dealt(keys, counts, np.zeros(3, np.int64)).to_pandas()
+    keys, counts = language_model._summed(pd.concat([blocks, blocks]))
+    table = language_model.SortedTable(scratch, [language_model._save(scratch, keys)], [3],
+                                       [language_model._save(scratch, language_model._narrow(counts))])
+    ranks, found = table.find(np.array([2**63, 3, 4], np.uint64))
+    assert ranks.tolist() == [2, 0, -1] and found[:, 0].tolist() == [2, 6_000_000_000, 0]
+
+
+def test_long_texts_are_cut_off_from_others():
+    batch = pa.RecordBatch.from_pydict({"text": ["a", None, "b" * 20_000_000, "c", "d" * 9_000_000, "e" * 9_000_000]})
+    assert [b.num_rows for b in language_model._slices([batch])] == [2, 1, 2, 1]
+
+
 def kneser_ney(texts: list[list[str]], order: int):
     """Probability of a word after a history, by plain recursion over counted tuples."""
     grams = [Counter() for _ in range(order + 1)]
