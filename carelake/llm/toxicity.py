@@ -9,7 +9,8 @@ faint likeness moves the score little. The neighbours are returned as evidence.
 
 The search is exact. Examples lie in blocks, and an inverted index knows for each word the
 largest weight in each block. That bounds the similarity any example of a block can have;
-blocks are visited from the highest bound down, until no bound beats the worst neighbour.
+the blocks with the highest bounds are visited first, and then only those whose bound reaches
+the worst neighbour found there.
 
 The index is fitted on at most ``MAX_EXAMPLES`` different texts of each class, chosen by a hash
 of the text; every document is scored. Null texts count as empty. A text without any word of an
@@ -36,8 +37,8 @@ PRIOR_WEIGHT = 0.2
 MAX_EXAMPLES = 2500
 PLAIN_WEIGHT = 0.1
 TELLING_CHI_SQUARED = 15.0
-BLOCK = 4
-_VISIT = 64
+BLOCK = 16
+_VISIT = 8
 _EDGES = b".,;:!?\"'()[]"
 
 
@@ -86,21 +87,22 @@ class ExampleIndex:
         self.word_weights = (np.log((1 + n_documents) / (1 + held_by)) + 1) * self._telling(labels, counts, len(held_by))
         vectors = [self.vector(*c) for c in counts]
         digest = [xxhash.xxh3_64_intdigest(words.tobytes() + times.tobytes()) for words, times in counts]
-        main = [words[np.argmax(v)] if len(v) else -1 for (words, _), v in zip(counts, vectors)]
+        # Texts of one language, and those with the same weightiest word, stand together.
+        main = [(words[np.argmax(held_by[words])], words[np.argmax(v)]) if len(v) else () for (words, _), v in zip(counts, vectors)]
         kept = sorted(np.flatnonzero(~empty), key=lambda i: (main[i], digest[i], labels[i]))
         self.ids, self.labels = [ids[i] for i in kept], labels[kept]
         self.order = np.argsort(np.argsort([digest[i] for i in kept], kind="stable")) if kept else np.empty(0, int)
-        self.starts = np.cumsum([0] + [len(vectors[i]) for i in kept])
-        self.words = np.concatenate([counts[i][0] for i in kept] or [np.empty(0, np.int32)])
-        self.values = np.concatenate([vectors[i] for i in kept] or [np.empty(0)])
-        self.n_blocks = -(-len(kept) // BLOCK)
-        blocks = np.repeat(np.arange(len(kept)) // BLOCK, np.diff(self.starts))
-        pairs, at = np.unique(self.words.astype(np.int64) * max(1, self.n_blocks) + blocks, return_inverse=True)
-        self.largest = np.zeros(len(pairs))
-        np.maximum.at(self.largest, at, self.values)
-        self.in_block = pairs % max(1, self.n_blocks)
-        self.lists = np.searchsorted(pairs, np.arange(len(held_by) + 1) * max(1, self.n_blocks))
-        self._asked = np.zeros(len(held_by))
+        examples = np.repeat(np.arange(len(kept)), [len(vectors[i]) for i in kept])
+        words = np.concatenate([counts[i][0] for i in kept] or [np.empty(0, np.int64)]).astype(np.int64)
+        self.n_blocks = max(1, -(-len(kept) // BLOCK))
+        pairs = words * self.n_blocks + examples // BLOCK
+        listed = np.argsort(pairs, kind="stable")
+        self.examples, self.values = examples[listed], np.concatenate([vectors[i] for i in kept] or [np.empty(0)])[listed]
+        pairs, starts = np.unique(pairs[listed], return_index=True)
+        self.entries = np.append(starts, len(listed))
+        self.largest = np.maximum.reduceat(self.values, starts) if len(starts) else np.empty(0)
+        self.in_block = pairs % self.n_blocks
+        self.lists = np.searchsorted(pairs, np.arange(len(held_by) + 1) * self.n_blocks)
 
     @staticmethod
     def _telling(labels: np.ndarray, counts: list, n_words: int) -> np.ndarray:
@@ -125,26 +127,24 @@ class ExampleIndex:
         values = self.vector(words, times)
         first, last = self.lists[words], self.lists[words + 1]
         listed = _ranges(first, last)
-        bounds = np.bincount(self.in_block[listed], np.repeat(values, last - first) * self.largest[listed], self.n_blocks)
-        self._asked[words] = values
-        best, similar = np.empty(0, np.int64), np.empty(0)
-        visits = np.argsort(-bounds, kind="stable")
-        for at in range(0, len(visits), _VISIT):
-            worst = similar[-1] if len(best) == k else 0.0
-            blocks = visits[at:at + _VISIT]
-            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= worst - 1e-9)]
-            if not len(blocks):
-                break
-            examples = _ranges(blocks * BLOCK, np.minimum(blocks * BLOCK + BLOCK, len(self.ids)))
-            entries = _ranges(self.starts[examples], self.starts[examples + 1])
-            offsets = np.cumsum(self.starts[examples + 1] - self.starts[examples])
-            products = np.add.reduceat(self._asked[self.words[entries]] * self.values[entries], np.concatenate(([0], offsets[:-1])))
-            best, similar = np.concatenate((best, examples)), np.concatenate((similar, products.round(12)))
-            kept = np.flatnonzero(similar > 0)
-            kept = kept[np.lexsort((self.labels[best[kept]], self.order[best[kept]], -similar[kept]))][:k]
-            best, similar = best[kept], similar[kept]
-        self._asked[words] = 0
-        return best, similar
+        blocks, weights = self.in_block[listed], np.repeat(values, last - first)
+        bounds = np.bincount(blocks, weights * self.largest[listed], self.n_blocks)
+
+        def similarities(visited: np.ndarray) -> np.ndarray:
+            some = np.flatnonzero(visited[blocks])
+            start, end = self.entries[listed[some]], self.entries[listed[some] + 1]
+            at = _ranges(start, end)
+            return np.bincount(self.examples[at], np.repeat(weights[some], end - start) * self.values[at], len(self.ids))
+
+        promising = np.zeros(self.n_blocks, bool)
+        promising[np.argsort(-bounds)[:_VISIT]] = True
+        similar = similarities(promising)
+        worst = np.partition(similar, -k)[-k] if len(similar) > k else 0.0
+        similar = (similar + similarities(~promising & (bounds >= worst - 1e-9))).round(12)
+        worst = np.partition(similar, -k)[-k] if len(similar) > k else 0.0
+        best = np.flatnonzero((similar > 0) & (similar >= worst))
+        best = best[np.lexsort((self.labels[best], self.order[best], -similar[best]))][:k]
+        return best, similar[best]
 
     def score(self, words: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The weighted vote of the nearest examples, and those examples."""
