@@ -19,7 +19,6 @@ training text every token has the same probability. Only ``doc_id`` and ``text``
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -34,39 +33,42 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.words import WordMemo, hash_memo, texts, word_hashes
 from carelake.session import new_work_location
 
 END = np.uint64(1)
 SLICE_DOCS = 4000
 SLICE_BYTES = 16_000_000
-REMEMBERED_WORDS = 1_000_000
+#: Scoring keeps many numbers for each token, so it takes fewer texts at a time than counting.
+SCORED_BYTES = 2_000_000
 PART_DOCS = 10_000
 ORDER = 3
 _LOW = np.uint64(32)
 _BLOCKS = "part int, keys binary, counts binary"
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of few documents and few bytes; only a single text may be longer."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            size = min(SLICE_DOCS, max(1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")) - at))
+            size = min(SLICE_DOCS, max(1, int(np.searchsorted(ends, before + most, "right")) - at))
             yield batch.slice(at, size)
             at += size
 
 
-def _tokens(batch: pa.RecordBatch, memo: WordMemo) -> tuple[np.ndarray, np.ndarray]:
-    """The token hashes of all texts in a row, and the number of tokens of each text."""
-    parts, lengths = [], []
-    for text in texts(batch):
-        words = word_hashes(text.lower(), memo)
-        parts += [words, [END]]
-        lengths.append(len(words) + 1)
-    return np.concatenate(parts).astype(np.uint64, copy=False), np.array(lengths)
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the different tokens, the place of each token among them, and the tokens of each text.
+
+    The space after a text leaves an empty word behind it, which stands for the end token.
+    """
+    text = pc.ascii_ltrim_whitespace(pc.ascii_lower(pc.fill_null(batch.column("text"), "")))
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(text, "", " ")))
+    tokens = split.flatten().dictionary_encode()
+    words = tokens.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) if w else END for w in words), np.uint64, len(words))
+    return hashes, tokens.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -149,6 +151,11 @@ class SortedTable:
     def find(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each query in the table, or -1, and its values, or zeros."""
         wanted, back = np.unique(queries, return_inverse=True)
+        ranks, values = self.find_sorted(wanted)
+        return ranks[back], values[back]
+
+    def find_sorted(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for queries in rising order."""
         ranks, values = np.full(len(wanted), -1, np.int64), np.zeros((len(wanted), self.width), np.int64)
         parts = self._parts()
         if parts:
@@ -156,12 +163,13 @@ class SortedTable:
             for k, (keys, held) in enumerate(parts):
                 some = wanted[cuts[k]:cuts[k + 1]]
                 if len(some):
-                    at = np.minimum(np.searchsorted(keys, some), len(keys) - 1)
+                    fitting = np.minimum(some, np.iinfo(keys.dtype).max).astype(keys.dtype)
+                    at = np.minimum(np.searchsorted(keys, fitting), len(keys) - 1)
                     hit = np.flatnonzero(keys[at] == some)
                     ranks[cuts[k] + hit] = self._offsets[k] + at[hit]
                     if held is not None:
                         values[cuts[k] + hit] = held[at[hit]]
-        return ranks[back], values[back]
+        return ranks, values
 
     def keys_at(self, ranks: np.ndarray) -> np.ndarray:
         """The keys of these ranks; 0 for the rank after the last."""
@@ -172,44 +180,25 @@ class SortedTable:
         return found
 
 
-class KnownWords(dict):
-    """What tables tell about words, looked up once for each word that a task meets.
+@dataclass
+class KnownWords:
+    """What tables tell about words.
 
-    ``facts`` has a row for each word, with its number in the vocabulary (-1 if it has none),
-    its count and, with ``follows``, after how many words it occurs. The end token comes first.
+    That is the number of a word in the vocabulary (-1 if it has none), its count and, with
+    ``follows``, after how many words it occurs.
     """
 
-    def __init__(self, words: SortedTable, follows: SortedTable | None = None):
-        super().__init__()
-        self._words, self._follows = words, follows
-        self._forget()
-
-    def _forget(self) -> None:
-        self.clear()
-        self[None] = 0
-        self.facts = self._look_up(np.array([END]))
-
-    def _look_up(self, hashes: np.ndarray) -> np.ndarray:
-        ids, counts = self._words.find(hashes)
-        after = np.zeros(len(ids), np.int64)
-        if self._follows:
-            after[ids >= 0] = self._follows.find(ids[ids >= 0].astype(np.uint64))[1][:, 0]
-        return np.stack([ids, counts[:, 0], after], 1)
+    words: SortedTable
+    follows: SortedTable | None = None
 
     def tokens(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The facts of all texts' tokens in a row, and the number of tokens of each text."""
-        split = [[*text.lower().split(), None] for text in texts(batch)]
-        met = set(itertools.chain.from_iterable(split))
-        if len(self) + len(met) > REMEMBERED_WORDS:
-            self._forget()
-        new = list(met.difference(self))
-        if new:
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new))
-            self.update(zip(new, range(len(self), len(self) + len(new))))
-            self.facts = np.concatenate((self.facts, self._look_up(hashes)))
-        lengths = np.array(list(map(len, split)))
-        rows = np.fromiter(map(self.__getitem__, itertools.chain.from_iterable(split)), np.int64, lengths.sum())
-        return self.facts[rows], lengths
+        hashes, places, lengths = _tokens(batch)
+        ids, counts = self.words.find(hashes)
+        after = np.zeros(len(ids), np.int64)
+        if self.follows:
+            after[ids >= 0] = self.follows.find(ids[ids >= 0].astype(np.uint64))[1][:, 0]
+        return np.stack([ids, counts[:, 0], after], 1)[places], lengths
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -232,6 +221,14 @@ class Level:
     contexts: SortedTable
     discounts: np.ndarray
 
+    def chances(self, keys: np.ndarray, bits: np.uint64) -> tuple[np.ndarray, ...]:
+        """For n-grams in rising order: ranks, own chance of the last word, and the share left to shorter n-grams."""
+        ranks, times = self.grams.find_sorted(keys)
+        places, held = self.contexts.find_sorted(keys >> bits)
+        kinds = np.where(places[:, None] >= 0, held, [1, 0, 0, 1])
+        left = sum(kinds[:, k] * self.discounts[k + 1] for k in range(3))
+        return ranks, (times[:, 0] - self.discounts[np.minimum(times[:, 0], 3)]) / kinds[:, 3], left / kinds[:, 3]
+
 
 @dataclass
 class LanguageModel:
@@ -256,18 +253,16 @@ class LanguageModel:
         p = np.full(len(ids), self.spread / (vocabulary + 1))
         p[ids >= 0] += (follows - self.follow_discounts[np.minimum(follows, 3)]) / max(1, len(self.levels[0].grams))
         ranks, shorter = ids, self.words
+        unknown = (1 << int(self.bits)) - 1  # no word has this number
         for level in self.levels:
             before = _previous(ranks, lengths, len(shorter))
-            kinds = np.zeros((len(ids), 4))
-            if len(level.grams):
-                places, held = level.contexts.find(before[before >= 0].astype(np.uint64))
-                kinds[before >= 0] = np.where(places[:, None] >= 0, held, [1, 0, 0, 1])
-            total = np.maximum(kinds[:, 3], 1)
-            p *= np.where(kinds[:, 3] > 0, kinds[:, :3] @ level.discounts[1:] / total, 1)
-            known = np.flatnonzero((ids >= 0) & (before >= 0))
             ranks, shorter = np.full(len(ids), -1, np.int64), level.grams
-            ranks[known], times = level.grams.find(_keys(before[known], ids[known], self.bits))
-            p[known] += (times[:, 0] - level.discounts[np.minimum(times[:, 0], 3)]) / total[known]
+            if len(level.grams):
+                met = np.flatnonzero(before >= 0)
+                keys, back = np.unique(_keys(before[met], ids[met] & unknown, self.bits), return_inverse=True)
+                found, own, left = level.chances(keys, self.bits)
+                ranks[met] = found[back]
+                p[met] = p[met] * left[back] + own[back]
         starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
         base = np.log10((counts + 1.0) / (self.n_tokens + vocabulary + 1))
         return tuple(np.add.reduceat(x, starts) for x in ((ids >= 0).astype(np.int64), base, np.log10(p)))
@@ -305,7 +300,7 @@ def _save_counts(folder: str, keys: np.ndarray, counts: np.ndarray, bits: np.uin
     kinds = np.stack([np.add.reduceat(x, starts, dtype=np.int64) for x in
                       (counts == 1, counts == 2, counts > 2, counts)], 1)
     contexts, kinds = contexts[kinds[:, 3] > 1], kinds[kinds[:, 3] > 1]
-    return {"value_name": _save(folder, _narrow(counts)), "context_name": _save(folder, contexts),
+    return {"value_name": _save(folder, _narrow(counts)), "context_name": _save(folder, _narrow(contexts)),
             "kinds_name": _save(folder, _narrow(kinds)), "n_contexts": len(contexts),
             "tally": np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:]}
 
@@ -337,10 +332,11 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     parts = docs.count() // PART_DOCS + 1
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = hash_memo()
         for batch in _slices(batches):
             if batch.num_rows:
-                keys, counts = np.unique(_tokens(batch, memo)[0], return_counts=True)
+                hashes, places, _ = _tokens(batch)
+                order = np.argsort(hashes)
+                keys, counts = hashes[order], np.bincount(places)[order]
                 yield _dealt(keys, counts, (keys >> _LOW) * np.uint64(parts) >> _LOW)
 
     def save_words(blocks: pd.DataFrame) -> pd.DataFrame:
@@ -391,11 +387,10 @@ def _count_grams(docs: DataFrame, tables: list[SortedTable], parts: int, bits: n
         return (keys >> bits) * np.uint64(parts) // np.uint64(contexts + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = KnownWords(tables[0])
         for batch in _slices(batches):
             if batch.num_rows:
-                facts, lengths = known.tokens(batch)
-                ids = ranks = facts[:, 0]
+                hashes, places, lengths = _tokens(batch)
+                ids = ranks = tables[0].find(hashes)[0][places]
                 for size, table in zip(sizes[1:], tables[1:]):
                     ranks = table.find(_keys(_previous(ranks, lengths, size), ids, bits))[0]
                 keys, counts = np.unique(_keys(_previous(ranks, lengths, sizes[-1]), ids, bits), return_counts=True)
@@ -430,6 +425,16 @@ def _count_followed(blocks: DataFrame, folder: str, bits: np.uint64, single: boo
     return blocks.select("part", "keys", "counts").groupBy("part").applyInPandas(save, _SAVED)
 
 
+def _scored(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = KnownWords(model.words, model.follows)
+    for batch in _slices(batches, SCORED_BYTES):
+        if batch.num_rows:
+            facts, lengths = words.tokens(batch)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *map(pa.array, (lengths, *model.score(facts, lengths)))],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Log10 probability of each text by the model (``score``) and by word counts alone.
 
@@ -437,19 +442,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``train_tokens`` and ``perplexity``, the model's doubt per token.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = KnownWords(shared.value.words, shared.value.follows)
-        for batch in _slices(batches):
-            if batch.num_rows:
-                facts, lengths = words.tokens(batch)
-                known, base, score = shared.value.score(facts, lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *map(pa.array, (lengths, known, base, score))],
-                    ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
     scores = docs.select("doc_id", "text").mapInArrow(
-        scored, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+        lambda batches: _scored(shared.value, batches),
+        f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scores.withColumn("train_tokens", F.lit(model.n_tokens).cast("long")).withColumn(
         "perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

@@ -9,12 +9,14 @@ import base64
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -164,6 +166,26 @@ def test_long_texts_are_cut_off_from_others():
     assert [b.num_rows for b in language_model._slices([batch])] == [2, 1, 2, 1]
 
 
+def test_tokens_are_cut_and_lowered_like_bytes():
+    odd = ["A b", "  x\x0b\x1fY\x85 É\u00a0é \r\n", "", None, " \t ", "q\x00r \x1c"]
+    hashes, places, lengths = language_model._tokens(pa.RecordBatch.from_pydict({"text": odd}))
+    split = [(t or "").encode().lower().split() for t in odd]
+    assert lengths.tolist() == [len(words) + 1 for words in split]
+    assert hashes[places].tolist() == [
+        h for words in split for h in [*map(xxhash.xxh3_64_intdigest, words), int(language_model.END)]]
+
+
+def test_scoring_many_texts_at_once_takes_little_memory(spark):
+    model = language_model.train(spark.createDataFrame([(1, "a b a b c"), (2, "b c a")], "doc_id int, text string"))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(3000), "text": ["a b c x " * 600] * 3000})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in language_model._scored(model, iter([batch]))) == 3000
+        assert tracemalloc.get_traced_memory()[1] < 300_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def kneser_ney(texts: list[list[str]], order: int):
     """Probability of a word after a history, by plain recursion over counted tuples."""
     grams = [Counter() for _ in range(order + 1)]
