@@ -49,6 +49,24 @@ def test_equal_buckets_are_not_joined(spark):
     assert snapshots.snapshot_changes(old, new, differing.limit(0)).count() == 0
 
 
+def test_whole_rows_are_compared_only_for_changed_ids(spark):
+    rows = spark.range(1_000_000).select(F.col("id").cast("string"))
+    changed = rows.where("id % 1000 = 7")
+    marked = snapshots.marked_rows(rows, snapshots.key_marks(changed))
+    assert marked.join(changed, "id", "left_semi").count() == 1000
+    assert marked.count() < 1500
+
+
+def test_many_changes_beside_many_additions(spark):
+    old = spark.range(20_000).selectExpr(
+        "cast(id as string) id", "'r' lds_record_id", "timestamp_ntz'2025-01-01' lds_start_date_time", "'x' a", "1D b")
+    new = old.withColumn("a", F.when(F.col("id") % 3 == 0, "y").otherwise(F.col("a"))).where("id % 5 != 1").unionByName(
+        old.withColumn("id", F.concat(F.lit("n"), "id")))
+    assert changes(old, new) == (
+        {(str(i), "changed", "a") for i in range(0, 20_000, 3) if i % 5 != 1}
+        | {(str(i), "removed", None) for i in range(1, 20_000, 5)} | {(f"n{i}", "added", None) for i in range(20_000)})
+
+
 def test_repeated_rows_never_hide_a_change(spark):
     row, other = ("i", "r", t(1), "x", 1.0), ("i", "r", t(1), "y", 1.0)
     assert changes(spark.createDataFrame([row, row], SCHEMA), spark.createDataFrame([other, other], SCHEMA)) == {
