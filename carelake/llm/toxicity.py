@@ -7,10 +7,11 @@ is the vote of its ``NEIGHBOURS`` most similar examples by cosine, each with its
 weight, together with ``PRIOR_WEIGHT`` votes at the general share of toxic texts; so a
 faint likeness moves the score little. The neighbours are returned as evidence.
 
-The search is exact. Examples lie in blocks, and an inverted index knows for each word the
-largest weight in each block. That bounds the similarity any example of a block can have;
-the blocks with the highest bounds are visited first, and then only those whose bound reaches
-the worst neighbour found there.
+The search is exact. Words that many examples hold are compared with all examples, for many
+texts in one matrix product. For the other words, examples lie in blocks, and an inverted index
+knows for each word the largest weight in each block. Both together bound the similarity any
+example of a block can have; the blocks with the highest bounds are visited first, and then only
+those whose bound reaches the worst neighbour known by then.
 
 The index is fitted on at most ``MAX_EXAMPLES`` different texts of each class, chosen by a hash
 of the text; every document is scored. Null texts count as empty. A text without any word of an
@@ -37,6 +38,7 @@ PRIOR_WEIGHT = 0.2
 MAX_EXAMPLES = 2500
 PLAIN_WEIGHT = 0.1
 TELLING_CHI_SQUARED = 15.0
+COMMON_SHARE = 0.05
 BLOCK = 16
 _VISIT = 8
 _EDGES = b".,;:!?\"'()[]"
@@ -94,10 +96,16 @@ class ExampleIndex:
         self.order = np.argsort(np.argsort([digest[i] for i in kept], kind="stable")) if kept else np.empty(0, int)
         examples = np.repeat(np.arange(len(kept)), [len(vectors[i]) for i in kept])
         words = np.concatenate([counts[i][0] for i in kept] or [np.empty(0, np.int64)]).astype(np.int64)
+        values = np.concatenate([vectors[i] for i in kept] or [np.empty(0)])
         self.n_blocks = max(1, -(-len(kept) // BLOCK))
+        common = np.bincount(words, minlength=len(held_by)) > max(BLOCK, COMMON_SHARE * len(kept))
+        self.common_row = np.where(common, np.cumsum(common) - 1, -1)
+        self.common = np.zeros((common.sum(), self.n_blocks * BLOCK))
+        self.common[self.common_row[words[common[words]]], examples[common[words]]] = values[common[words]]
+        words, examples, values = (of[~common[words]] for of in (words, examples, values))
         pairs = words * self.n_blocks + examples // BLOCK
         listed = np.argsort(pairs, kind="stable")
-        self.examples, self.values = examples[listed], np.concatenate([vectors[i] for i in kept] or [np.empty(0)])[listed]
+        self.examples, self.values = examples[listed], values[listed]
         pairs, starts = np.unique(pairs[listed], return_index=True)
         self.entries = np.append(starts, len(listed))
         self.largest = np.maximum.reduceat(self.values, starts) if len(starts) else np.empty(0)
@@ -124,35 +132,47 @@ class ExampleIndex:
 
     def nearest(self, words: np.ndarray, times: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and similarities of the ``k`` most similar examples, best first."""
-        values = self.vector(words, times)
+        return next(self.nearest_to_each([(words, times)], k))
+
+    def nearest_to_each(self, counts: list[tuple[np.ndarray, np.ndarray]],
+                        k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What ``nearest`` gives, for several texts."""
+        common, others = np.zeros((len(counts), len(self.common))), []
+        for weights, (words, times) in zip(common, counts):
+            values, rows = self.vector(words, times), self.common_row[words]
+            weights[rows[rows >= 0]] = values[rows >= 0]
+            others.append((words[rows < 0], values[rows < 0]))
+        for similar, (words, values) in zip(common @ self.common, others):
+            yield self._best(similar, words, values, k)
+
+    def _best(self, similar: np.ndarray, words: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best examples, given the similarity by common words and the weights of the others."""
         first, last = self.lists[words], self.lists[words + 1]
         listed = _ranges(first, last)
         blocks, weights = self.in_block[listed], np.repeat(values, last - first)
-        bounds = np.bincount(blocks, weights * self.largest[listed], self.n_blocks)
+        bounds = similar.reshape(-1, BLOCK).max(1) + np.bincount(blocks, weights * self.largest[listed], self.n_blocks)
 
-        def similarities(visited: np.ndarray) -> np.ndarray:
+        def added(visited: np.ndarray) -> np.ndarray:
             some = np.flatnonzero(visited[blocks])
             start, end = self.entries[listed[some]], self.entries[listed[some] + 1]
             at = _ranges(start, end)
-            return np.bincount(self.examples[at], np.repeat(weights[some], end - start) * self.values[at], len(self.ids))
+            return np.bincount(self.examples[at], np.repeat(weights[some], end - start) * self.values[at], len(similar))
 
         promising = np.zeros(self.n_blocks, bool)
         promising[np.argsort(-bounds)[:_VISIT]] = True
-        similar = similarities(promising)
+        similar = similar + added(promising)
         worst = np.partition(similar, -k)[-k] if len(similar) > k else 0.0
-        similar = (similar + similarities(~promising & (bounds >= worst - 1e-9))).round(12)
+        similar = (similar + added(~promising & (bounds >= worst - 1e-9))).round(12)
         worst = np.partition(similar, -k)[-k] if len(similar) > k else 0.0
         best = np.flatnonzero((similar > 0) & (similar >= worst))
         best = best[np.lexsort((self.labels[best], self.order[best], -similar[best]))][:k]
         return best, similar[best]
 
-    def score(self, words: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The weighted vote of the nearest examples, and those examples."""
-        near, similar = self.nearest(words, times)
-        if not len(near):
-            return self.empty_score, near, similar
-        votes = similar @ self.labels[near] + PRIOR_WEIGHT * self.prior
-        return float(votes / (similar.sum() + PRIOR_WEIGHT)), near, similar
+    def scores(self, counts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """The weighted vote of each text's nearest examples, and those examples."""
+        for near, similar in self.nearest_to_each(counts):
+            votes = similar @ self.labels[near] + PRIOR_WEIGHT * self.prior
+            yield float(votes / (similar.sum() + PRIOR_WEIGHT)) if len(near) else self.empty_score, near, similar
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, int]]:
@@ -206,8 +226,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, examples = shared.value
         counter = vocabulary.counter()
-        for batch in slices(batches):
-            found = [examples.score(*counter(text)) for text in texts(batch)]
+        for batch in slices(batches, 100):
+            found = list(examples.scores(list(map(counter, texts(batch)))))
             near = [[{"doc_id": examples.ids[i], "similarity": s, "label": int(examples.labels[i])}
                      for i, s in zip(numbers, similar.tolist())] for _, numbers, similar in found]
             evidence = pa.list_(pa.struct([

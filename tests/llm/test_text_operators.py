@@ -295,6 +295,25 @@ def test_nearest_examples_equal_a_full_scan():
         assert np.allclose(similar, best) and np.allclose(similar, [full[index.ids[i]] for i in near])
 
 
+def test_common_words_are_not_looked_up_example_by_example(monkeypatch):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices(WORDS, k=30) + [f"rare{int(draw.paretovariate(0.5)) % 3000}" for _ in range(6)]).encode() for _ in range(600)]
+    vocabulary = toxicity.Vocabulary(texts)
+    counts = list(map(vocabulary.counter(), texts))
+    held = np.bincount(np.concatenate([words for words, _ in counts]), minlength=len(vocabulary.words))
+    index = toxicity.ExampleIndex(list(range(600)), np.array([0, 1] * 300), counts, held, 600)
+    vectors = np.zeros((600, len(held)))
+    for vector, (words, times) in zip(vectors, counts):
+        vector[words] = index.vector(words, times)
+    looked_up, ranges = [], toxicity._ranges
+    monkeypatch.setattr(toxicity, "_ranges", lambda starts, ends: looked_up.append((ends - starts).sum()) or ranges(starts, ends))
+    for n, full in enumerate(vectors @ vectors.T):
+        near, similar = index.nearest(*counts[n])
+        assert np.allclose(similar, np.sort(full)[::-1][:toxicity.NEIGHBOURS]) and np.allclose(similar, full[[index.ids[i] for i in near]])
+    shared_words = sum(held[words].sum() for words, _ in counts)
+    assert sum(looked_up) < 0.1 * shared_words
+
+
 def test_toxicity_of_odd_texts_and_without_examples(spark):
     # The texts and labels are made up for the test.
     rows = [(n, f"{'vile grim' if n % 2 else 'calm mild'} word{n % 7} other{n % 5}", n % 2) for n in range(80)]
